@@ -93,13 +93,17 @@ def long_rows(df: DataFrame, key: str, names: list[str], values: list[Column],
     return df.select(F.inline(pairs))
 
 
-def one_row(df: DataFrame) -> Column:
-    """The single row of an aggregate as a struct-valued scalar subquery.
+def one_row(df: DataFrame) -> dict[str, Column]:
+    """The values of a one-row aggregate as typed literal Columns, keyed by column name.
 
-    Fields are read with ``row["name"]``; the subquery runs once and its value
-    is shipped to every task, so comparing each row with it needs no join.
+    The aggregate runs once, as a distributed job whose result is a single
+    row; its values are then inlined as constants, so a second pass that
+    compares every row with them is plain generated code with no join and no
+    repeated subquery. An empty input gives null literals.
     """
-    return df.select(F.struct(*df.columns)).scalar()
+    row = df.first()
+    return {f.name: F.lit(None if row is None else row[f.name]).cast(f.dataType)
+            for f in df.schema.fields}
 
 
 def sortable_label(c: str | Column) -> list[Column]:

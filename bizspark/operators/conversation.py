@@ -94,22 +94,30 @@ def pattern_labels(chat: DataFrame, rules: dict[str, list[str]], *, default: str
     Every pattern match in the message adds 1; every pattern that matches the
     session's previous user message adds ``prev_weight``. Ties go to the label
     listed first; no match gives ``default``. confidence = min(0.98,
-    0.55 + 0.15 x best score).
+    0.55 + 0.15 x best score). The rule table is one array constant scored
+    with higher-order functions inside each row, so the plan stays small and
+    no shuffle is needed beyond the window that finds the previous turn.
     """
     prior = F.last(F.when(F.col("role") == "user", F.col("content")), ignorenulls=True).over(
         turn_order().rowsBetween(Window.unboundedPreceding, -1))
-    users = chat.withColumn("prev_user", prior).where(F.col("role") == "user")
-    q, prev = _clean(F.col("content")), _clean(F.col("prev_user"))
-    scored = []
-    for i, (label, pats) in enumerate(rules.items()):
-        s = F.lit(0.0)
-        for p in pats:
-            rx = F.lit("(?U)" + p)
-            s = s + F.regexp_count(q, rx).cast("double")
-            s = s + F.when(F.coalesce(prev.rlike("(?U)" + p), F.lit(False)), prev_weight).otherwise(0.0)
-        scored.append(F.struct(s.alias("score"), F.lit(-i).alias("order"), F.lit(label).alias("label")))
-    best = F.array_max(F.array(*scored))
-    out = users.select("message_id", "session_id", "content", best.alias("b"))
+    labels = list(rules)
+    table = F.array(*[F.struct(F.lit(i).alias("i"), F.lit("(?U)" + p).alias("p"))
+                      for i, label in enumerate(labels) for p in rules[label]])
+    users = (chat.withColumn("prev_user", prior).where(F.col("role") == "user")
+             .select("message_id", "session_id", _clean(F.col("content")).alias("q"),
+                     _clean(F.col("prev_user")).alias("prev")))
+
+    def hit(r):
+        boost = F.when(F.coalesce(F.regexp_like(F.col("prev"), r["p"]), F.lit(False)), F.lit(prev_weight))
+        return F.struct(r["i"].alias("i"), (F.regexp_count(F.col("q"), r["p"]).cast("double")
+                                            + F.coalesce(boost, F.lit(0.0))).alias("s"))
+
+    scored = users.select("message_id", "session_id", F.transform(table, hit).alias("hits"))
+    names = F.array(*[F.lit(label) for label in labels])
+    per_label = F.transform(F.sequence(F.lit(0), F.lit(len(labels) - 1)), lambda i: F.struct(
+        F.aggregate(F.filter("hits", lambda h: h["i"] == i), F.lit(0.0), lambda acc, h: acc + h["s"])
+        .alias("score"), (-i).alias("order"), F.element_at(names, i + 1).alias("label")))
+    out = scored.select("message_id", "session_id", F.array_max(per_label).alias("b"))
     return out.select(
         "message_id", "session_id",
         F.when(F.col("b.score") > 0, F.col("b.label")).otherwise(default).alias(label_name),

@@ -3,7 +3,7 @@
 Columns are passed by role (revenue, order, customer, ...), so the same
 operators run over any table whose roles are known. Every KPI is an aggregate;
 the ones that need a second grouping (repeat customers) are computed as a
-grouped aggregate whose single-row result is attached as a scalar subquery.
+grouped aggregate whose single-row result is inlined as a constant.
 """
 
 from __future__ import annotations
@@ -73,10 +73,10 @@ def latest_month(df: DataFrame, *, time: str, revenue: str) -> DataFrame:
 def latest_day_orders(df: DataFrame, *, time: str, order: str, revenue: str) -> DataFrame:
     """Distinct orders and revenue of the newest calendar day.
 
-    The newest day is a scalar subquery, so the distinct count only runs over
-    that day's rows (the filter reaches the Parquet scan as a range predicate).
+    The newest day is computed first and inlined as a constant, so the distinct
+    count only runs over that day's rows.
     """
-    day = df.where(valid_time(time)).agg(F.max(F.to_date(time))).scalar()
+    day = one_row(df.where(valid_time(time)).agg(F.max(F.to_date(time)).alias("d")))["d"]
     rows = df.where(valid_time(time) & (F.to_date(time) == day))
     return rows.agg(day.alias("day"), F.count_distinct(order).alias("orders"),
                     F.sum(revenue).alias("revenue"))
@@ -95,7 +95,7 @@ def month_over_month(df: DataFrame, *, time: str, revenue: str,
     ok = df.where(valid_time(time))
     ts = F.col(time)
     asof = (F.lit(as_of).cast("timestamp_ntz") if as_of
-            else ok.agg(F.max(time)).scalar())
+            else one_row(ok.agg(F.max(time).alias("t")))["t"])
     start = F.date_trunc("month", asof).cast("timestamp_ntz")
     prev_start = F.add_months(start.cast("date"), -1).cast("timestamp_ntz")
     cur = F.when((ts >= start) & (ts <= asof), F.col(revenue))

@@ -47,7 +47,7 @@ def missing_tiers(df: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """All rows, distinct rows (nulls equal) and their difference."""
-    distinct = df.distinct().agg(F.count(F.lit(1))).scalar()
+    distinct = one_row(df.distinct().agg(F.count(F.lit(1)).alias("n")))["n"]
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         "row_count", distinct.alias("distinct_rows"),
         (F.col("row_count") - distinct).alias("duplicate_rows"))

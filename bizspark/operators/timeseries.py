@@ -4,8 +4,8 @@ A series is aggregated from raw rows first (one partial aggregate and one
 shuffle keyed on the period), and the windows run over the aggregated points.
 Windows without a partition key are used only on such aggregated series, whose
 length is bounded by the time span (months or days), never by the row count.
-Row-level anomaly scoring compares every row with a one-row statistics scalar,
-so it stays fully distributed.
+Row-level anomaly scoring compares every row with a one-row statistics result
+inlined as constants, so it stays fully distributed with no join.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizspark.functions.columns import count_if, is_numeric_type, is_temporal_type
+from bizspark.functions.columns import count_if, is_numeric_type, is_temporal_type, one_row
 from bizspark.functions.vocab import RETAIL_MEASURES
 from bizspark.operators import profile, quality
 from bizspark.session import output_path
@@ -360,12 +360,13 @@ def business_health_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = profile.column_profile(df)
     roles = profile.column_roles(prof)
     dups = quality.duplicate_rows(df)
-    rows = dups.select("row_count").scalar()
-    dup_pct = dups.select(F.col("duplicate_rows") * 100.0 / F.col("row_count")).scalar()
+    d = one_row(dups)
+    rows = d["row_count"]
+    dup_pct = d["duplicate_rows"] * 100.0 / d["row_count"]
     counts = roles.agg(count_if(F.col("role") == "temporal").alias("n_temporal"),
                        count_if(F.col("role").isin("measure", "dimension", "temporal"))
                        .alias("n_typed"))
-    avg_null = prof.agg(F.avg("null_pct")).scalar()
+    avg_null = one_row(prof.agg(F.avg("null_pct").alias("a")))["a"]
     role_hits = 5          # order, customer, product, revenue and date roles are all mapped
     entity_hits = 4        # order, customer, product and category roles are all mapped
     parts = {

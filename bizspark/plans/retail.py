@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizspark.functions.columns import month_label, valid_time
 from bizspark.functions.vocab import LABEL_PLACEHOLDERS, RETAIL_MEASURES
 from bizspark.operators import kpis, metrics, timeseries
 from bizspark.session import output_path
@@ -608,3 +609,64 @@ SELECT COUNT(*) AS rows_in, COUNT(*) FILTER (WHERE NOT bad_label AND NOT bad_val
 FROM t
 """
 
+
+
+# ---------------------------------------------------------------- data-entry checks
+
+PRICE_ERROR_FACTOR = 50.0
+
+
+def price_keying_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines priced at least 50 times the current catalogue list price of their product.
+
+    Such prices are keying errors (for example cents typed as units); the
+    suspected scale is the power of ten nearest to the price ratio. The
+    catalogue side is one row per product and is broadcast after a size check.
+    """
+    from bizspark.functions.joins import bounded_broadcast, one_per_key
+
+    catalog = (read_table(spark, data_dir, "product_catalog").where(F.col("catalog_version") == 2)
+               .select("product_ref", "list_price").where(F.col("list_price") > 0))
+    lines = retail(spark, data_dir).where(F.col("unit_price").isNotNull() & F.col("product_ref").isNotNull())
+    j = lines.join(bounded_broadcast(one_per_key(catalog, "product_ref")), "product_ref")
+    factor = F.col("unit_price") / F.col("list_price")
+    return (j.where(factor >= PRICE_ERROR_FACTOR)
+            .select("txn_line_id", "product_ref", "unit_price", "list_price", factor.alias("factor"),
+                    F.pow(F.lit(10.0), F.round(F.log10(factor))).alias("suspected_scale")))
+
+
+PRICE_KEYING_ERRORS_SQL = """
+SELECT t.txn_line_id, t.product_ref, t.unit_price, p.list_price, t.unit_price / p.list_price AS factor,
+       POW(10.0, ROUND(LOG10(t.unit_price / p.list_price))) AS suspected_scale
+FROM retail_txns t JOIN product_catalog p ON p.catalog_version = 2 AND p.product_ref = t.product_ref
+WHERE p.list_price > 0 AND t.unit_price / p.list_price >= 50
+"""
+
+LATE_AFTER_DAYS = 7.0
+
+
+def ingestion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: lines, lines ingested more than seven days after the order, lag quantiles.
+
+    Lag is ingested_at - order_ts in days. Quantiles are Greenwald-Khanna
+    sketches (rank error 1/10000 of the month's lines), so a month with any
+    number of lines is summarised in bounded memory.
+    """
+    df = retail(spark, data_dir).where(valid_time("order_ts"))
+    lag = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
+           - F.unix_micros(F.col("order_ts").cast("timestamp"))) / 86_400_000_000.0
+    return (df.groupBy(month_label("order_ts").alias("period"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(lag > LATE_AFTER_DAYS, 1)).alias("late_lines"),
+                 F.percentile_approx(lag, [0.5, 0.9], 10000).alias("q"), F.max(lag).alias("max_lag_days"))
+            .select("period", "lines", "late_lines",
+                    (F.col("late_lines") / F.col("lines")).alias("late_share"),
+                    F.col("q")[0].alias("median_lag_days"), F.col("q")[1].alias("p90_lag_days"),
+                    "max_lag_days"))
+
+
+INGESTION_LAG_COUNTS_SQL = """
+SELECT strftime(order_ts, '%Y-%m') AS period, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(order_ts) > 7 * 86400000000) AS late_lines,
+       MAX((epoch_us(ingested_at) - epoch_us(order_ts)) / 86400000000.0) AS max_lag_days
+FROM retail_txns WHERE order_ts >= TIMESTAMP '1901-01-01' GROUP BY 1
+"""

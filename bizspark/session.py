@@ -20,11 +20,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "bizspark", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with adaptive execution, UTC time and no web UI."""
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -38,17 +44,26 @@ def build_session(app_name: str = "bizspark", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def output_root(spark: SparkSession) -> str:
-    """The shared folder for written tables, read from ``spark.checkpoint.dir``."""
+    """The shared folder for written tables, read from ``spark.checkpoint.dir``.
+
+    The setting is fixed when the application starts. A local application
+    without it gets one scratch folder for its lifetime; a cluster application
+    without it is refused, since a machine-local folder would not survive the
+    loss of an executor.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster")
-        root = tempfile.mkdtemp(prefix="bizspark-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="bizspark-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 

@@ -20,9 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("bizspark-tests", master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="bizspark-test-"))
+    session = build_session("bizspark-tests", master="local[4]", shuffle_partitions=8,
+                            driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -52,3 +52,14 @@ def test_matches_sql(spark, sf_dir, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_price_keying_errors_match_sql(spark, odd_dir):
+    assert_same_rows(retail.price_keying_errors(spark, odd_dir), odd_dir, retail.PRICE_KEYING_ERRORS_SQL)
+
+
+def test_ingestion_lag_counts_match_sql(spark, sf_dir):
+    got = retail.ingestion_lag_profile(spark, sf_dir).select("period", "lines", "late_lines", "max_lag_days")
+    assert_same_rows(got, sf_dir, retail.INGESTION_LAG_COUNTS_SQL)
+    rows = retail.ingestion_lag_profile(spark, sf_dir).collect()
+    assert all(r.median_lag_days <= r.p90_lag_days <= r.max_lag_days for r in rows)
