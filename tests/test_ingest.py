@@ -102,6 +102,11 @@ def test_csv_upload_counts_match_python(spark, sf_dir):
         assert s.rows_quarantined == sum(1 for _, _, p in recs if p is not None)
         if pre[r.file_id] == "header_only":
             assert s.rows_loaded == 0
+    from bizspark.session import output_path
+    tables = spark.read.parquet(output_path(spark, sf_dir, "upload_tables")).collect()
+    assert {t.file_id for t in tables} == accepted
+    for t in tables:
+        assert spark.read.parquet(t.path).count() == status[t.file_id].rows_loaded
 
 
 def test_curated_load_matches_sql(spark, odd_dir):
