@@ -121,22 +121,42 @@ def audit_summary(df: DataFrame) -> DataFrame:
 
 
 def activity_sessions(df: DataFrame, *, user: Column, time: str, action: str, status: str,
-                      gap_minutes: int = 30) -> DataFrame:
+                      gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
     """Sessions per user split by more than ``gap_minutes`` of inactivity.
 
-    A session id is the running count of gaps per user (``lag`` + running sum
-    over the user's events), so each user's events are ordered within one
-    window partition; the result is then a plain grouped aggregate.
+    Events are ordered inside (user, time bucket) partitions, so a user with a
+    very large share of all events is still spread over many tasks. Each
+    bucket is summarised (first and last event, session starts inside it); a
+    window over the small per-user list of bucket summaries decides whether a
+    bucket's first event starts a session and gives the number of sessions
+    started before the bucket. Session ids are that offset plus the running
+    count inside the bucket, and sessions are then a plain grouped aggregate.
     """
-    w = Window.partitionBy("user").orderBy(time)
-    events = df.select(user.alias("user"), F.col(time), F.col(action), F.col(status))
-    gap = F.col(time) > F.lag(time).over(w) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    marked = events.withColumn("new", F.coalesce(gap, F.lit(True)).cast("int"))
-    sessions = marked.withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    ev = (df.select(user.alias("user"), F.col(time).alias("ts"), F.col(action).alias("action"),
+                    F.col(status).alias("status"))
+          .withColumn("bucket", F.date_trunc(bucket, F.col("ts"))))
+    in_bucket = Window.partitionBy("user", "bucket").orderBy("ts")
+    ev = (ev.withColumn("prev", F.lag("ts").over(in_bucket))
+          .withColumn("inner_new", (F.col("prev").isNotNull() & (F.col("ts") > F.col("prev") + gap)).cast("int")))
+    summary = ev.groupBy("user", "bucket").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                                               F.sum("inner_new").alias("inner_starts"))
+    per_user = Window.partitionBy("user").orderBy("bucket")
+    prev_last = F.lag("last_ts").over(per_user)
+    summary = summary.withColumn(
+        "first_new", (prev_last.isNull() | (F.col("first_ts") > prev_last + gap)).cast("int"))
+    summary = summary.withColumn(
+        "offset", F.coalesce(F.sum(F.col("inner_starts") + F.col("first_new")).over(
+            per_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    flagged = ev.join(summary.select("user", "bucket", "first_new", "offset"), ["user", "bucket"])
+    new = F.when(F.col("prev").isNull(), F.col("first_new")).otherwise(F.col("inner_new"))
+    # A RANGE frame gives events with equal times the same count, so ties share a session.
+    sid = F.col("offset") + F.sum(new).over(in_bucket.rangeBetween(Window.unboundedPreceding, 0))
+    sessions = flagged.withColumn("sid", sid)
     return sessions.groupBy("user", "sid").agg(
-        F.min(time).alias("session_start"),
-        (F.max(time) + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+        F.min("ts").alias("session_start"),
+        (F.max("ts") + gap).alias("session_end"),
         F.count(F.lit(1)).alias("entries"),
-        count_if(F.col(status).isin(AUDIT_FAILURE_STATUSES)).alias("failures"),
-        F.count_distinct(action).alias("distinct_actions"),
+        count_if(F.col("status").isin(AUDIT_FAILURE_STATUSES)).alias("failures"),
+        F.count_distinct("action").alias("distinct_actions"),
     ).drop("sid")

@@ -153,7 +153,7 @@ g AS (SELECT *, CASE WHEN LAG(event_ts) OVER (PARTITION BY "user" ORDER BY event
                        OR event_ts > LAG(event_ts) OVER (PARTITION BY "user" ORDER BY event_ts)
                                      + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new FROM e),
 s AS (SELECT *, SUM(new) OVER (PARTITION BY "user" ORDER BY event_ts
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT "user", MIN(event_ts) AS session_start, MAX(event_ts) + INTERVAL 30 MINUTE AS session_end,
        COUNT(*) AS entries, COUNT(*) FILTER (WHERE status IN ('FAILURE', 'DENIED')) AS failures,
        COUNT(DISTINCT action) AS distinct_actions

@@ -56,3 +56,37 @@ def test_csv_export_has_header_and_all_rows(spark, sf_dir):
     assert parts and rows > 0 and lines == len(parts)
     back = spark.read.option("header", True).option("multiLine", True).csv(path)
     assert back.count() == rows
+
+
+def test_sessions_across_buckets_match_python(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from bizspark.operators import logs
+
+    # Made-up audit events: a long session crossing hour buckets, gaps of exactly 30 and
+    # 31 minutes, repeated timestamps, mixed-case e-mails and a second user.
+    t0 = dt.datetime(2024, 3, 1, 9, 50)
+    offsets = [0, 20, 40, 60, 80, 100, 130, 161, 161, 191, 400, 430]
+    rows = [("A@x.io" if i % 2 else "a@x.io", t0 + dt.timedelta(minutes=m), f"act{i % 3}",
+             "FAILURE" if i % 4 == 0 else "SUCCESS") for i, m in enumerate(offsets)]
+    rows += [("b@x.io", t0 + dt.timedelta(minutes=m), "LOGIN", "SUCCESS") for m in (5, 36, 67)]
+    df = spark.createDataFrame(rows, "user_email string, event_ts timestamp_ntz, action string, status string")
+    got = sorted(tuple(r) for r in logs.activity_sessions(
+        df, user=F.lower(F.col("user_email")), time="event_ts", action="action", status="status").collect())
+    want = []
+    for u in sorted({r[0].lower() for r in rows}):
+        evs = sorted((r for r in rows if r[0].lower() == u), key=lambda r: r[1])
+        cur = [evs[0]]
+        for e in evs[1:]:
+            if e[1] - cur[-1][1] > dt.timedelta(minutes=30):
+                want.append(cur)
+                cur = [e]
+            else:
+                cur.append(e)
+        want.append(cur)
+    want = sorted((s[0][0].lower(), s[0][1], s[-1][1] + dt.timedelta(minutes=30), len(s),
+                   sum(e[3] == "FAILURE" for e in s), len({e[2] for e in s})) for s in want)
+    assert got == want
+    assert len(want) == 6
