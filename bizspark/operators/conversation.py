@@ -94,29 +94,38 @@ def pattern_labels(chat: DataFrame, rules: dict[str, list[str]], *, default: str
     Every pattern match in the message adds 1; every pattern that matches the
     session's previous user message adds ``prev_weight``. Ties go to the label
     listed first; no match gives ``default``. confidence = min(0.98,
-    0.55 + 0.15 x best score). The rule table is one array constant scored
-    with higher-order functions inside each row, so the plan stays small and
-    no shuffle is needed beyond the window that finds the previous turn.
+    0.55 + 0.15 x best score). Each message is matched once against every
+    pattern (literal patterns, compiled once per task); the previous user
+    turn's match counts come from ``lag`` over the session's user messages,
+    so no pattern runs twice on the same text.
     """
-    prior = F.last(F.when(F.col("role") == "user", F.col("content")), ignorenulls=True).over(
-        turn_order().rowsBetween(Window.unboundedPreceding, -1))
     labels = list(rules)
-    table = F.array(*[F.struct(F.lit(i).alias("i"), F.lit("(?U)" + p).alias("p"))
-                      for i, label in enumerate(labels) for p in rules[label]])
-    users = (chat.withColumn("prev_user", prior).where(F.col("role") == "user")
-             .select("message_id", "session_id", _clean(F.col("content")).alias("q"),
-                     _clean(F.col("prev_user")).alias("prev")))
-
-    def hit(r):
-        boost = F.when(F.coalesce(F.regexp_like(F.col("prev"), r["p"]), F.lit(False)), F.lit(prev_weight))
-        return F.struct(r["i"].alias("i"), (F.regexp_count(F.col("q"), r["p"]).cast("double")
-                                            + F.coalesce(boost, F.lit(0.0))).alias("s"))
-
-    scored = users.select("message_id", "session_id", F.transform(table, hit).alias("hits"))
+    # Shuffle by session first: the pattern matching then runs spread over all partitions
+    # and the window below reuses this partitioning without a second exchange.
+    users = (chat.where(F.col("role") == "user").repartition("session_id")
+             .select("message_id", "session_id", "sent_at", _clean(F.col("content")).alias("q")))
+    # All patterns as one array expression (raw SQL literals, parsed once); each label's
+    # patterns sit next to each other, so a label's score is the sum of one slice.
+    flat = [p for label in labels for p in rules[label]]
+    counts = F.expr("array(" + ", ".join(f"regexp_count(q, r'(?U){p}')" for p in flat) + ")")
+    counted = users.select("message_id", "session_id", "sent_at", counts.alias("cnt"))
+    prev = F.lag("cnt").over(turn_order())
+    with_prev = counted.select("message_id", "session_id", "cnt", prev.alias("prev"))
+    starts, pos = [], 1
+    for label in labels:
+        starts.append((pos, len(rules[label])))
+        pos += len(rules[label])
+    boost = F.transform(F.coalesce(F.col("prev"), F.array_repeat(F.lit(0), len(flat))),
+                        lambda x: F.when(x > 0, F.lit(prev_weight)).otherwise(F.lit(0.0)))
+
+    def total(arr: Column, start: int, n: int) -> Column:
+        return F.aggregate(F.slice(arr, start, n), F.lit(0.0), lambda acc, x: acc + x)
+
+    scores = F.array(*[total(F.col("cnt"), st, n) + total(F.col("boost"), st, n) for st, n in starts])
+    scored = with_prev.withColumn("boost", boost).select("message_id", "session_id", scores.alias("scores"))
     names = F.array(*[F.lit(label) for label in labels])
-    per_label = F.transform(F.sequence(F.lit(0), F.lit(len(labels) - 1)), lambda i: F.struct(
-        F.aggregate(F.filter("hits", lambda h: h["i"] == i), F.lit(0.0), lambda acc, h: acc + h["s"])
-        .alias("score"), (-i).alias("order"), F.element_at(names, i + 1).alias("label")))
+    per_label = F.transform("scores", lambda sc, i: F.struct(sc.alias("score"), (-i).alias("order"),
+                                                             F.element_at(names, i + 1).alias("label")))
     out = scored.select("message_id", "session_id", F.array_max(per_label).alias("b"))
     return out.select(
         "message_id", "session_id",
