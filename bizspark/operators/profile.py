@@ -34,6 +34,31 @@ def _hashable(c: str, dt: T.DataType) -> Column:
     return F.col(c)
 
 
+def _as_text(c: str, dt: T.DataType) -> Column:
+    """A text key with exactly the distinctness of the value (-0.0 equals 0.0, NaN equals NaN)."""
+    col = F.col(c)
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col.cast("double"))
+    return _hashable(c, dt).cast("string") if not isinstance(dt, (T.FloatType, T.DoubleType)) \
+        else col.cast("string")
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """One row: exact distinct non-null values of every column (``dc<i>`` for column i).
+
+    Columns are unpivoted into (column index, value as text) pairs, de-duplicated
+    with one partial aggregate and counted per index. This costs one shuffle of the
+    distinct pairs, instead of an expansion that groups on every column at once.
+    """
+    fields = df.schema.fields
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), _as_text(f.name, f.dataType).alias("v"))
+                      for i, f in enumerate(fields)])
+    per = (df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
+           .groupBy("i").agg(F.count(F.lit(1)).alias("n")))
+    return per.agg(*[F.coalesce(F.max(F.when(F.col("i") == i, F.col("n"))), F.lit(0)).alias(f"dc{i}")
+                     for i in range(len(fields))])
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Counts, nulls, distinct values and statistics by type class for every column."""
     fields = df.schema.fields
@@ -49,8 +74,7 @@ def column_profile(df: DataFrame) -> DataFrame:
             t = c.cast("timestamp_ntz")
             plain += [F.min(t).alias(f"tn{i}"), F.max(t).alias(f"tx{i}")]
     stats = df.agg(*plain)
-    distinct = one_row(df.agg(*[F.count_distinct(_hashable(f.name, f.dataType)).alias(f"dc{i}")
-                                for i, f in enumerate(fields)]))
+    distinct = one_row(distinct_counts(df))
     nul_d, nul_t = F.lit(None).cast("double"), F.lit(None).cast("timestamp_ntz")
     rows = []
     for i, f in enumerate(fields):
