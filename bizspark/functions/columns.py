@@ -102,8 +102,16 @@ def one_row(df: DataFrame) -> dict[str, Column]:
     repeated subquery. An empty input gives null literals.
     """
     row = df.first()
-    return {f.name: F.lit(None if row is None else row[f.name]).cast(f.dataType)
-            for f in df.schema.fields}
+    return {f.name: _literal(None if row is None else row[f.name], f.dataType) for f in df.schema.fields}
+
+
+def _literal(value, dt: T.DataType) -> Column:
+    """A typed literal for a collected value; structs are rebuilt field by field."""
+    if isinstance(dt, T.StructType):
+        if value is None:
+            return F.lit(None).cast(dt)
+        return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in dt.fields])
+    return F.lit(value).cast(dt)
 
 
 def sortable_label(c: str | Column) -> list[Column]:

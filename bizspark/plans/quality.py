@@ -391,3 +391,75 @@ def business_health_grade(spark: SparkSession, data_dir: str) -> DataFrame:
         "grade": F.when(s >= 85, "A").when(s >= 70, "B").when(s >= 50, "C").otherwise("D"),
         "status": F.when(s >= 85, "Excellent").when(s >= 70, "Good").when(s >= 50, "Average")
         .otherwise("Poor")})
+
+
+def quality_score_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality from 100 with capped deductions and a trust label.
+
+    Deductions: 3 per column holding nulls (at most 15), 2 per percent of
+    duplicate rows (at most 20), 15 when a measure holds negatives, 10 when a
+    measure holds values above mean + 3 sd, 25 when an identifier is null;
+    clamped to 0..100 and rounded to one decimal. Trust: 'TRUSTED HIGH
+    QUALITY' from 90, 'ACCEPTABLE QUALITY' from 75, else 'NEEDS REMEDIATION'.
+    """
+    df = _retail(spark, data_dir)
+    nulls = one_row(quality.null_counts(df).agg(count_if(F.col("null_count") > 0).alias("n")))["n"]
+    dup = one_row(quality.duplicate_rows(df))
+    dup_pct = dup["duplicate_rows"] * 100.0 / dup["row_count"]
+    neg = one_row(quality.negative_values(df, RETAIL_MEASURES).agg(
+        count_if(F.col("negative_count") > 0).alias("n")))["n"]
+    ext = one_row(quality.extreme_values(df, RETAIL_MEASURES).agg(
+        count_if(F.col("extreme_count") > 0).alias("n")))["n"]
+    keys = one_row(quality.null_keys(df, RETAIL_IDS).agg(count_if(F.col("null_count") > 0).alias("n")))["n"]
+    deduction = (F.least(F.lit(15), 3 * nulls) + F.least(F.lit(20.0), 2 * dup_pct)
+                 + F.when(neg > 0, 15).otherwise(0) + F.when(ext > 0, 10).otherwise(0)
+                 + F.when(keys > 0, 25).otherwise(0))
+    score = F.round(F.greatest(F.lit(0.0), F.least(F.lit(100.0), 100.0 - deduction)), 1)
+    base = df.agg(F.count(F.lit(1)).alias("rows_evaluated"))
+    return base.select(
+        "rows_evaluated", score.alias("quality_score"),
+        F.when(score >= 90, "TRUSTED HIGH QUALITY").when(score >= 75, "ACCEPTABLE QUALITY")
+        .otherwise("NEEDS REMEDIATION").alias("trust_status"),
+        nulls.alias("columns_with_nulls"), F.round(dup_pct, 4).alias("duplicate_pct"),
+        neg.alias("negative_measures"), ext.alias("extreme_measures"), keys.alias("null_key_columns"))
+
+
+def retail_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retail health: 25 % missing values, 15 % each duplicates, date, revenue, forecast and entities.
+
+    missing = 100 - average null %; duplicates = 100 - 5 x duplicate %; date =
+    100 - null % of the order time; revenue = 100 - 1.2 x null % of revenue;
+    forecast = 85 when order time and revenue exist and there are at least 30
+    rows; entities = 40, +30 for a customer column, +10 each for product and
+    order columns.
+    """
+    df = _retail(spark, data_dir)
+    prof = profile.column_profile(df)
+    p = {r: one_row(prof.where(F.col("column_name") == r).select("null_pct"))["null_pct"]
+         for r in ["order_ts", "revenue"]}
+    avg_null = one_row(prof.agg(F.avg("null_pct").alias("a")))["a"]
+    dup = one_row(quality.duplicate_rows(df))
+    rows = dup["row_count"]
+    parts = {
+        "missing": F.greatest(F.lit(0.0), 100.0 - avg_null),
+        "duplicates": F.greatest(F.lit(0.0), 100.0 - 5.0 * dup["duplicate_rows"] * 100.0 / rows),
+        "date": 100.0 - F.coalesce(p["order_ts"], F.lit(100.0)),
+        "revenue": F.greatest(F.lit(0.0), 100.0 - 1.2 * F.coalesce(p["revenue"], F.lit(100.0))),
+        "forecast": F.when(rows >= 30, 85.0).otherwise(0.0),
+        "entities": F.lit(40.0 + 30.0 + 10.0 + 10.0),
+    }
+    weights = {"missing": .25, "duplicates": .15, "date": .15, "revenue": .15, "forecast": .15, "entities": .15}
+    overall = sum((parts[k] * w for k, w in weights.items()), F.lit(0.0))
+    return df.agg(F.count(F.lit(1)).alias("rows")).select(
+        *[F.round(v, 2).alias(f"{k}_score") for k, v in parts.items()],
+        F.round(overall, 2).alias("health_score"))
+
+
+def minimum_rows_gate(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
+    """Whether each workspace table holds at least ``min_rows`` rows."""
+    parts = [read_table(spark, data_dir, n).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(n).alias("table_name"), "rows") for n in WORKSPACE_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passes", F.col("rows") >= min_rows).withColumn("min_rows", F.lit(min_rows))

@@ -10,10 +10,10 @@ the test suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizspark.functions.columns import month_label, valid_time
+from bizspark.functions.columns import month_label, one_row, valid_time
 from bizspark.functions.vocab import LABEL_PLACEHOLDERS, RETAIL_MEASURES
 from bizspark.operators import kpis, metrics, timeseries
 from bizspark.session import output_path
@@ -670,3 +670,97 @@ SELECT strftime(order_ts, '%Y-%m') AS period, COUNT(*) AS lines,
        MAX((epoch_us(ingested_at) - epoch_us(order_ts)) / 86400000000.0) AS max_lag_days
 FROM retail_txns WHERE order_ts >= TIMESTAMP '1901-01-01' GROUP BY 1
 """
+
+
+IMPACT_DIMENSIONS = ["category", "payment_method", "country", "status"]
+
+
+def dimension_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five labels by revenue for each of several dimensions, stacked."""
+    df = retail(spark, data_dir)
+    parts = [metrics.breakdown(df, d, "revenue", "SUM", 5).select(F.lit(d).alias("dimension"), "*")
+             for d in IMPACT_DIMENSIONS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def average_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AVG(a) / AVG(b) for every ordered pair of the retail measures."""
+    return metrics.ratio_of_averages(retail(spark, data_dir), RETAIL_MEASURES)
+
+
+def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension: number of labels, revenue total, top label share and top-three share (%)."""
+    df = retail(spark, data_dir)
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("label"))
+                      for d in IMPACT_DIMENSIONS])
+    sums = (df.select(F.inline(pairs), "revenue").groupBy("dimension", "label")
+            .agg(F.sum("revenue").alias("v")))
+    w = Window.partitionBy("dimension").orderBy(F.col("v").desc_nulls_last(), F.col("label").asc_nulls_last())
+    ranked = sums.withColumn("rk", F.row_number().over(w))
+    return ranked.groupBy("dimension").agg(
+        F.count(F.lit(1)).alias("categories"), F.sum("v").alias("total"),
+        (F.max(F.when(F.col("rk") == 1, F.col("v"))) * 100.0 / F.sum("v")).alias("top_share_pct"),
+        (F.sum(F.when(F.col("rk") <= 3, F.col("v"))) * 100.0 / F.sum("v")).alias("concentration_pct"))
+
+
+def driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue drivers by category scored: impact = min(100, 2 x share %), trend by share above 25 %.
+
+    Each driver row also names the measure most strongly correlated with
+    revenue and whether it reinforces (r > 0) or offsets revenue.
+    """
+    df = retail(spark, data_dir)
+    drivers = metrics.driver_attribution(df, "category", "revenue", 5)
+    corr = metrics.measure_correlations(df, RETAIL_MEASURES).where(
+        (F.col("measure_a") == "revenue") | (F.col("measure_b") == "revenue")).select(
+        F.when(F.col("measure_a") == "revenue", F.col("measure_b")).otherwise(F.col("measure_a")).alias("m"), "r")
+    best = one_row(corr.agg(F.max_by(F.struct("m", "r"), F.abs(F.col("r"))).alias("b")))["b"]
+    return drivers.select(
+        "rank", "label", "value", "share_pct",
+        F.least(F.lit(100.0), 2 * F.col("share_pct")).alias("impact_score"),
+        F.when(F.col("share_pct") > 25, "dominant").otherwise("contributing").alias("trend"),
+        best["m"].alias("linked_measure"), best["r"].alias("linked_r"),
+        F.when(best["r"] > 0, "reinforcing").otherwise("offsetting").alias("relation"))
+
+
+# Default aggregate and unit of a measure by its name, first match wins.
+MEASURE_DEFAULTS = [("price", "AVG", "currency"), ("rating", "AVG", "score"), ("discount", "SUM", "currency"),
+                    ("revenue", "SUM", "currency"), ("cost", "SUM", "currency"), ("profit", "SUM", "currency"),
+                    ("freight", "SUM", "currency"), ("quantity", "SUM", "units")]
+
+
+def measure_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default aggregate per measure column by its name, with unit and the aggregated value."""
+    df = retail(spark, data_dir)
+    cols = [c for c in RETAIL_MEASURES + ["rating"]]
+    chosen = []
+    for c in cols:
+        agg, unit = next(((a, u) for frag, a, u in MEASURE_DEFAULTS if frag in c), ("SUM", None))
+        chosen.append((c, agg, unit))
+    wide = df.agg(*[(F.avg(c) if a == "AVG" else F.sum(c)).cast("double").alias(c) for c, a, _ in chosen])
+    rows = F.array(*[F.struct(F.lit(c).alias("measure"), F.lit(a).alias("aggregate"),
+                              F.lit(u).cast("string").alias("unit"), F.col(c).alias("value")) for c, a, u in chosen])
+    return wide.select(F.inline(rows))
+
+
+DIMENSION_IMPACT_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (SELECT '{d}' AS dimension, label, value, row_count,
+       CAST(ROW_NUMBER() OVER (ORDER BY value DESC NULLS LAST, label ASC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT {d} AS label, SUM(revenue) AS value, COUNT(*) AS row_count FROM retail_txns GROUP BY {d})
+ORDER BY value DESC NULLS LAST, label ASC NULLS LAST LIMIT 5)""" for d in IMPACT_DIMENSIONS)
+
+DISTRIBUTION_SUMMARY_SQL = " UNION ALL ".join(f"""
+SELECT '{d}' AS dimension, COUNT(*) AS categories, SUM(v) AS total,
+       MAX(CASE WHEN rk = 1 THEN v END) * 100.0 / SUM(v) AS top_share_pct,
+       SUM(CASE WHEN rk <= 3 THEN v END) * 100.0 / SUM(v) AS concentration_pct
+FROM (SELECT v, ROW_NUMBER() OVER (ORDER BY v DESC NULLS LAST, label ASC NULLS LAST) AS rk
+      FROM (SELECT {d} AS label, SUM(revenue) AS v FROM retail_txns GROUP BY {d}))""" for d in IMPACT_DIMENSIONS)
+
+MEASURE_DEFAULTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS measure, '{a}' AS aggregate, {repr(u) if u else 'NULL'} AS unit, "
+    f"{'AVG' if a == 'AVG' else 'SUM'}({c})::DOUBLE AS value FROM retail_txns"
+    for c, a, u in [(c, *next(((a, u) for frag, a, u in MEASURE_DEFAULTS if frag in c), ("SUM", None)))
+                    for c in RETAIL_MEASURES + ["rating"]])

@@ -16,6 +16,13 @@ from bizspark.session import output_path
 from bizspark.sources.tables import read_table
 from bizspark.streaming import jobs
 
+# Version of the checkpoint and sink layout; a new version starts fresh state folders.
+STATE_VERSION = "v1"
+
+
+def _out(spark: SparkSession, data_dir: str, name: str) -> str:
+    return output_path(spark, data_dir, f"{name}_{STATE_VERSION}")
+
 
 def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, data_dir, name).schema
@@ -25,7 +32,7 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def security_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming hourly counts per normalised action, rows over an hour late left out."""
     return jobs.security_window_counts(spark, _source(spark, data_dir, "security_log"),
-                                      output_path(spark, data_dir, "stream_security_windows"))
+                                      _out(spark, data_dir, "stream_security_windows"))
 
 
 SECURITY_WINDOW_COUNTS_STREAM_SQL = """
@@ -41,13 +48,13 @@ FROM d WHERE event_time IS NOT NULL GROUP BY 1, 2, 3
 def audit_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming audit sessions per user with a 30-minute inactivity gap."""
     return jobs.audit_sessions(spark, _source(spark, data_dir, "audit_trail"),
-                               output_path(spark, data_dir, "stream_audit_sessions"))
+                               _out(spark, data_dir, "stream_audit_sessions"))
 
 
 def kpi_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest KPI snapshot of the retail stream (one snapshot is appended per micro-batch)."""
     snaps = jobs.kpi_snapshots(spark, _source(spark, data_dir, "retail_txns"),
-                               output_path(spark, data_dir, "stream_kpi_snapshots"))
+                               _out(spark, data_dir, "stream_kpi_snapshots"))
     return snaps.orderBy(F.col("batch_id").desc()).limit(1).select(*jobs.SNAPSHOT_COLUMNS)
 
 
@@ -63,7 +70,7 @@ STREAM_LOAD_COLUMNS = ["log_id", "event_time", "received_at", "src_ip", "action_
 
 def security_log_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously load the security log without copies, partitioned by event day."""
-    root = output_path(spark, data_dir, "stream_security_load")
+    root = _out(spark, data_dir, "stream_security_load")
     table = jobs.security_stream_load(spark, _source(spark, data_dir, "security_log"),
                                       f"{root}/table", f"{root}/checkpoint")
     return table.select(*STREAM_LOAD_COLUMNS)

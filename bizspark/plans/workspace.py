@@ -276,3 +276,15 @@ def target_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (r.withColumn("target_type", kind).where(F.col("target_type").isNotNull())
             .select("column_name", "target_type", "role", "distinct_count",
                     F.round(F.greatest(F.lit(0.5), conf), 2).alias("confidence")))
+
+
+def foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign keys implied by the relationships: the many side references the unique side."""
+    edges = keys.relationships(read_tables(spark, data_dir, WORKSPACE_TABLES))
+    a_to_b = edges.where(F.col("cardinality").isin("N:1", "1:1")).select(
+        F.col("table_a").alias("fk_table"), F.col("table_b").alias("pk_table"), "column_name", "common_values")
+    b_to_a = edges.where(F.col("cardinality") == "1:N").select(
+        F.col("table_b").alias("fk_table"), F.col("table_a").alias("pk_table"), "column_name", "common_values")
+    return a_to_b.unionByName(b_to_a).select(
+        "fk_table", F.col("column_name").alias("fk_column"), "pk_table", F.col("column_name").alias("pk_column"),
+        "common_values", F.lit(0.9).alias("confidence"))

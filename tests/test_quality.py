@@ -87,3 +87,16 @@ def test_column_roles_and_scores_run(spark, sf_dir):
 def test_sampled_profile_labels_sample(spark, sf_dir):
     rows = quality.sampled_profile(spark, sf_dir).collect()
     assert rows and all(r.sampled is False and r.sample_fraction == 1.0 for r in rows)
+
+
+def test_v2_score_health_and_gate(spark, odd_dir):
+    v2 = quality.quality_score_v2(spark, odd_dir).first()
+    assert 0 <= v2.quality_score <= 100 and v2.trust_status in (
+        "TRUSTED HIGH QUALITY", "ACCEPTABLE QUALITY", "NEEDS REMEDIATION")
+    want = 100 - min(15, 3 * v2.columns_with_nulls) - min(20, 2 * v2.duplicate_pct) \
+        - (15 if v2.negative_measures else 0) - (10 if v2.extreme_measures else 0) - (25 if v2.null_key_columns else 0)
+    assert abs(v2.quality_score - round(max(0, min(100, want)), 1)) < 1e-9
+    health = quality.retail_health(spark, odd_dir).first()
+    assert 0 <= health.health_score <= 100
+    gate = {r.table_name: r.passes for r in quality.minimum_rows_gate(spark, odd_dir).collect()}
+    assert gate["retail_txns"]

@@ -63,3 +63,22 @@ def test_ingestion_lag_counts_match_sql(spark, sf_dir):
     assert_same_rows(got, sf_dir, retail.INGESTION_LAG_COUNTS_SQL)
     rows = retail.ingestion_lag_profile(spark, sf_dir).collect()
     assert all(r.median_lag_days <= r.p90_lag_days <= r.max_lag_days for r in rows)
+
+
+EXTRA = [
+    (retail.dimension_impact, retail.DIMENSION_IMPACT_SQL),
+    (retail.distribution_summary, retail.DISTRIBUTION_SUMMARY_SQL),
+    (retail.measure_defaults, retail.MEASURE_DEFAULTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", EXTRA, ids=[q.__name__ for q, _ in EXTRA])
+def test_more_summaries_match_sql(spark, odd_dir, query, sql):
+    assert_same_rows(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_driver_scores_and_ratios(spark, sf_dir):
+    rows = retail.driver_scores(spark, sf_dir).collect()
+    assert all(r.impact_score == min(100.0, 2 * r.share_pct) for r in rows)
+    ratios = {(r.numerator, r.denominator): r.ratio for r in retail.average_ratios(spark, sf_dir).collect()}
+    assert len(ratios) == 42

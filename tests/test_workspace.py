@@ -75,3 +75,8 @@ def test_semantics_run(spark, sf_dir):
     assert sem[("retail_txns", "order_ts")] == "datetime"
     targets = {r.column_name: r.target_type for r in workspace.target_suggestions(spark, sf_dir).collect()}
     assert targets.get("revenue") == "series"
+
+
+def test_foreign_keys_point_at_unique_side(spark, sf_dir):
+    fks = {(r.fk_table, r.fk_column, r.pk_table) for r in workspace.foreign_keys(spark, sf_dir).collect()}
+    assert ("retail_txns", "store_id", "store_directory") in fks
