@@ -151,17 +151,30 @@ def tokens(text: Column) -> Column:
 
 def retrieve(queries: DataFrame, docs: DataFrame, *, query_key: str, query_text: str,
              doc_key: str, doc_text: str, top_k: int = 10) -> DataFrame:
-    """Top-k documents per query by the number of distinct shared tokens.
-
-    Both sides are exploded into (key, token) postings and joined on token; the
-    join output is aggregated per (query, document) with a partial aggregate,
-    and ``row_number() <= k`` per query keeps the top rows of each partition
-    before the final shuffle.
+    """Top-k documents per query by the number of distinct shared tokens, ties by document key.
+
+    Texts with the same token set score the same against everything, so both
+    sides are first reduced to token-set classes (keyed by the sorted set itself): a document class keeps only
+    its ``top_k`` smallest keys (no other member can ever be ranked), and a
+    query class is scored once for all its queries. The classes are exploded
+    into (class, token) postings and joined on token; the pair counts are a
+    partial aggregate, and ``row_number() <= k`` per query class keeps the top
+    rows of each partition before the final shuffle. Every class pair sharing
+    a token is scored, so the result is exact.
     """
-    q = queries.select(F.col(query_key).alias("q"), F.explode(tokens(F.col(query_text))).alias("t"))
-    d = docs.select(F.col(doc_key).alias("d"), F.explode(tokens(F.col(doc_text))).alias("t"))
-    scores = q.join(d, "t").groupBy("q", "d").agg(F.count(F.lit(1)).cast("int").alias("score"))
-    w = Window.partitionBy("q").orderBy(F.col("score").desc(), F.col("d").asc())
-    top = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_k)
-    return top.select(F.col("q").alias(query_key), F.col("rank").cast("int"),
-                      F.col("d").alias(doc_key), "score")
+    qt = queries.select(F.col(query_key).alias("q"), F.array_sort(tokens(F.col(query_text))).alias("ts"))
+    dt = docs.select(F.col(doc_key).alias("d"), F.array_sort(tokens(F.col(doc_text))).alias("ts"))
+    dclass = dt.withColumn("dc", F.col("ts"))
+    first_k = Window.partitionBy("dc").orderBy("d")
+    members = (dclass.withColumn("m", F.row_number().over(first_k)).where(F.col("m") <= top_k)
+               .select("dc", "d"))
+    dpost = dclass.select("dc").distinct().select("dc", F.explode("dc").alias("t"))
+    qclass = qt.withColumn("qc", F.col("ts"))
+    qpost = qclass.select("qc").distinct().select("qc", F.explode("qc").alias("t"))
+    scores = (qpost.join(dpost, "t").groupBy("qc", "dc")
+              .agg(F.count(F.lit(1)).cast("int").alias("score")))
+    cand = scores.join(members, "dc")
+    w = Window.partitionBy("qc").orderBy(F.col("score").desc(), F.col("d").asc())
+    top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_k)
+    return (qclass.select("q", "qc").join(top, "qc")
+            .select(F.col("q").alias(query_key), F.col("rank").cast("int"), F.col("d").alias(doc_key), "score"))
