@@ -76,3 +76,24 @@ def output_path(spark: SparkSession, source: str, name: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(output_root(spark), "bizspark", tag, name)
+
+
+def scale_settings(input_bytes: int, total_cores: int, *, partition_bytes: int = 256 << 20,
+                   broadcast_bytes: int = 64 << 20) -> dict[str, str]:
+    """Settings that size partitions for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input (at
+    least three per core) and adaptive execution coalesces the small ones and
+    splits skewed ones at run time; scans read ``partition_bytes`` per task.
+    Pass the result to ``SparkSession.builder.config(map=...)``.
+    """
+    shuffle = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+    }
