@@ -1,11 +1,9 @@
 """Column profiles: one row per column of a table.
 
-The profile is built from two scans whatever the width of the table: one
-aggregate for counts, extremes and moments (no shuffle beyond a one-row
-merge), and one for exact distinct counts, where Spark expands each row once
-per column and de-duplicates map-side before the shuffle. Keeping the distinct
-counts apart stops every plain aggregate from being carried through that
-expansion. Results are unpivoted with ``inline`` so downstream rules
+The profile is built from one aggregate for counts, extremes and moments (no
+shuffle beyond a one-row merge) and one single-distinct aggregate per column
+for exact distinct counts, each reading only its column and de-duplicating
+map-side before its shuffle; no row is expanded once per column. Results are unpivoted with ``inline`` so downstream rules
 (roles, quality scores) are joins and ``when`` expressions over a small
 DataFrame, never Python loops over collected rows.
 """
@@ -34,27 +32,20 @@ def _hashable(c: str, dt: T.DataType) -> Column:
     return F.col(c)
 
 
-def _as_text(c: str, dt: T.DataType) -> Column:
-    """A text key with exactly the distinctness of the value (-0.0 equals 0.0, NaN equals NaN)."""
-    col = F.col(c)
-    if isinstance(dt, (T.FloatType, T.DoubleType)):
-        col = F.when(col == 0, F.lit(0.0)).otherwise(col.cast("double"))
-    return _hashable(c, dt).cast("string") if not isinstance(dt, (T.FloatType, T.DoubleType)) \
-        else col.cast("string")
-
-
 def distinct_counts(df: DataFrame) -> DataFrame:
     """One row: exact distinct non-null values of every column (``dc<i>`` for column i).
 
-    Columns are unpivoted into (column index, value as text) pairs, de-duplicated
-    with one partial aggregate and counted per index. This costs one shuffle of the
-    distinct pairs, instead of an expansion that groups on every column at once.
+    Each column gets its own single-distinct aggregate (a map-side de-duplication
+    and one shuffle of that column's distinct values, with no row expansion),
+    and the per-column branches are combined with a union, so Parquet reads
+    only the one column each branch needs.
     """
     fields = df.schema.fields
-    pairs = F.array(*[F.struct(F.lit(i).alias("i"), _as_text(f.name, f.dataType).alias("v"))
-                      for i, f in enumerate(fields)])
-    per = (df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-           .groupBy("i").agg(F.count(F.lit(1)).alias("n")))
+    parts = [df.agg(F.count_distinct(_hashable(f.name, f.dataType)).alias("n"))
+             .select(F.lit(i).alias("i"), "n") for i, f in enumerate(fields)]
+    per = parts[0]
+    for p in parts[1:]:
+        per = per.unionByName(p)
     return per.agg(*[F.coalesce(F.max(F.when(F.col("i") == i, F.col("n"))), F.lit(0)).alias(f"dc{i}")
                      for i in range(len(fields))])
 
