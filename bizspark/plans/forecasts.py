@@ -86,7 +86,7 @@ def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.linear_trend(store_series(spark, data_dir), "store_id")
 
 
-LINEAR_TREND_FORECAST_SQL = f"""
+LINEAR_TREND_FIT_SQL = f"""
 WITH s AS ({STORE_SERIES_SQL}),
 p AS (SELECT *, (ROW_NUMBER() OVER (PARTITION BY store_id ORDER BY period) - 1)::DOUBLE AS x FROM s),
 f AS (SELECT store_id, regr_slope(value, x) AS slope, regr_intercept(value, x) AS intercept, COUNT(*) AS n,

@@ -28,7 +28,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
 
 def test_linear_matches_sql(spark, sf_dir):
     got = forecasts.linear_trend_forecast(spark, sf_dir).drop("lower", "upper")
-    assert_same_rows(got, sf_dir, forecasts.LINEAR_TREND_FORECAST_SQL)
+    assert_same_rows(got, sf_dir, forecasts.LINEAR_TREND_FIT_SQL)
 
 
 def test_exp_smoothing_matches_python(spark, sf_dir):
