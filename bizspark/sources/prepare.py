@@ -1,0 +1,77 @@
+"""Load-time preparation of an uploaded table and filtered previews.
+
+Preparation is a handful of column expressions: conventional forecast
+column names are renamed (``ds`` to ``date``, ``y`` to ``value``), the first
+time-like column is parsed (unparsable text becomes null) and split into
+date parts, and text columns whose every non-blank value is a number are
+converted to numbers. Deciding which text columns are numeric is one
+aggregate over the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from bizspark.functions.columns import count_if, is_temporal_type
+
+RENAMES = {"ds": "date", "y": "value"}
+TIME_NAME_HINTS = ["date", "time", "timestamp", "_ts", "_at"]
+
+
+def _time_column(df: DataFrame) -> str | None:
+    for f in df.schema.fields:
+        if is_temporal_type(f.dataType):
+            return f.name
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType) and any(h in f.name.lower() for h in TIME_NAME_HINTS):
+            return f.name
+    return None
+
+
+def _parse_time(c: Column, dt: T.DataType) -> Column:
+    if is_temporal_type(dt):
+        return c.cast("timestamp_ntz")
+    return F.coalesce(F.try_to_timestamp(c), F.try_to_timestamp(c, F.lit("dd/MM/yyyy")),
+                      F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss"))).cast("timestamp_ntz")
+
+
+def numeric_text_columns(df: DataFrame) -> list[str]:
+    """Text columns whose every non-blank value reads as a number (one aggregate decides)."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not texts:
+        return []
+    row = df.agg(*[x for i, c in enumerate(texts) for x in (
+        count_if(F.trim(F.col(c)) != "").alias(f"n{i}"),
+        count_if(F.trim(F.col(c)).try_cast("double").isNotNull()).alias(f"d{i}"))]).first()
+    return [c for i, c in enumerate(texts) if row[f"n{i}"] > 0 and row[f"n{i}"] == row[f"d{i}"]]
+
+
+def type_numbers(df: DataFrame) -> DataFrame:
+    """Numeric text columns converted to double; blanks become null."""
+    return df.withColumns({c: F.trim(F.col(c)).try_cast("double") for c in numeric_text_columns(df)})
+
+
+def prepare(df: DataFrame) -> DataFrame:
+    """Renamed, time-parsed and number-typed copy of ``df`` with date parts added."""
+    for old, new in RENAMES.items():
+        if old in df.columns and new not in df.columns:
+            df = df.withColumnRenamed(old, new)
+    df = type_numbers(df)
+    t = _time_column(df)
+    if t is None:
+        return df
+    ts = _parse_time(F.col(t), df.schema[t].dataType)
+    return df.withColumns({"parsed_time": ts, "date_part": F.to_date(ts), "year": F.year(ts),
+                           "month": F.month(ts), "quarter": F.quarter(ts),
+                           "year_month": F.date_format(ts, "yyyy-MM")})
+
+
+def preview(df: DataFrame, *, where: str | None = None, order_by: list[str] | None = None,
+            limit: int = 10, offset: int = 0) -> DataFrame:
+    """First ``limit`` rows (after ``offset``) matching a SQL filter, in a stated order."""
+    out = df.where(where) if where else df
+    cols = order_by or [df.columns[0]]
+    out = out.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+    return (out.offset(offset) if offset else out).limit(limit)
