@@ -129,3 +129,20 @@ def test_incremental_merge_equals_full_load(spark, odd_dir):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     again = ingest.retail_incremental_merge(spark, odd_dir)
     assert again.count() == full.count()
+
+
+def test_prepare_and_preview(spark):
+    from bizspark.sources import prepare
+
+    # Made-up forecast-style upload: text dates, numeric text with a blank, one bad number.
+    df = spark.createDataFrame([("2024-01-05", "10", "3", "a"), ("05/02/2024", " 12.5 ", "", "b"),
+                                ("not a date", "7", "x", "c")], "ds string, y string, qty string, tag string")
+    out = prepare.prepare(df)
+    types = dict(out.dtypes)
+    assert "date" in types and types["value"] == "double" and types["qty"] == "string"
+    rows = out.orderBy("tag").collect()
+    assert [r.year_month for r in rows] == ["2024-01", "2024-02", None]
+    assert rows[1].value == 12.5
+    assert prepare.numeric_text_columns(df) == ["y"]
+    pv = prepare.preview(df, where="tag <> 'b'", order_by=["tag"], limit=1).collect()
+    assert [r.tag for r in pv] == ["a"]
