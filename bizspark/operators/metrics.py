@@ -108,35 +108,35 @@ def segment_comparison(df: DataFrame, dimension: str, measure: str,
         F.when(F.col("value_a") >= F.col("value_b"), "a").otherwise("b").alias("winner"))
 
 
-def correlation_columns(a: str, b: str) -> tuple[Column, Column, Column]:
-    """n, r for one pair over rows where both are non-null and not NaN."""
-    both = (F.col(a).isNotNull() & ~F.isnan(F.col(a)) & F.col(b).isNotNull() & ~F.isnan(F.col(b)))
-    x = F.when(both, F.col(a).cast("double"))
-    y = F.when(both, F.col(b).cast("double"))
-    n = F.count(x)
-    den = F.stddev_pop(x) * F.stddev_pop(y)
-    r = F.when(n >= 2, ratio(F.covar_pop(x, y), den))
-    return n, r, both
-
-
 def strength(r: Column) -> Column:
     return (F.when(r.isNull(), None).when(F.abs(r) >= 0.6, "strong")
             .when(F.abs(r) >= 0.3, "moderate").otherwise("weak"))
 
 
+def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """(a, b, n, r) for each pair: Pearson r over rows where both are non-null and not NaN.
+
+    Each row is unpivoted into one (pair, x, y) row per pair and the pairs are
+    aggregated as groups, so every pair's statistics use a small, code-generated
+    aggregation buffer and the partial aggregate leaves one row per pair and task.
+    """
+    arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                             F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                    for a, b in pairs])
+    long = df.select(F.inline(arr))
+    both = F.col("x").isNotNull() & ~F.isnan("x") & F.col("y").isNotNull() & ~F.isnan("y")
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    stats = long.groupBy("a", "b").agg(F.count(x).alias("n"), F.covar_pop(x, y).alias("c"),
+                                       F.stddev_pop(x).alias("sx"), F.stddev_pop(y).alias("sy"))
+    r = F.when(F.col("n") >= 2, ratio(F.col("c"), F.col("sx") * F.col("sy")))
+    return stats.select("a", "b", "n", r.alias("r"))
+
+
 def measure_correlations(df: DataFrame, measures: list[str]) -> DataFrame:
     """Pearson r of every unordered pair of ``measures`` in a single pass."""
-    pairs = list(combinations(measures, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        n, r, _ = correlation_columns(a, b)
-        aggs += [n.alias(f"n{i}"), r.alias(f"r{i}")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                              F.col(f"n{i}").alias("n"), F.col(f"r{i}").alias("r"))
-                     for i, (a, b) in enumerate(pairs)])
-    return (wide.select(F.inline(rows))
-            .withColumn("strength", strength(F.col("r"))))
+    out = pair_correlations(df, list(combinations(measures, 2)))
+    return out.select(F.col("a").alias("measure_a"), F.col("b").alias("measure_b"), "n", "r",
+                      strength(F.col("r")).alias("strength"))
 
 
 def summary_stats(df: DataFrame, measures: list[str]) -> DataFrame:
@@ -247,5 +247,5 @@ __all__ = [
     "breakdown", "distribution_shares", "driver_attribution", "driver_attribution_many",
     "segment_comparison", "measure_correlations", "summary_stats", "derived_metrics",
     "ratio_of_averages", "top_bottom", "distinct_counts", "hierarchy_rollup",
-    "first_last_growth", "group_values", "strength", "correlation_columns",
+    "first_last_growth", "group_values", "strength", "pair_correlations",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizspark.functions.columns import ratio
-from bizspark.operators.metrics import correlation_columns
+from bizspark.operators import metrics
 
 
 def elasticity(df: DataFrame, *, price: str, quantity: str) -> DataFrame:
@@ -30,30 +30,23 @@ def elasticity(df: DataFrame, *, price: str, quantity: str) -> DataFrame:
 
 def lever_screen(df: DataFrame, candidates: list[str], *, min_filled: float = 0.6,
                  min_sd: float = 1e-4, min_abs_r: float = 0.15, top_n: int = 10) -> DataFrame:
-    """(lever, metric, r) for usable levers and the metrics they move, one scan.
+    """(lever, metric, r) for usable levers and the metrics they move.
 
     A lever is a candidate filled on at least ``min_filled`` of rows with a
     sample sd of at least ``min_sd``; every other candidate is a metric.
-    Correlations use rows where both are non-null.
+    Correlations use rows where both are non-null (pairs as rows, one pass).
     """
-    pairs = list(combinations(candidates, 2))
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(candidates):
-        aggs += [F.count(F.col(c)).alias(f"n{i}"), F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}")]
-    for j, (a, b) in enumerate(pairs):
-        _, r, _ = correlation_columns(a, b)
-        aggs.append(r.alias(f"r{j}"))
-    wide = df.agg(*aggs)
-    idx = {c: i for i, c in enumerate(candidates)}
-    rows = []
-    for j, (a, b) in enumerate(pairs):
-        for lever, metric in ((a, b), (b, a)):
-            i = idx[lever]
-            ok = ((F.col(f"n{i}") / F.col("rows") >= min_filled) & (F.col(f"s{i}") >= min_sd))
-            rows.append(F.struct(F.lit(lever).alias("lever"), F.lit(metric).alias("metric"),
-                                 F.col(f"r{j}").alias("r"), ok.alias("ok")))
-    long = wide.select(F.inline(F.array(*rows)))
-    kept = long.where(F.col("ok") & (F.abs(F.col("r")) >= min_abs_r))
+    fill = df.agg(F.count(F.lit(1)).alias("rows"), *[x for c in candidates for x in (
+        F.count(F.col(c)).alias(f"{c}__n"), F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__sd"))])
+    usable = fill.select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("lever"),
+        ((F.col(f"{c}__n") / F.col("rows") >= min_filled) & (F.col(f"{c}__sd") >= min_sd)).alias("ok"))
+        for c in candidates])))
+    corr = metrics.pair_correlations(df, list(combinations(candidates, 2)))
+    both_ways = (corr.select(F.col("a").alias("lever"), F.col("b").alias("metric"), "r")
+                 .unionByName(corr.select(F.col("b").alias("lever"), F.col("a").alias("metric"), "r")))
+    kept = (both_ways.join(usable.where(F.col("ok")).select("lever"), "lever")
+            .where(F.abs(F.col("r")) >= min_abs_r))
     w = Window.partitionBy("lever").orderBy(F.abs(F.col("r")).desc(), F.col("metric").asc())
     return (kept.withColumn("k", F.row_number().over(w)).where(F.col("k") <= top_n)
             .select("lever", "metric", "r"))
