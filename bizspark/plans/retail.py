@@ -764,3 +764,49 @@ MEASURE_DEFAULTS_SQL = " UNION ALL ".join(
     f"{'AVG' if a == 'AVG' else 'SUM'}({c})::DOUBLE AS value FROM retail_txns"
     for c, a, u in [(c, *next(((a, u) for frag, a, u in MEASURE_DEFAULTS if frag in c), ("SUM", None)))
                     for c in RETAIL_MEASURES + ["rating"]])
+
+
+# Status spellings that mean the same status (compared trimmed and lower-cased).
+STATUS_SYNONYMS = {"canceled": "cancelled"}
+
+
+def status_harmonisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored status text with its canonical status and line count.
+
+    Canonical = trimmed, lower-cased, with spelling variants merged; blank
+    text maps to null. The mapping is a grouped aggregate on the raw value,
+    so its size is the number of distinct spellings, not of lines.
+    """
+    raw = retail(spark, data_dir).groupBy(F.col("status").alias("raw_status")).agg(
+        F.count(F.lit(1)).alias("lines"))
+    key = F.lower(F.trim(F.col("raw_status")))
+    canon = key
+    for variant, name in STATUS_SYNONYMS.items():
+        canon = F.when(key == variant, F.lit(name)).otherwise(canon)
+    canon = F.when(key == "", None).otherwise(canon)
+    out = raw.withColumn("canonical_status", canon)
+    return out.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("canonical_status"))) \
+        .select("raw_status", "canonical_status", "lines", "variants")
+
+
+def category_harmonisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored category text with its canonical label and line count.
+
+    Texts are grouped by their trimmed, Unicode-NFC, lower-cased form; the
+    canonical label is the group's most frequent trimmed NFC spelling (ties by
+    byte order); blank and 'N/A' map to null.
+    """
+    from bizspark.sources.curated import nfc
+
+    raw = retail(spark, data_dir).groupBy(F.col("category").alias("raw_category")).agg(
+        F.count(F.lit(1)).alias("lines"))
+    spelled = raw.withColumn("spelling", nfc(F.trim(F.col("raw_category"))))
+    spelled = spelled.withColumn("key", F.when((F.col("spelling") == "") | (F.lower("spelling") == "n/a"), None)
+                                 .otherwise(F.lower(F.col("spelling"))))
+    per_spelling = spelled.groupBy("key", "spelling").agg(F.sum("lines").alias("n"))
+    best = per_spelling.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("group_key")).agg(
+        F.min(F.struct((-F.col("n")).alias("k"), F.col("spelling").alias("s")))["s"].alias("canonical_category"),
+        F.count(F.lit(1)).alias("spellings"))
+    return (spelled.join(best, spelled["key"] == best["group_key"], "left")
+            .select("raw_category", "canonical_category", "lines",
+                    F.coalesce(F.col("spellings"), F.lit(0)).cast("long").alias("spellings")))

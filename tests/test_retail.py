@@ -82,3 +82,20 @@ def test_driver_scores_and_ratios(spark, sf_dir):
     assert all(r.impact_score == min(100.0, 2 * r.share_pct) for r in rows)
     ratios = {(r.numerator, r.denominator): r.ratio for r in retail.average_ratios(spark, sf_dir).collect()}
     assert len(ratios) == 42
+
+
+def test_harmonisation_maps_every_line(spark, odd_dir):
+    import unicodedata
+
+    total = spark.read.parquet(f"{odd_dir}/retail_txns.parquet").count()
+    st = retail.status_harmonisation(spark, odd_dir).collect()
+    assert sum(r.lines for r in st) == total
+    canon = {r.raw_status: r.canonical_status for r in st if r.raw_status is not None}
+    assert all(v == "cancelled" for k, v in canon.items() if k.strip().lower() in ("canceled", "cancelled"))
+    cat = retail.category_harmonisation(spark, odd_dir).collect()
+    assert sum(r.lines for r in cat) == total
+    cafe = {r.canonical_category for r in cat
+            if r.raw_category and unicodedata.normalize("NFC", r.raw_category.strip()).lower().startswith("café")}
+    assert len(cafe) == 1
+    assert all(r.canonical_category is None for r in cat
+               if r.raw_category is None or r.raw_category.strip() in ("", "N/A"))
