@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizspark.functions.columns import month_label, one_row, valid_time
+from bizspark.functions.columns import add_months_label, month_label, one_row, ratio, valid_time
 from bizspark.functions.vocab import LABEL_PLACEHOLDERS, RETAIL_MEASURES
 from bizspark.operators import kpis, metrics, timeseries
 from bizspark.session import output_path
@@ -810,3 +810,32 @@ def category_harmonisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return (spelled.join(best, spelled["key"] == best["group_key"], "left")
             .select("raw_category", "canonical_category", "lines",
                     F.coalesce(F.col("spellings"), F.lit(0)).cast("long").alias("spellings")))
+
+
+def store_month_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per store and month against the same month of the previous year.
+
+    The store-month grid is aggregated once and joined to itself shifted by
+    twelve months, so the comparison costs a join of the grid, not of the lines.
+    """
+    grid = (retail(spark, data_dir).where(valid_time("order_ts"))
+            .groupBy("store_id", month_label("order_ts").alias("period"))
+            .agg(F.sum("revenue").alias("revenue")))
+    cur = grid.alias("cur")
+    last_year = grid.select(F.col("store_id").alias("ly_store"), add_months_label("period", 12).alias("ly_period"),
+                            F.col("revenue").alias("revenue_last_year"))
+    j = cur.join(last_year, (F.col("cur.period") == F.col("ly_period"))
+                 & F.col("cur.store_id").eqNullSafe(F.col("ly_store")), "left")
+    return j.select("cur.store_id", "cur.period", "cur.revenue", "revenue_last_year",
+                    (ratio(F.col("cur.revenue") - F.col("revenue_last_year"), "revenue_last_year") * 100.0)
+                    .alias("change_pct"))
+
+
+STORE_MONTH_YOY_SQL = """
+WITH g AS (SELECT store_id, strftime(order_ts, '%Y-%m') AS period, SUM(revenue) AS revenue FROM retail_txns
+           WHERE order_ts >= TIMESTAMP '1901-01-01' GROUP BY 1, 2)
+SELECT a.store_id, a.period, a.revenue, b.revenue AS revenue_last_year,
+       (a.revenue - b.revenue) / NULLIF(b.revenue, 0) * 100 AS change_pct
+FROM g a LEFT JOIN g b ON a.store_id IS NOT DISTINCT FROM b.store_id
+ AND strftime(strptime(a.period || '-01', '%Y-%m-%d') - INTERVAL 12 MONTH, '%Y-%m') = b.period
+"""

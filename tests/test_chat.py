@@ -118,3 +118,7 @@ def test_sql_checks_and_confidence_run(spark, sf_dir):
     assert all(r.confidence == 0 for r in conf if r.n_evidence == 0)
     modes = chat.decision_modes(spark, sf_dir).collect()
     assert {m.mode for m in modes} <= set(patterns.MODE_PATTERNS)
+
+
+def test_sql_error_summary_matches_sql(spark, sf_dir):
+    assert_same_rows(chat.sql_history_error_summary(spark, sf_dir), sf_dir, chat.SQL_HISTORY_ERROR_SUMMARY_SQL)

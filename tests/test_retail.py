@@ -99,3 +99,7 @@ def test_harmonisation_maps_every_line(spark, odd_dir):
     assert len(cafe) == 1
     assert all(r.canonical_category is None for r in cat
                if r.raw_category is None or r.raw_category.strip() in ("", "N/A"))
+
+
+def test_store_month_yoy_matches_sql(spark, odd_dir):
+    assert_same_rows(retail.store_month_yoy(spark, odd_dir), odd_dir, retail.STORE_MONTH_YOY_SQL)
