@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from bizspark.functions.columns import valid_time
+from bizspark.functions.joins import bounded_broadcast
 
 KEY = "txn_line_id"
 ADDED = ["status_clean", "category_clean", "ship_dt", "order_date", "year", "month", "quarter",
@@ -49,11 +50,14 @@ def parse_ship_date(c: Column) -> Column:
 
 
 def enrich(df: DataFrame) -> DataFrame:
+    """Clean and date columns added; the Unicode helper runs once per distinct category text."""
     ok = valid_time("order_ts")
     ts = F.col("order_ts")
+    cats = (df.select(F.col("category").alias("__raw")).where(F.col("__raw").isNotNull()).distinct()
+            .withColumn("category_clean", clean_category(F.col("__raw"))))
+    df = (df.join(bounded_broadcast(cats), df["category"] == cats["__raw"], "left").drop("__raw"))
     return df.withColumns({
         "status_clean": F.lower(F.trim(F.col("status"))),
-        "category_clean": clean_category(F.col("category")),
         "ship_dt": parse_ship_date(F.col("ship_date")),
         "order_date": F.when(ok, F.to_date(ts)),
         "year": F.when(ok, F.year(ts)),
