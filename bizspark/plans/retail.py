@@ -839,3 +839,55 @@ SELECT a.store_id, a.period, a.revenue, b.revenue AS revenue_last_year,
 FROM g a LEFT JOIN g b ON a.store_id IS NOT DISTINCT FROM b.store_id
  AND strftime(strptime(a.period || '-01', '%Y-%m-%d') - INTERVAL 12 MONTH, '%Y-%m') = b.period
 """
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts by first order month: customers active k months later and the share retained.
+
+    Lines are reduced to distinct (customer, month) pairs first, so a customer
+    with a very large share of lines weighs one row per active month; the
+    cohort of each customer is the minimum of its months.
+    """
+    active = (retail(spark, data_dir).where(valid_time("order_ts") & F.col("customer_ref").isNotNull())
+              .select("customer_ref", month_label("order_ts").alias("period")).distinct())
+    first = active.groupBy("customer_ref").agg(F.min("period").alias("cohort"))
+    months = F.months_between(F.to_date(F.concat(F.col("period"), F.lit("-01"))),
+                              F.to_date(F.concat(F.col("cohort"), F.lit("-01")))).cast("int")
+    counts = (active.join(first, "customer_ref").withColumn("months_since", months)
+              .groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("customers")))
+    size = counts.where(F.col("months_since") == 0).select("cohort", F.col("customers").alias("cohort_size"))
+    return counts.join(size, "cohort").select(
+        "cohort", "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customer_ref, strftime(order_ts, '%Y-%m') AS period FROM retail_txns
+           WHERE order_ts >= TIMESTAMP '1901-01-01' AND customer_ref IS NOT NULL),
+f AS (SELECT customer_ref, MIN(period) AS cohort FROM a GROUP BY 1),
+c AS (SELECT cohort, CAST(datediff('month', strptime(cohort || '-01', '%Y-%m-%d'),
+                                   strptime(period || '-01', '%Y-%m-%d')) AS INTEGER) AS months_since,
+             COUNT(*) AS customers FROM a JOIN f USING (customer_ref) GROUP BY 1, 2)
+SELECT c.cohort, c.months_since, c.customers, s.customers AS cohort_size, c.customers / s.customers AS retention
+FROM c JOIN c s ON s.cohort = c.cohort AND s.months_since = 0
+"""
+
+
+def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored category: lines, returned lines (status 'returned' or negative quantity) and return rate."""
+    df = retail(spark, data_dir)
+    returned = (F.lower(F.trim(F.col("status"))) == "returned") | (F.col("quantity") < 0)
+    out = df.groupBy(F.col("category")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(returned, 1)).alias("returned_lines"),
+        F.sum(F.when(returned, F.col("revenue"))).alias("returned_revenue"))
+    return out.withColumn("return_rate", F.col("returned_lines") / F.col("lines"))
+
+
+RETURNS_BY_CATEGORY_SQL = """
+SELECT category, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE lower(trim(status)) = 'returned' OR quantity < 0) AS returned_lines,
+       SUM(CASE WHEN lower(trim(status)) = 'returned' OR quantity < 0 THEN revenue END) AS returned_revenue,
+       COUNT(*) FILTER (WHERE lower(trim(status)) = 'returned' OR quantity < 0)::DOUBLE / COUNT(*) AS return_rate
+FROM retail_txns GROUP BY category
+"""

@@ -103,3 +103,10 @@ def test_harmonisation_maps_every_line(spark, odd_dir):
 
 def test_store_month_yoy_matches_sql(spark, odd_dir):
     assert_same_rows(retail.store_month_yoy(spark, odd_dir), odd_dir, retail.STORE_MONTH_YOY_SQL)
+
+
+@pytest.mark.parametrize("query,sql", [(retail.customer_cohort_retention, retail.CUSTOMER_COHORT_RETENTION_SQL),
+                                       (retail.returns_by_category, retail.RETURNS_BY_CATEGORY_SQL)],
+                         ids=["cohorts", "returns"])
+def test_cohorts_and_returns_match_sql(spark, odd_dir, query, sql):
+    assert_same_rows(query(spark, odd_dir), odd_dir, sql)
