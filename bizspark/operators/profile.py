@@ -1,9 +1,11 @@
 """Column profiles: one row per column of a table.
 
-The profile is built from one aggregate for counts, extremes and moments (no
-shuffle beyond a one-row merge) and one single-distinct aggregate per column
-for exact distinct counts, each reading only its column and de-duplicating
-map-side before its shuffle; no row is expanded once per column. Results are unpivoted with ``inline`` so downstream rules
+The profile is built from two scans whatever the width of the table: one
+aggregate for counts, extremes and moments (no shuffle beyond a one-row
+merge), and one for exact distinct counts, where Spark expands each row once
+per column and de-duplicates map-side before the shuffle. Keeping the distinct
+counts apart stops every plain aggregate from being carried through that
+expansion. Results are unpivoted with ``inline`` so downstream rules
 (roles, quality scores) are joins and ``when`` expressions over a small
 DataFrame, never Python loops over collected rows.
 """
@@ -35,19 +37,14 @@ def _hashable(c: str, dt: T.DataType) -> Column:
 def distinct_counts(df: DataFrame) -> DataFrame:
     """One row: exact distinct non-null values of every column (``dc<i>`` for column i).
 
-    Each column gets its own single-distinct aggregate (a map-side de-duplication
-    and one shuffle of that column's distinct values, with no row expansion),
-    and the per-column branches are combined with a union, so Parquet reads
-    only the one column each branch needs.
+    A single aggregate with one distinct count per column: Spark expands each
+    row once per column and de-duplicates map-side before one shuffle, so the
+    table is read once whatever its width. (One single-distinct aggregate per
+    column would also read the data once in total but runs one shuffle stage per
+    column, which costs more scheduling on narrow inputs.)
     """
-    fields = df.schema.fields
-    parts = [df.agg(F.count_distinct(_hashable(f.name, f.dataType)).alias("n"))
-             .select(F.lit(i).alias("i"), "n") for i, f in enumerate(fields)]
-    per = parts[0]
-    for p in parts[1:]:
-        per = per.unionByName(p)
-    return per.agg(*[F.coalesce(F.max(F.when(F.col("i") == i, F.col("n"))), F.lit(0)).alias(f"dc{i}")
-                     for i in range(len(fields))])
+    return df.agg(*[F.count_distinct(_hashable(f.name, f.dataType)).alias(f"dc{i}")
+                    for i, f in enumerate(df.schema.fields)])
 
 
 def column_profile(df: DataFrame) -> DataFrame:
