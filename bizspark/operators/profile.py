@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizspark.functions.columns import is_numeric_type, is_temporal_type, one_row, ratio
+from bizspark.operators.quantiles import exact_quantiles
 
 
 def type_class(dt: T.DataType) -> str:
@@ -85,25 +86,29 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """n, mean, sample sd, min, interpolated quartiles and max of numeric columns.
+    """n, mean, sample sd, min, exact interpolated quartiles and max of numeric columns.
 
-    ``percentile`` is exact (linear interpolation between closest ranks). It
-    keeps a value-to-count map per column, so it suits measures with repeated
-    values; for very large, high-cardinality columns use ``approx_quartiles``.
+    Moments and extremes come from one aggregate; the quartiles come from
+    ``exact_quantiles``, which narrows value intervals with sketches and exact
+    counts so no task holds more than a bounded number of values.
     """
     columns = columns or [f.name for f in df.schema.fields if is_numeric_type(f.dataType)]
     aggs = []
     for i, c in enumerate(columns):
         v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     wide = df.agg(*aggs)
+    qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+
+    def lit(v):
+        return F.lit(v).cast("double")
+
     rows = F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"m{i}").alias("mean"),
         F.col(f"s{i}").alias("sd"), F.col(f"lo{i}").alias("min"),
-        F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("median"),
-        F.col(f"q{i}")[2].alias("q3"), F.col(f"hi{i}").alias("max")) for i, c in enumerate(columns)])
+        lit(qs[c][0.25]).alias("q1"), lit(qs[c][0.5]).alias("median"),
+        lit(qs[c][0.75]).alias("q3"), F.col(f"hi{i}").alias("max")) for i, c in enumerate(columns)])
     return wide.select(F.inline(rows))
 
 

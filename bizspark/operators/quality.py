@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from bizspark.functions.columns import (
     count_if, is_numeric_type, one_row, ratio, string_columns,
 )
+from bizspark.operators.quantiles import exact_quantiles
 
 # Spreadsheet formula start: optional white space, a formula sign, optional white space, a letter.
 FORMULA_PATTERN = r"^[ \t\r\n\f\x0B]*[=+\-@|][ \t\r\n\f\x0B]*[A-Za-z]"
@@ -121,20 +122,21 @@ def cardinality_flags(profile: DataFrame) -> DataFrame:
 
 
 def iqr_outliers(df: DataFrame, measures: list[str], k: float = 1.5) -> DataFrame:
-    """Values outside q1 - k IQR .. q3 + k IQR (exact interpolated quartiles)."""
+    """Values outside q1 - k IQR .. q3 + k IQR (exact interpolated quartiles, bounded memory)."""
     def v(m: str) -> Column:
         d = F.col(m).cast("double")
         return F.when(~F.isnan(d), d)
 
-    qs = one_row(df.agg(*[F.percentile(v(m), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}")
-                          for i, m in enumerate(measures)]))
-    lo = {i: qs[f"q{i}"][0] - k * (qs[f"q{i}"][1] - qs[f"q{i}"][0]) for i in range(len(measures))}
-    hi = {i: qs[f"q{i}"][1] + k * (qs[f"q{i}"][1] - qs[f"q{i}"][0]) for i in range(len(measures))}
-    counts = df.agg(*[count_if((v(m) < lo[i]) | (v(m) > hi[i])).alias(f"c{i}")
+    qs = exact_quantiles(df, measures, [0.25, 0.75])
+    q1 = {m: F.lit(qs[m][0.25]).cast("double") for m in measures}
+    q3 = {m: F.lit(qs[m][0.75]).cast("double") for m in measures}
+    lo = {m: q1[m] - k * (q3[m] - q1[m]) for m in measures}
+    hi = {m: q3[m] + k * (q3[m] - q1[m]) for m in measures}
+    counts = df.agg(*[count_if((v(m) < lo[m]) | (v(m) > hi[m])).alias(f"c{i}")
                       for i, m in enumerate(measures)])
-    rows = F.array(*[F.struct(F.lit(m).alias("column_name"), qs[f"q{i}"][0].alias("q1"),
-                              qs[f"q{i}"][1].alias("q3"), lo[i].alias("lower_fence"),
-                              hi[i].alias("upper_fence"), F.col(f"c{i}").alias("outlier_count"))
+    rows = F.array(*[F.struct(F.lit(m).alias("column_name"), q1[m].alias("q1"), q3[m].alias("q3"),
+                              lo[m].alias("lower_fence"), hi[m].alias("upper_fence"),
+                              F.col(f"c{i}").alias("outlier_count"))
                      for i, m in enumerate(measures)])
     return counts.select(F.inline(rows))
 
