@@ -53,12 +53,6 @@ def finite(c: str | Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def not_nan(c: str | Column) -> Column:
-    """Value with NaN turned into null, so aggregates skip it."""
-    c = col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (null counts as false)."""
     return F.count(F.when(cond, True))
@@ -113,7 +107,3 @@ def _literal(value, dt: T.DataType) -> Column:
         return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in dt.fields])
     return F.lit(value).cast(dt)
 
-
-def sortable_label(c: str | Column) -> list[Column]:
-    """Sort keys for a text label ascending with nulls last."""
-    return [col(c).asc_nulls_last()]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizspark.functions.columns import (
-    count_if, is_numeric_type, one_row, ratio, string_columns,
+    count_if, one_row, ratio, string_columns,
 )
 from bizspark.operators.quantiles import exact_quantiles
 
@@ -209,6 +209,3 @@ def quality_dimensions(profile: DataFrame, table: str) -> DataFrame:
                + 0.2 * F.col("consistency") + 0.1 * F.col("validity") + 0.1 * F.col("accuracy"))
     return out.withColumn("overall", F.round(overall, 2))
 
-
-def numeric_field_names(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if is_numeric_type(f.dataType)]

@@ -1,6 +1,5 @@
 """Composite analysis, catalogue, lineage and evaluation jobs."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from bizspark.plans import analysis, catalog

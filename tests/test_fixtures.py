@@ -97,3 +97,12 @@ def test_rollup_levels(spark):
     assert rows[(3, None, None, None)] == (22.0, 4)
     assert rows[(2, "APAC", None, None)] == (None, 1)
     assert rows[(0, "EMEA", "DE", 1)] == (15.0, 2)
+
+
+def test_scale_settings_size_partitions():
+    from bizspark.session import scale_settings
+
+    conf = scale_settings(100 * 2 ** 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    small = scale_settings(10 * 2 ** 20, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
