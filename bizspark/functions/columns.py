@@ -15,6 +15,7 @@ FIRST_VALID_TIME = "1901-01-01 00:00:00"
 
 
 def col(c: str | Column) -> Column:
+    """A Column for a name, or the Column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -59,19 +60,23 @@ def count_if(cond: Column) -> Column:
 
 
 def is_numeric_type(dt: T.DataType) -> bool:
+    """True for integer and floating types."""
     return isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
                            T.FloatType, T.DoubleType))
 
 
 def is_temporal_type(dt: T.DataType) -> bool:
+    """True for date and timestamp types."""
     return isinstance(dt, (T.DateType, T.TimestampType, T.TimestampNTZType))
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns, in schema order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the integer and floating columns, in schema order."""
     return [f.name for f in df.schema.fields if is_numeric_type(f.dataType)]
 
 

@@ -22,6 +22,7 @@ TOKEN_PATTERN = r"[a-z0-9_]+"
 
 
 def turn_order(session: str = "session_id") -> Window:
+    """Turn order within a session: sent_at, then message_id."""
     return Window.partitionBy(session).orderBy("sent_at", "message_id")
 
 
@@ -55,6 +56,7 @@ def claims(answers: DataFrame) -> DataFrame:
 
 
 def risk_words(answers: DataFrame, words: list[str] = RISK_WORDS) -> DataFrame:
+    """Risk words (in list order) contained in each lower-cased answer, and their number."""
     text = F.lower(F.col("content"))
     found = F.filter(F.array(*[F.lit(w) for w in words]), lambda w: F.instr(text, w) > 0)
     return answers.select("message_id", found.alias("words_found"),
@@ -72,6 +74,7 @@ def column_mentions(questions: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def injection_flags(questions: DataFrame) -> DataFrame:
+    """SQL-injection and prompt-injection flags of each message."""
     text = F.col("content")
     sql = text.rlike(patterns.SQL_KEYWORD_PATTERN) | text.rlike(patterns.SQL_TAUTOLOGY_PATTERN)
     for tok in patterns.SQL_TOKENS:
@@ -136,16 +139,19 @@ def pattern_labels(chat: DataFrame, rules: dict[str, list[str]], *, default: str
 
 
 def intent_labels(chat: DataFrame) -> DataFrame:
+    """Intent of each user message (21 intents, default 'summary')."""
     return pattern_labels(chat, patterns.INTENT_PATTERNS, default="summary", prev_weight=0.3,
                           label_name="intent")
 
 
 def decision_modes(chat: DataFrame) -> DataFrame:
+    """Decision mode of each user message (11 modes, default 'summarize')."""
     return pattern_labels(chat, patterns.MODE_PATTERNS, default="summarize", prev_weight=0.2,
                           label_name="mode")
 
 
 def tokens(text: Column) -> Column:
+    """Distinct runs of [a-z0-9_] in the lower-cased text."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0))
 
 

@@ -83,6 +83,7 @@ def latest_day_orders(df: DataFrame, *, time: str, order: str, revenue: str) ->
 
 
 def top_label(df: DataFrame, kind: str, label: str, revenue: str) -> DataFrame:
+    """The non-null label with the largest summed revenue (ties by label)."""
     sums = (df.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label"))
             .agg(F.sum(revenue).alias("value")))
     return (sums.orderBy(F.col("value").desc_nulls_last(), F.col("label").asc()).limit(1)
@@ -111,6 +112,7 @@ def month_over_month(df: DataFrame, *, time: str, revenue: str,
 
 def store_month_grid(df: DataFrame, *, store: str, time: str, revenue: str, order: str,
                      quantity: str) -> DataFrame:
+    """Revenue, distinct orders, units and lines per (store, month)."""
     return (df.where(valid_time(time))
             .groupBy(F.col(store), month_label(time).alias("period"))
             .agg(F.sum(revenue).alias("revenue"), F.count_distinct(order).alias("orders"),

@@ -18,14 +18,17 @@ from bizspark.functions.vocab import (
 
 
 def is_critical(severity: str) -> Column:
+    """Severity, lower-cased, in the critical list."""
     return F.lower(F.col(severity)).isin(CRITICAL_SEVERITIES)
 
 
 def is_blocked(action: str) -> Column:
+    """Action, lower-cased, in the blocked list."""
     return F.lower(F.col(action)).isin(BLOCK_ACTIONS)
 
 
 def is_failed_login(action: str) -> Column:
+    """Action, lower-cased, containing a failed-login marker."""
     a = F.lower(F.col(action))
     out = F.lit(False)
     for m in FAILED_LOGIN_MARKERS:
@@ -67,6 +70,7 @@ def value_distribution(df: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def hourly_timeline(df: DataFrame, *, time: str, severity: str, action: str) -> DataFrame:
+    """Events, critical and blocked events per hour of event time."""
     return (df.where(F.col(time).isNotNull())
             .groupBy(F.date_trunc("hour", F.col(time)).cast("timestamp_ntz").alias("hour"))
             .agg(F.count(F.lit(1)).alias("events"),
@@ -114,6 +118,7 @@ def audit_page(df: DataFrame, *, limit: int = 50, offset: int = 0, **filters) ->
 
 
 def audit_summary(df: DataFrame) -> DataFrame:
+    """Entries, failures and distinct users (lower-cased) per action."""
     return df.groupBy("action").agg(
         F.count(F.lit(1)).alias("entries"),
         count_if(F.col("status").isin(AUDIT_FAILURE_STATUSES)).alias("failures"),

@@ -109,6 +109,7 @@ def segment_comparison(df: DataFrame, dimension: str, measure: str,
 
 
 def strength(r: Column) -> Column:
+    """'strong' from |r| 0.6, 'moderate' from 0.3, else 'weak'; null for null r."""
     return (F.when(r.isNull(), None).when(F.abs(r) >= 0.6, "strong")
             .when(F.abs(r) >= 0.3, "moderate").otherwise("weak"))
 

@@ -21,6 +21,7 @@ from bizspark.operators.quantiles import exact_quantiles
 
 
 def type_class(dt: T.DataType) -> str:
+    """'numeric', 'temporal' or 'other' for a Spark type."""
     if is_numeric_type(dt):
         return "numeric"
     if is_temporal_type(dt):

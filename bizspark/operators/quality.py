@@ -64,6 +64,7 @@ def duplicate_identifiers(df: DataFrame, key: str) -> DataFrame:
 
 
 def negative_values(df: DataFrame, measures: list[str]) -> DataFrame:
+    """Values below zero and the minimum of each measure."""
     wide = df.agg(*[x for i, m in enumerate(measures) for x in (
         count_if(F.col(m) < 0).alias(f"c{i}"), F.min(F.col(m)).cast("double").alias(f"m{i}"))])
     return _long(wide, measures, {"negative_count": "c", "min_value": "m"})
@@ -84,6 +85,7 @@ def extreme_values(df: DataFrame, measures: list[str], sigmas: float = 3.0) -> D
 
 
 def null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Null and blank (text) values of each key column, with the row count."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
 
     def blank(c: str) -> Column:

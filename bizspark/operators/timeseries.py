@@ -53,6 +53,7 @@ def period_change(series: DataFrame, digits: int = 2) -> DataFrame:
 
 
 def growth_decline(changes: DataFrame, threshold_pct: float = 5.0) -> DataFrame:
+    """Points whose change exceeds the threshold either way, labelled growth or decline."""
     c = F.col("change_pct")
     kind = F.when(c > threshold_pct, "growth").when(c < -threshold_pct, "decline")
     return (changes.withColumn("kind", kind).where(F.col("kind").isNotNull())
@@ -90,6 +91,7 @@ def rolling_day_windows(daily: DataFrame, spans: tuple[int, ...] = (7, 30, 90, 3
 
 
 def trailing_mean(series: DataFrame, points: int = 3) -> DataFrame:
+    """Mean of each point and up to ``points - 1`` preceding points."""
     w = Window.orderBy("period").rowsBetween(-(points - 1), 0)
     return series.select("period", "value", F.avg("value").over(w).alias(f"mean{points}"))
 

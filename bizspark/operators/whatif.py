@@ -53,6 +53,7 @@ def lever_screen(df: DataFrame, candidates: list[str], *, min_filled: float = 0.
 
 
 def metric_means(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Mean of each column as (metric, base) rows."""
     wide = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns])
     return wide.select(F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("base"))
                                           for c in columns])))

@@ -80,6 +80,7 @@ RULES = {
 
 
 def rules_table(spark: SparkSession) -> DataFrame:
+    """The keyword rules as a (rule_set, label, keyword) table."""
     rows = [(rs, label, kw) for rs, labels in RULES.items() for label, kws in labels.items() for kw in kws]
     return spark.createDataFrame(rows, "rule_set string, label string, keyword string")
 

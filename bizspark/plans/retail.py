@@ -24,6 +24,7 @@ ENTITY_COLUMNS = ["order_ref", "customer_ref", "product_ref", "category", "count
 
 
 def retail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retail order-line table of the folder."""
     return read_table(spark, data_dir, "retail_txns")
 
 

@@ -39,6 +39,7 @@ def nfc(s: pd.Series) -> pd.Series:
 
 
 def clean_category(c: Column) -> Column:
+    """Trimmed NFC category with case kept; blank and 'n/a' become null."""
     t = nfc(F.trim(c))
     return F.when((t == "") | (F.lower(t) == "n/a"), None).otherwise(t)
 
@@ -75,19 +76,23 @@ def survivor_order(columns: list[str]) -> list[Column]:
 
 
 def latest_versions(df: DataFrame) -> DataFrame:
+    """One row per line id: the surviving version."""
     w = Window.partitionBy(KEY).orderBy(*survivor_order(df.columns))
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def curate(raw: DataFrame) -> DataFrame:
+    """Surviving versions with the clean and date columns added."""
     return enrich(latest_versions(raw))
 
 
 def write_curated(curated: DataFrame, path: str) -> None:
+    """Overwrite the curated table, partitioned by year_month."""
     curated.write.mode("overwrite").partitionBy("year_month").parquet(path)
 
 
 def read_curated(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The stored curated table with its columns in the given order."""
     return spark.read.parquet(path).select(*columns)
 
 

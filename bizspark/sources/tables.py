@@ -17,12 +17,15 @@ WORKSPACE_TABLES = [
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in a workspace folder."""
     return os.path.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Lazy read of one table of a workspace folder."""
     return spark.read.parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    """Lazy reads of several tables, by name."""
     return {n: read_table(spark, folder, n) for n in names}
