@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizspark.functions.columns import add_months_label, month_label, one_row, ratio, valid_time
+from bizspark.functions.joins import bounded_broadcast
 from bizspark.functions.vocab import LABEL_PLACEHOLDERS, RETAIL_MEASURES
 from bizspark.operators import kpis, metrics, timeseries
 from bizspark.session import output_path
@@ -892,3 +893,36 @@ SELECT category, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE lower(trim(status)) = 'returned' OR quantity < 0)::DOUBLE / COUNT(*) AS return_rate
 FROM retail_txns GROUP BY category
 """
+
+
+def store_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, lines and average order value per store type and region.
+
+    Lines are aggregated per store first (one row per store), then joined to
+    the store directory and rolled up, so the join never sees raw lines.
+    """
+    per_store = (retail(spark, data_dir).where(F.col("store_id").isNotNull()).groupBy("store_id")
+                 .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+    orders = (retail(spark, data_dir).where(F.col("store_id").isNotNull() & F.col("order_ref").isNotNull())
+              .select("store_id", "order_ref").distinct())
+    stores = read_table(spark, data_dir, "store_directory").select("store_id", "store_type", "region")
+    typed = per_store.join(bounded_broadcast(stores), "store_id")
+    order_counts = (orders.join(bounded_broadcast(stores), "store_id")
+                    .select("store_type", "region", "order_ref").distinct()
+                    .groupBy("store_type", "region").agg(F.count(F.lit(1)).alias("orders")))
+    out = (typed.groupBy("store_type", "region")
+           .agg(F.countDistinct("store_id").alias("stores"), F.sum("revenue").alias("revenue"),
+                F.sum("lines").alias("lines"))
+           .join(order_counts, ["store_type", "region"], "left"))
+    return out.select("store_type", "region", "stores", "revenue", "lines",
+                      F.coalesce("orders", F.lit(0)).alias("orders"),
+                      ratio("revenue", "orders").alias("avg_order_value"))
+
+
+STORE_TYPE_PERFORMANCE_SQL = """
+SELECT s.store_type, s.region, COUNT(DISTINCT t.store_id) AS stores, SUM(t.revenue) AS revenue,
+       COUNT(*) AS lines, COUNT(DISTINCT t.order_ref) AS orders,
+       SUM(t.revenue) / NULLIF(COUNT(DISTINCT t.order_ref), 0) AS avg_order_value
+FROM retail_txns t JOIN store_directory s ON t.store_id = s.store_id
+GROUP BY 1, 2
+"""

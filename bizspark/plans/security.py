@@ -159,3 +159,55 @@ SELECT "user", MIN(event_ts) AS session_start, MAX(event_ts) + INTERVAL 30 MINUT
        COUNT(DISTINCT action) AS distinct_actions
 FROM s GROUP BY "user", sid
 """
+
+
+BURST_MIN_EVENTS = 5
+
+
+def failed_login_bursts(spark: SparkSession, data_dir: str, min_events: int = BURST_MIN_EVENTS) -> DataFrame:
+    """Source addresses with at least five failed logins in a ten-minute window of event time.
+
+    Copies of a log id count once. Each (source, window) is one group of a
+    partial aggregate, so a source address holding a large share of the log is
+    split across its windows.
+    """
+    log = _log(spark, data_dir).dropDuplicates(["log_id"])
+    failed = log.where(logs.is_failed_login("action") & F.col("event_time").isNotNull())
+    w = F.window(F.col("event_time").cast("timestamp"), "10 minutes")
+    return (failed.groupBy("src_ip", w.alias("w"))
+            .agg(F.count(F.lit(1)).alias("failed_logins"),
+                 F.count_distinct("username").alias("usernames"),
+                 F.count_distinct("dst_ip").alias("targets"))
+            .where(F.col("failed_logins") >= min_events)
+            .select("src_ip", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                    F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+                    "failed_logins", "usernames", "targets"))
+
+
+FAILED_LOGIN_BURSTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (log_id) * FROM security_log),
+f AS (SELECT src_ip, time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start, username, dst_ip FROM d
+      WHERE event_time IS NOT NULL AND (contains(lower(action), 'fail') OR contains(lower(action), 'deny')))
+SELECT src_ip, window_start, window_start + INTERVAL 10 MINUTE AS window_end, COUNT(*) AS failed_logins,
+       COUNT(DISTINCT username) AS usernames, COUNT(DISTINCT dst_ip) AS targets
+FROM f GROUP BY 1, 2 HAVING COUNT(*) >= 5
+"""
+
+
+def late_arrivals_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source address and event day: events, events received over an hour late, worst delay (hours)."""
+    log = _log(spark, data_dir).dropDuplicates(["log_id"])
+    delay = (F.unix_micros(F.col("received_at").cast("timestamp"))
+             - F.unix_micros(F.col("event_time").cast("timestamp"))) / 3_600_000_000.0
+    return (log.where(F.col("event_time").isNotNull())
+            .groupBy("src_ip", F.to_date("event_time").alias("event_day"))
+            .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(delay > 1.0, 1)).alias("late_events"),
+                 F.max(delay).alias("max_delay_hours")))
+
+
+LATE_ARRIVALS_BY_SOURCE_SQL = """
+SELECT src_ip, CAST(event_time AS DATE) AS event_day, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000) AS late_events,
+       MAX((epoch_us(received_at) - epoch_us(event_time)) / 3600000000.0) AS max_delay_hours
+FROM (SELECT DISTINCT ON (log_id) * FROM security_log) WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""

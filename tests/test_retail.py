@@ -110,3 +110,7 @@ def test_store_month_yoy_matches_sql(spark, odd_dir):
                          ids=["cohorts", "returns"])
 def test_cohorts_and_returns_match_sql(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_store_type_performance_matches_sql(spark, odd_dir):
+    assert_same_rows(retail.store_type_performance(spark, odd_dir), odd_dir, retail.STORE_TYPE_PERFORMANCE_SQL)

@@ -90,3 +90,10 @@ def test_sessions_across_buckets_match_python(spark):
                    sum(e[3] == "FAILURE" for e in s), len({e[2] for e in s})) for s in want)
     assert got == want
     assert len(want) == 6
+
+
+@pytest.mark.parametrize("query,sql", [(security.failed_login_bursts, security.FAILED_LOGIN_BURSTS_SQL),
+                                       (security.late_arrivals_by_source, security.LATE_ARRIVALS_BY_SOURCE_SQL)],
+                         ids=["bursts", "late"])
+def test_log_health_matches_sql(spark, odd_dir, query, sql):
+    assert_same_rows(query(spark, odd_dir), odd_dir, sql)
