@@ -5,6 +5,7 @@ import os
 import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from bizspark.functions import patterns
@@ -122,3 +123,34 @@ def test_sql_checks_and_confidence_run(spark, sf_dir):
 
 def test_sql_error_summary_matches_sql(spark, sf_dir):
     assert_same_rows(chat.sql_history_error_summary(spark, sf_dir), sf_dir, chat.SQL_HISTORY_ERROR_SUMMARY_SQL)
+
+
+def test_kpi_changes_across_month_buckets(spark, scratch):
+    import datetime as dt
+
+    # Made-up KPI snapshots: one busy workspace over three months, equal capture times,
+    # a KPI named twice in one snapshot and a null value.
+    rows = []
+    sid = 0
+    for day in range(0, 80, 3):
+        sid += 1
+        t = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+        kpis = [("revenue", float(day * 10), "USD"), ("orders", None if day == 30 else float(day), None)]
+        if day == 45:
+            kpis.append(("revenue", 1.0, "USD"))
+        rows.append((sid, "ws-busy", t, kpis))
+        rows.append((sid + 1000, "ws-busy", t, [("revenue", float(day), "USD")]))
+    schema = ("snapshot_id long, workspace_id string, captured_at timestamp_ntz, "
+              "kpis array<struct<name:string,value:double,unit:string>>")
+    folder = os.path.join(scratch, "ws")
+    spark.createDataFrame(rows, schema).withColumn("dataset_id", F.lit(None).cast("string")) \
+        .write.parquet(os.path.join(folder, "kpi_history.parquet"))
+    got = {(r.kpi_name, r.snapshot_id, r.value): r.previous_value
+           for r in chat.kpi_value_changes(spark, folder).collect()}
+    flat = sorted(((name, t, s, i, v) for s, _, t, ks in rows for i, (name, v, _) in enumerate(ks)),
+                  key=lambda x: (x[0], x[1], x[2], x[3]))
+    want, last = {}, {}
+    for name, t, s, i, v in flat:
+        want[(name, s, v)] = last.get(name, None) if name in last else None
+        last[name] = v
+    assert len(got) == len(flat) and got == want
