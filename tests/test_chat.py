@@ -86,27 +86,83 @@ def test_injection_flags_match_python(spark, sf_dir):
     assert any(s for s, _ in want.values()) and any(p for _, p in want.values())
 
 
-def test_intent_labels_match_python(spark, sf_dir):
-    got = {r.message_id: (r.intent, r.score) for r in chat.intent_labels(spark, sf_dir).collect()}
-    df = _chat(sf_dir).sort_values(["session_id", "sent_at", "message_id"])
-    want, prev = {}, {}
-    for r in df.itertuples():
+def _sessions(data_dir):
+    df = _chat(data_dir).sort_values(["session_id", "sent_at", "message_id"])
+    for _, turns in df.groupby("session_id", sort=False):
+        history = []
+        for r in turns.itertuples():
+            yield r, list(history)
+            history.append(r)
+
+
+def _count(pats, text):
+    return float(sum(len(re.findall(p, text)) for p in pats))
+
+
+def _last(history, role):
+    return next((t.content.lower() for t in reversed(history) if t.role == role), "")
+
+
+def _best(scores, default):
+    best = max(scores, key=lambda k: scores[k]) if scores else default
+    return (best if scores.get(best, 0) > 0 else default), max(scores.values())
+
+
+def test_intent_labels_match_python(spark, odd_dir):
+    got = {r.message_id: (r.intent, r.score) for r in chat.intent_labels(spark, odd_dir).collect()}
+    want, follow_ups = {}, 0
+    for r, history in _sessions(odd_dir):
         if r.role != "user":
             continue
         q = r.content.lower().strip()
-        last = prev.get(r.session_id)
         scores = {}
-        for label, pats in patterns.INTENT_PATTERNS.items():
-            s = float(sum(len(re.findall(p, q)) for p in pats))
-            if last is not None:
-                s += sum(0.3 for p in pats if re.search(p, last.lower().strip()))
-            scores[label] = s
-        best = max(scores, key=lambda k: scores[k])
-        want[r.message_id] = (best if scores[best] > 0 else "summary", scores[best])
-        prev[r.session_id] = r.content
-    assert got.keys() == want.keys()
+        if any(q.startswith(p) for p in patterns.INTENT_FOLLOW_UP_PHRASES) and history:
+            follow_ups += 1
+            fixed = next((f for pre, f in patterns.INTENT_FOLLOW_UP_SCORES if any(q.startswith(x) for x in pre)),
+                         None)
+            if fixed is not None:
+                scores = dict(fixed)
+            else:
+                scores = {k: _count(v, q) for k, v in patterns.INTENT_PATTERNS.items()}
+            la, lu = _last(history, "assistant"), _last(history, "user")
+            for k, v in patterns.INTENT_PATTERNS.items():
+                scores[k] = scores.get(k, 0) + _count(v, la) * 0.3 + _count(v, lu) * 0.2
+        else:
+            scores = {k: _count(v, q) for k, v in patterns.INTENT_PATTERNS.items()}
+            lu = _last(history, "user")
+            if lu:
+                for k, v in patterns.INTENT_PATTERNS.items():
+                    scores[k] += sum(0.3 for p in v if re.search(p, lu))
+        want[r.message_id] = _best(scores, "summary")
+    assert got.keys() == want.keys() and follow_ups > 0
     for k, (label, score) in want.items():
-        assert got[k][0] == label and math.isclose(got[k][1], score, abs_tol=1e-9), k
+        assert got[k][0] == label and math.isclose(got[k][1], score, abs_tol=1e-9), (k, got[k], label, score)
+
+
+def test_decision_modes_match_python(spark, odd_dir):
+    got = {r.message_id: (r.mode, r.score) for r in chat.decision_modes(spark, odd_dir).collect()}
+    want = {}
+    for r, history in _sessions(odd_dir):
+        if r.role != "user":
+            continue
+        q = r.content.lower().strip()
+        if any(q.startswith(p) for p in patterns.MODE_FOLLOW_UP_PHRASES) and history:
+            combined = _last(history, "user") + " " + _last(history, "assistant")
+            scores = {k: _count(v, combined) * 1.5 for k, v in patterns.MODE_PATTERNS.items()}
+            boost = next((b for pre, b in patterns.MODE_FOLLOW_UP_BOOSTS if any(q.startswith(x) for x in pre)), {})
+            for k, v in boost.items():
+                scores[k] += v
+        else:
+            scores = {k: _count(v, q) for k, v in patterns.MODE_PATTERNS.items()}
+            lu = _last(history, "user")
+            if lu:
+                for k, v in patterns.MODE_PATTERNS.items():
+                    scores[k] += sum(0.2 for p in v if re.search(p, lu))
+        want[r.message_id] = _best(scores, "summarize")
+    assert got.keys() == want.keys()
+    bad = [(k, got[k], w) for k, w in want.items()
+           if got[k][0] != w[0] or not math.isclose(got[k][1], w[1], abs_tol=1e-9)]
+    assert not bad, bad[:5]
 
 
 def test_sql_checks_and_confidence_run(spark, sf_dir):
