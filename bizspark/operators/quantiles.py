@@ -10,7 +10,7 @@ wanted rank is found by narrowing an open value interval that contains it:
 2. exact counts of the values under and at-or-under a and b settle the rank
    when it falls on a or b, or else narrow the interval to (a, b) (when the
    sketch missed, the interval is kept and the sketch made finer);
-3. once an interval holds at most ``collect_limit`` values they are gathered,
+3. once an interval holds at most ``collect_limit`` values (200,000 by default) they are gathered,
    sorted, and the rank is read off.
 
 Every round is two distributed aggregates over the table for all wanted
@@ -44,7 +44,7 @@ def _inside(x: Column, t: dict) -> Column:
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], *,
-                    accuracy: int = 10000, collect_limit: int = 20000,
+                    accuracy: int = 10000, collect_limit: int = 200_000,
                     max_rounds: int = 16) -> dict[str, dict]:
     """{column: {"n": count, p: quantile or None}} for every column and probability.
 
@@ -70,12 +70,16 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], *,
         pending = [k for k in targets if k not in values]
         if not pending:
             break
-        aggs = []
+        aggs, gathered = [], {}
         for j, (c, r) in enumerate(pending):
             t, x = targets[(c, r)], _clean(c)
             inside = F.when(_inside(x, t), x)
             if t["inside"] <= collect_limit:
-                aggs.append(F.sort_array(F.collect_list(inside)).alias(f"v{j}"))
+                # Ranks of one column inside the same interval share one gathered list.
+                key = (c, t["lo"], t["hi"])
+                if key not in gathered:
+                    gathered[key] = f"g{len(gathered)}"
+                    aggs.append(F.sort_array(F.collect_list(inside)).alias(gathered[key]))
             else:
                 q = (r - t["below"]) / max(t["inside"] - 1, 1)
                 eps = 2.0 / t["acc"]
@@ -86,7 +90,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], *,
         for j, key in enumerate(pending):
             t = targets[key]
             if t["inside"] <= collect_limit:
-                values[key] = row[f"v{j}"][key[1] - t["below"]]
+                values[key] = row[gathered[(key[0], t["lo"], t["hi"])]][key[1] - t["below"]]
             else:
                 proposals[key] = tuple(row[f"v{j}"])
         if not proposals:
