@@ -106,3 +106,20 @@ def test_scale_settings_size_partitions():
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     small = scale_settings(10 * 2 ** 20, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_bounded_broadcast_falls_back_above_the_bound(spark):
+    import contextlib
+    import io
+
+    from bizspark.functions.joins import bounded_broadcast
+
+    small = spark.createDataFrame([(i, f"s{i}") for i in range(3)], "k long, v string")
+    assert bounded_broadcast(small, max_rows=1) is small
+    hinted = bounded_broadcast(small, max_rows=10)
+    assert hinted is not small
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        big.join(hinted, "k").explain()
+    assert "BroadcastHashJoin" in buf.getvalue()
