@@ -105,8 +105,7 @@ def write_warc(records: DataFrame, folder: str, least_bytes: int = 0) -> None:
     """
     name = F.sha1(F.concat_ws(" ", "uri", "captured", "payload_digest"))
     dashed = F.regexp_replace(name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*$", "$1-$2-5$3-8$4-$5")
-    full = F.rpad("captured", 14, "00000101000000")
-    full = F.when(F.length("captured") < 14, F.concat("captured", F.substr(F.lit("00000101000000"), F.length("captured") + 1))).otherwise(full)
+    full = F.concat("captured", F.substr(F.lit("00000101000000"), F.length("captured") + 1))
     date = F.regexp_replace(full, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d).*$", "$1-$2-$3T$4:$5:$6Z")
     rows = records.select("*", F.concat(F.lit("<urn:uuid:"), dashed, F.lit(">")).alias("id"), date.alias("date"))
     own = F.struct("date", "uri", "id")
