@@ -74,10 +74,16 @@ def output_path(spark: SparkSession, source: str, name: str) -> str:
     never overwrite each other, while a rerun over the same input overwrites its
     own earlier result.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(output_root(spark), "bizspark", tag, name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def scale_settings(input_bytes: int, total_cores: int, *, partition_bytes: int = 256 << 20,
                    broadcast_bytes: int = 64 << 20) -> dict[str, str]:
     """Settings that size partitions for an input of ``input_bytes`` on ``total_cores`` cores.

@@ -7,25 +7,23 @@ partitioned by ``year_month``. Rerunning overwrites, so a restart never
 appends twice.
 
 Incremental merge: each batch is merged by line id into the stored table.
-Only the month partitions that gain or lose a row are rewritten (dynamic
-partition overwrite), and the batch id is appended to a commit log after the
-write, so re-running a committed batch is skipped and re-running an
-interrupted one recomputes the same partitions.
+Only the month partitions that change are rewritten (dynamic partition
+overwrite). The merged lines are logged after the write, so a later run takes
+exactly the lines that are new, and an interrupted batch is simply merged again.
 """
 
 from __future__ import annotations
 
-import shutil
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from bizspark.functions.columns import valid_time
 from bizspark.functions.joins import bounded_broadcast
+from bizspark.session import output_root, path_exists
 
 KEY = "txn_line_id"
 ADDED = ["status_clean", "category_clean", "ship_dt", "order_date", "year", "month", "quarter",
@@ -50,11 +48,14 @@ def parse_ship_date(c: Column) -> Column:
                       F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss"))))
 
 
-def enrich(df: DataFrame) -> DataFrame:
-    """Clean and date columns added; the Unicode helper runs once per distinct category text."""
+def enrich(df: DataFrame, raw: DataFrame) -> DataFrame:
+    """Clean and date columns added; the Unicode helper runs once per distinct category text of ``raw``.
+
+    ``raw`` is what ``df`` was selected from; its category column alone is cheaper to read again.
+    """
     ok = valid_time("order_ts")
     ts = F.col("order_ts")
-    cats = (df.select(F.col("category").alias("__raw")).where(F.col("__raw").isNotNull()).distinct()
+    cats = (raw.select(F.col("category").alias("__raw")).where(F.col("__raw").isNotNull()).distinct()
             .withColumn("category_clean", clean_category(F.col("__raw"))))
     df = (df.join(bounded_broadcast(cats), df["category"] == cats["__raw"], "left").drop("__raw"))
     return df.withColumns({
@@ -83,7 +84,7 @@ def latest_versions(df: DataFrame) -> DataFrame:
 
 def curate(raw: DataFrame) -> DataFrame:
     """Surviving versions with the clean and date columns added."""
-    return enrich(latest_versions(raw))
+    return enrich(latest_versions(raw), raw)
 
 
 def write_curated(curated: DataFrame, path: str) -> None:
@@ -92,49 +93,46 @@ def write_curated(curated: DataFrame, path: str) -> None:
 
 
 def read_curated(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The stored curated table with its columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+    """The stored curated table with its columns in the given order.
 
+    A month that lost its last line holds one row without a line id, which is left out.
+    """
+    return spark.read.parquet(path).where(F.col(KEY).isNotNull()).select(*columns)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
 
+def unmerged(spark: SparkSession, raw: DataFrame, log_path: str) -> DataFrame:
+    """Raw lines that no committed batch has brought in, whenever they were ingested."""
+    lines = raw.withColumn("line_hash", F.xxhash64(*raw.columns))
+    if path_exists(spark, log_path):
+        lines = lines.join(spark.read.parquet(log_path).select(KEY, "line_hash"), [KEY, "line_hash"], "left_anti")
+    return lines.drop("line_hash").select(*raw.columns)
 
-def _committed(spark: SparkSession, log_path: str) -> set[str]:
-    """Batch ids in the commit log (a small table, one row per committed batch)."""
-    if not _exists(spark, log_path):
-        return set()
-    return {r.batch_id for r in spark.read.parquet(log_path).select("batch_id").distinct().collect()}
 
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, table_path: str, log_path: str) -> None:
+    """Upserts a batch of raw lines into the curated table, then logs its lines as merged.
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, table_path: str,
-                log_path: str) -> bool:
-    """Upsert one batch of raw lines into the curated table; False when already committed."""
-    if batch_id in _committed(spark, log_path):
-        return False
+    Only months that gain, lose or change a line are rewritten. A stop before the log entry
+    does no harm, since merging the same lines again changes nothing.
+    """
+    output_root(spark)
     columns = batch.columns + ADDED
-    incoming = curate(batch)
-    if _exists(spark, table_path):
+    incoming = curate(batch).select(*columns)
+    if path_exists(spark, table_path):
         stored = read_curated(spark, table_path, columns)
-        touched = stored.join(incoming.select(KEY), KEY, "left_semi")
-        winners = latest_versions(touched.unionByName(incoming))
-        months = (winners.select("year_month").unionByName(touched.select("year_month")).distinct())
-        keep = (stored.join(months, stored.year_month.eqNullSafe(months.year_month), "left_semi")
-                .join(incoming.select(KEY), KEY, "left_anti"))
-        rewritten = keep.unionByName(winners).select(*columns)
-        # The rewritten months are staged first: a job cannot overwrite the files it reads.
-        staged = table_path + f".staging-{batch_id}"
-        rewritten.write.mode("overwrite").partitionBy("year_month").parquet(staged)
-        (spark.read.parquet(staged).select(*columns).write.mode("overwrite")
+        both = (stored.join(incoming.select(KEY), KEY, "left_semi").select(*columns).withColumn("zz_new", F.lit(False))
+                .unionByName(incoming.withColumn("zz_new", F.lit(True))))
+        changed = latest_versions(both).where("zz_new").select(*columns).checkpoint()
+        months = (changed.select("year_month").union(stored.join(changed.select(KEY), KEY, "left_semi").select("year_month"))
+                  .distinct().checkpoint())
+        kept = (stored.join(F.broadcast(months.withColumnRenamed("year_month", "m")), F.col("year_month").eqNullSafe(F.col("m")), "left_semi")
+                .join(changed.select(KEY), KEY, "left_anti"))
+        # A job can't overwrite the files it reads, so the new months are kept elsewhere first.
+        rewritten = kept.select(*columns).unionByName(changed).checkpoint()
+        left = rewritten.select(F.col("year_month").alias("m")).distinct()
+        emptied = months.join(left, F.col("year_month").eqNullSafe(F.col("m")), "left_anti")
+        (rewritten.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(table_path))
-        if "://" not in staged:
-            shutil.rmtree(staged, ignore_errors=True)
     else:
-        incoming.select(*columns).write.mode("overwrite").partitionBy("year_month").parquet(table_path)
-    (spark.createDataFrame([(batch_id,)], "batch_id string")
-     .withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(log_path))
-    return True
+        write_curated(incoming, table_path)
+    (batch.select(KEY, F.xxhash64(*batch.columns).alias("line_hash")).distinct()
+     .withColumns({"batch_id": F.lit(batch_id), "committed_at": F.current_timestamp()}).write.mode("append").parquet(log_path))

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from bizspark.plans import ingest
-from bizspark.sources import uploads
+from bizspark.sources import curated, uploads
 from bizspark.sources.csv_records import parse_file
 from pyspark.sql import functions as F
 
@@ -131,6 +131,35 @@ def test_incremental_merge_equals_full_load(spark, odd_dir):
     assert again.count() == full.count()
 
 
+def test_merge_takes_late_lines_and_moves_lines_between_months(spark, odd_dir, scratch):
+    from bizspark.sources.tables import read_table
+
+    raw = read_table(spark, odd_dir, "retail_txns").where("ingested_at IS NOT NULL").limit(400).cache()
+    table, log = os.path.join(scratch, "table"), os.path.join(scratch, "log")
+    sent = lambda rows: curated.merge_batch(spark, curated.unmerged(spark, rows, log).checkpoint(), "b", table, log)
+    current = lambda: curated.read_curated(spark, table, raw.columns + curated.ADDED)
+    early = raw.where("txn_line_id % 3 > 0")
+    sent(early)
+    sent(raw)  # the rest has the same ingestion years
+    # Made up: every line of one month moves to another month, in a later version.
+    month = sorted(m for m in months if m)[0]
+    ids = [r.txn_line_id for r in current().where(F.col("year_month") == month).collect()]
+    moved = (raw.where(F.col("txn_line_id").isin(ids))
+             .withColumn("order_ts", F.expr("timestamp_ntz'2031-05-01 00:00:00'"))
+             .withColumn("ingested_at", F.expr("timestamp_ntz'2031-05-02 00:00:00'")))
+    everything = raw.unionByName(moved).cache()
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    before = files()
+    sent(everything)
+    full = curated.curate(everything).select(*current().columns)
+    assert current().exceptAll(full).count() == 0 and full.exceptAll(current()).count() == 0
+    assert current().where(F.col("year_month") == month).count() == 0
+    assert {os.path.dirname(f).rpartition("=")[2] for f in before ^ files()} == {month, "2031-05"}
+    before = files()
+    sent(everything)
+    assert files() == before
+
+
 def test_prepare_and_preview(spark):
     from bizspark.sources import prepare
 
