@@ -33,12 +33,10 @@ from bizspark.functions.vocab import AUDIT_FAILURE_STATUSES, CRITICAL_SEVERITIES
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` named ``name``.parquet or ``name``-*.parquet."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+                 files_per_batch: int = 64) -> DataFrame:
+    """Stream a table of ``folder``: ``name``.parquet, as a file or a folder of part files, and ``name``-*.parquet."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{folder}/{name}{{,-*}}.parquet"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -70,3 +70,23 @@ def test_restart_over_several_arrivals(spark, odd_dir, scratch):
     assert len(rows) == 3 and [r.rows_seen for r in rows] == sorted(r.rows_seen for r in rows)
     last = snaps.orderBy(F.col("batch_id").desc()).limit(1).select(*jobs.SNAPSHOT_COLUMNS)
     assert_same_rows(last, odd_dir, streams.KPI_SNAPSHOT_STREAM_SQL)
+
+
+def test_streams_read_tables_of_part_files_and_later_arrivals(spark, odd_dir, scratch):
+    from bizspark.sources.tables import read_table
+    from bizspark.streaming import jobs
+
+    folder, rows = os.path.join(scratch, "ws"), read_table(spark, odd_dir, "security_log").limit(90)
+    path = os.path.join(folder, "security_log.parquet")
+
+    def taken():
+        stream = jobs.stream_table(spark, folder, "security_log", rows.schema, files_per_batch=2)
+        query = (stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch, "c"))
+                 .trigger(availableNow=True).start(os.path.join(scratch, "out")))
+        query.awaitTermination()
+        return spark.read.parquet(os.path.join(scratch, "out")).count()
+
+    rows.repartition(5).write.parquet(path)
+    assert taken() == 90
+    rows.repartition(2).write.mode("append").parquet(path)
+    assert taken() == 180
