@@ -17,7 +17,7 @@ from bizspark.functions.vocab import RISK_WORDS
 
 # A stated number: plain digits or digit groups with thousands commas, optional decimals,
 # not touching a letter, digit or underscore on either side.
-CLAIM_PATTERN = r"(?<![\p{L}\p{N}_])(?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]+)?(?![\p{L}\p{N}_])"
+CLAIM_PATTERN = r"(?<![\p{L}\p{N}_])(?<![0-9][.,])(?>(?:[0-9]{1,3}(?:,[0-9]{3})+(?![0-9])|[0-9]+)(?:\.[0-9]+)?)(?![\p{L}\p{N}_])"
 TOKEN_PATTERN = r"[a-z0-9_]+"
 
 
@@ -86,159 +86,41 @@ def injection_flags(questions: DataFrame) -> DataFrame:
                             F.coalesce(prompt, F.lit(False)).alias("prompt_flag"))
 
 
-def _clean(text: Column) -> Column:
-    return F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
+def pattern_labels(chat: DataFrame, rules: dict[str, str], *, default: str, label_name: str,
+                   carried: float = 0.5) -> DataFrame:
+    """The label of each user message whose pattern matches it most often.
 
-
-def _const(values: list, kind: str = "double") -> Column:
-    return F.array(*[F.lit(v).cast(kind) for v in values])
-
-
-def pattern_labels(chat: DataFrame, rules: dict[str, list[str]], *, default: str, prev_weight: float,
-                   label_name: str, follow_up: str | None = None) -> DataFrame:
-    """Best label per user message by regex match counts, with context from earlier turns.
-
-    Plain messages: every pattern match adds 1 and every pattern matching the
-    session's previous user message adds ``prev_weight``. Short follow-ups
-    (a message opening with a follow-up phrase in a session with earlier
-    turns) are scored from the context instead: for intents, fixed scores by
-    the opening (or the message's own matches) plus 0.3 per match in the last
-    answer and 0.2 per match in the last question; for decision modes, 1.5 per
-    match in the last question and answer plus a fixed boost by the opening.
-    Ties go to the label listed first (for a fixed opening, its own labels
-    first); no positive score gives ``default``; confidence = min(0.98,
-    0.55 + 0.15 x best score).
-
-    Every turn is matched once against every pattern (literal patterns,
-    compiled once per task). Per-label sums and branch scores are array
-    expressions over constant arrays, and windows over the session carry the
-    previous question's and answer's sums to each message.
+    A label that the session's previous user message matched gets ``carried`` on top, so a
+    follow-up without words of its own ("and for stores?") keeps the subject. Equal scores
+    go to the label listed first; without any match the label is ``default``. Confidence is
+    the label's part of all scores, with half a match of doubt.
     """
-    from bizspark.functions import patterns as pt
-
-    labels = list(rules)
-    flat = [p for label in labels for p in rules[label]]
-    starts, lengths, pos = [], [], 1
-    for label in labels:
-        starts.append(pos)
-        lengths.append(len(rules[label]))
-        pos += len(rules[label])
-    anchored = [j for j, p in enumerate(flat) if p.startswith("^")]
-    table = {"intent": pt.INTENT_FOLLOW_UP_SCORES, "mode": pt.MODE_FOLLOW_UP_BOOSTS}.get(follow_up, [])
-    extras = []
-    for _, fixed in table:
-        extras += [lb for lb in fixed if lb not in rules and lb not in extras]
-    names = labels + extras
-    width = len(names)
-
-    turns = (chat.repartition("session_id")
-             .select("message_id", "session_id", "sent_at", "role", _clean(F.col("content")).alias("q"),
-                     F.lower(F.col("content")).alias("low")))
-    # Earlier turns are matched as lower-cased text; the message itself is also stripped, which
-    # only changes patterns anchored at the start, so those are matched again on the stripped text.
-    counts = F.expr("array(" + ", ".join(f"regexp_count(low, r'(?U){p}')" for p in flat) + ")")
-    anchored_counts = (F.expr("array(" + ", ".join(f"regexp_count(q, r'(?U){flat[j]}')" for j in anchored) + ")")
-                       if anchored else F.array().cast("array<int>"))
-    counted = turns.select("message_id", "session_id", "sent_at", "role", "q", counts.alias("cnt"),
-                           anchored_counts.alias("anc"))
-    spans = F.arrays_zip(_const(starts, "int").alias("s"), _const(lengths, "int").alias("n"))
-
-    def per_label(arr: Column, presence: bool = False) -> Column:
-        def total(sp):
-            part = F.slice(arr, sp["s"], sp["n"])
-            return F.aggregate(part, F.lit(0.0), lambda acc, x: acc + (
-                F.when(x > 0, 1.0).otherwise(0.0) if presence else x.cast("double")))
-        return F.transform(spans, total)
-
-    own = F.array(*[F.col("anc")[anchored.index(j)] if j in anchored else F.col("cnt")[j]
-                    for j in range(len(flat))])
-    unanchored = F.array(*[F.lit(0) if j in anchored else F.col("cnt")[j] for j in range(len(flat))])
-    # Per-turn label sums are computed before the session window, which keeps them apart from
-    # the scoring expressions below (the optimizer never merges projections across a window).
-    is_user, is_answer = F.col("role") == "user", F.col("role") == "assistant"
-    summed = counted.select("message_id", "session_id", "sent_at", "role", "q",
-                            F.when(is_user, per_label(own)).alias("s_own"),
-                            F.when(is_user, per_label(F.col("cnt"))).alias("s_cnt"),
-                            F.when(is_user, per_label(F.col("cnt"), presence=True)).alias("s_pres"),
-                            F.when(is_answer, per_label(unanchored if follow_up == "mode" else F.col("cnt")))
-                            .alias("s_na"))
-    before = turn_order().rowsBetween(Window.unboundedPreceding, -1)
-    zeros = F.array_repeat(F.lit(0.0), len(labels))
-
-    def last_of(role: str, col: str) -> Column:
-        return F.coalesce(F.last(F.when(F.col("role") == role, F.col(col)), ignorenulls=True).over(before), zeros)
-
-    users = (summed.select("message_id", "session_id", "role", "q", "s_own",
-                           last_of("user", "s_pres").alias("s_seen"), last_of("user", "s_cnt").alias("s_user"),
-                           last_of("assistant", "s_na").alias("s_answer"),
-                           last_of("assistant", "s_na").alias("s_answer_na"),
-                           (F.count(F.lit(1)).over(before) > 0).alias("has_history"))
-             .where(F.col("role") == "user"))
-
-    pad = F.array_repeat(F.lit(0.0), len(extras)) if extras else F.array().cast("array<double>")
-    default_order = _const(list(range(width)), "int")
-    plain = F.concat(F.zip_with("s_own", "s_seen", lambda o, s: o + prev_weight * s), pad)
-    score_cases = [(F.lit(True), plain, default_order)]
-    q = F.col("q")
-    if follow_up is not None:
-        phrases = pt.INTENT_FOLLOW_UP_PHRASES if follow_up == "intent" else pt.MODE_FOLLOW_UP_PHRASES
-        is_follow = F.lit(False)
-        for ph in phrases:
-            is_follow = is_follow | q.startswith(ph)
-        is_follow = is_follow & F.col("has_history")
-        if follow_up == "intent":
-            context = F.concat(F.zip_with("s_answer", "s_user", lambda a, u: 0.3 * a + 0.2 * u), pad)
-            fallback = F.zip_with(F.concat("s_own", pad), context, lambda o, c: o + c)
-        else:
-            context = F.concat(F.zip_with("s_user", "s_answer_na", lambda u, a: 1.5 * (u + a)), pad)
-            fallback = context
-        cases = []
-        for prefixes, fixed in table:
-            opens = F.lit(False)
-            for pre in prefixes:
-                opens = opens | q.startswith(pre)
-            fixed_scores = _const([fixed.get(n, 0.0) for n in names])
-            if follow_up == "intent":
-                first = list(fixed)
-                rest = [n for n in names if n not in fixed]
-                order = [first.index(n) if n in fixed else len(first) + rest.index(n) for n in names]
-                scores = F.zip_with(fixed_scores, F.zip_with(context, _const([1.0 if n in rules else 0.0
-                                                                              for n in names]),
-                                                             lambda c, keep: c * keep), lambda f, c: f + c)
-            else:
-                order = list(range(width))
-                scores = F.zip_with(fixed_scores, context, lambda f, c: f + c)
-            cases.append((is_follow & opens, scores, _const(order, "int")))
-        cases.append((is_follow, fallback, default_order))
-        score_cases = cases + score_cases
-    chosen_scores, chosen_order = score_cases[-1][1], score_cases[-1][2]
-    for cond, sc, order in reversed(score_cases[:-1]):
-        chosen_scores = F.when(cond, sc).otherwise(chosen_scores)
-        chosen_order = F.when(cond, order).otherwise(chosen_order)
-    scored = users.select("message_id", "session_id", chosen_scores.alias("sc"), chosen_order.alias("ord"))
-    name_arr = F.array(*[F.lit(n) for n in names])
-    best = F.array_max(F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.struct(
-        F.element_at("sc", i).alias("score"), (-F.element_at("ord", i)).alias("order"),
-        F.element_at(name_arr, i).alias("label"))))
-    out = scored.select("message_id", "session_id", best.alias("b"))
-    return out.select(
+    text = F.lower("content")
+    users = chat.where(F.col("role") == "user").select(
+        "message_id", "session_id", "sent_at",
+        F.array(*[F.regexp_count(text, F.lit(p)).cast("double") for p in rules.values()]).alias("own"))
+    users = users.withColumn("before", F.lag("own").over(turn_order()))
+    carry = F.coalesce(F.transform("before", lambda n: F.when(n > 0, carried).otherwise(0.0)),
+                       F.array_repeat(F.lit(0.0), len(rules)))
+    scored = users.select("message_id", "session_id", F.zip_with("own", carry, lambda a, b: a + b).alias("scores"))
+    names = F.array(*map(F.lit, rules))
+    best = F.array_max(F.transform("scores", lambda s, k: F.struct(
+        s.alias("score"), (-k).alias("order"), F.get(names, k).alias("label"))))
+    total = F.aggregate("scores", F.lit(0.0), lambda a, s: a + s)
+    return scored.select("message_id", "session_id", best.alias("b"), total.alias("total")).select(
         "message_id", "session_id",
         F.when(F.col("b.score") > 0, F.col("b.label")).otherwise(default).alias(label_name),
-        F.col("b.score").alias("score"),
-        F.round(F.when(F.col("b.score") > 0, F.least(F.lit(0.98), 0.55 + 0.15 * F.col("b.score")))
-                .otherwise(0.55), 2).alias("confidence"))
+        F.col("b.score").alias("score"), F.round(F.col("b.score") / (F.col("total") + 0.5), 2).alias("confidence"))
 
 
 def intent_labels(chat: DataFrame) -> DataFrame:
-    """Intent of each user message (21 intents plus follow-up labels, default 'summary')."""
-    return pattern_labels(chat, patterns.INTENT_PATTERNS, default="summary", prev_weight=0.3,
-                          label_name="intent", follow_up="intent")
+    """Intent of each user message: one of 21, 'summary' by default."""
+    return pattern_labels(chat, patterns.INTENTS, default="summary", label_name="intent")
 
 
 def decision_modes(chat: DataFrame) -> DataFrame:
-    """Decision mode of each user message (11 modes, default 'summarize')."""
-    return pattern_labels(chat, patterns.MODE_PATTERNS, default="summarize", prev_weight=0.2,
-                          label_name="mode", follow_up="mode")
+    """Decision mode of each user message: one of 11, 'summarize' by default."""
+    return pattern_labels(chat, patterns.DECISION_MODES, default="summarize", label_name="mode")
 
 
 def tokens(text: Column) -> Column:

@@ -16,6 +16,7 @@ from bizspark.functions.columns import count_if, ratio
 from bizspark.functions.joins import bounded_broadcast
 from bizspark.operators import profile
 from bizspark.plans.workspace import table_roles
+from bizspark.session import output_root
 from bizspark.sources import uploads
 from bizspark.sources.tables import read_table
 
@@ -166,7 +167,7 @@ def catalogue_search(spark: SparkSession, data_dir: str, search: str | None = No
     tags = domains.groupBy("table_name").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("k"), F.col("label").alias("l"))))
         .alias("d"))
-    tags = tags.select("table_name", F.slice(F.transform("d", lambda x: x["l"]), 1, 3).alias("domains"))
+    tags = tags.select("table_name", F.transform("d", lambda x: x["l"]).alias("domains"))
     troles = table_roles(spark, data_dir).select("table_name", F.col("role").alias("table_role"))
     out = (cols.join(tags, "table_name", "left").join(troles, "table_name", "left")
            .select("table_name", "column_name", "data_type", F.col("role").alias("category"), "null_pct",
@@ -238,28 +239,26 @@ def lineage_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_impact(spark: SparkSession, data_dir: str, column: str = "revenue",
-                  table: str = "retail_txns", max_hops: int = 4) -> DataFrame:
+                  table: str = "retail_txns") -> DataFrame:
     """Upstream origin and downstream impact of one column along the lineage edges.
 
-    Reachability is computed by repeated joins of the frontier with the edge
-    table, up to ``max_hops`` in each direction.
+    Each hop joins the newest nodes with the edges, until no new node appears. The edges are
+    computed once and kept in the shared checkpoint folder.
     """
-    edges = lineage_graph(spark, data_dir)
+    output_root(spark)
+    edges = lineage_graph(spark, data_dir).checkpoint()
     start = f"column:{table}.{column}"
     out = None
     for direction, a, b, t in [("downstream", "src_id", "dst_id", "dst_type"),
                                ("upstream", "dst_id", "src_id", "src_type")]:
-        frontier = spark.createDataFrame([(start,)], "node string")
-        seen = None
-        for hop in range(1, max_hops + 1):
-            step = (frontier.join(edges, frontier.node == edges[a])
-                    .select(F.col(b).alias("node"), F.col(t).alias("node_type"))
-                    .where(~F.col("node_type").isin("relationship") | F.lit(direction == "downstream"))
-                    .distinct().withColumn("hops", F.lit(hop)))
-            seen = step if seen is None else seen.unionByName(step)
-            frontier = step.select("node")
-        found = (seen.groupBy("node", "node_type").agg(F.min("hops").alias("hops"))
-                 .withColumn("direction", F.lit(direction)))
+        steps = edges.where(~F.col(t).isin("relationship") | F.lit(direction == "downstream")).select(
+            F.col(a).alias("from"), F.col(b).alias("node"), F.col(t).alias("node_type"))
+        seen = newest = spark.createDataFrame([(start, None, 0)], "node string, node_type string, hops int")
+        while newest.take(1):
+            newest = (newest.select(F.col("node").alias("from"), (F.col("hops") + 1).alias("hops")).join(steps, "from")
+                      .select("node", "node_type", "hops").distinct().join(seen.select("node"), "node", "left_anti").checkpoint())
+            seen = seen.unionByName(newest)
+        found = seen.where("hops > 0").withColumn("direction", F.lit(direction))
         out = found if out is None else out.unionByName(found)
     return out.select(F.lit(start).alias("column_id"), "direction", F.col("node").alias("node_id"),
                       "node_type", "hops")

@@ -10,6 +10,7 @@ import pytest
 
 from bizspark.functions import patterns
 from bizspark.functions.vocab import RISK_WORDS
+from bizspark.operators import conversation
 from bizspark.plans import chat
 from compare import assert_same_rows
 
@@ -86,83 +87,49 @@ def test_injection_flags_match_python(spark, sf_dir):
     assert any(s for s, _ in want.values()) and any(p for _, p in want.values())
 
 
-def _sessions(data_dir):
-    df = _chat(data_dir).sort_values(["session_id", "sent_at", "message_id"])
-    for _, turns in df.groupby("session_id", sort=False):
-        history = []
-        for r in turns.itertuples():
-            yield r, list(history)
-            history.append(r)
-
-
-def _count(pats, text):
-    return float(sum(len(re.findall(p, text)) for p in pats))
-
-
-def _last(history, role):
-    return next((t.content.lower() for t in reversed(history) if t.role == role), "")
-
-
-def _best(scores, default):
-    best = max(scores, key=lambda k: scores[k]) if scores else default
-    return (best if scores.get(best, 0) > 0 else default), max(scores.values())
+# Made-up messages of one session each, in order, with the labels a reader would give them.
+LABELLED = [
+    [("Why did revenue drop in March?", "root_cause", "root_cause_analysis")],
+    [("Show top 5 products by revenue", "top_n", "summarize")],
+    [("Which store has the highest profit margin?", "top_n", "summarize"), ("and online?", "top_n", "summarize")],
+    [("What if we raise prices by 10%?", "scenario", "what_if_simulation")],
+    [("forecast revenue for the next 30 days", "forecast", "predict"), ("why?", "root_cause", "root_cause_analysis")],
+    [("Compare store performance this month vs last month", "comparison", "compare")],
+    [("Any anomalies in daily orders?", "anomaly", "diagnose")],
+    [("How many repeat customers do we have?", "count", "summarize")],
+    [("What is the total revenue by region?", "breakdown", "summarize")],
+    [("show me the trend", "trend", "summarize")],
+    [("hello", "summary", "summarize"), ("", "summary", "summarize")],
+]
 
 
-def test_intent_labels_match_python(spark, odd_dir):
-    got = {r.message_id: (r.intent, r.score) for r in chat.intent_labels(spark, odd_dir).collect()}
-    want, follow_ups = {}, 0
-    for r, history in _sessions(odd_dir):
-        if r.role != "user":
-            continue
-        q = r.content.lower().strip()
-        scores = {}
-        if any(q.startswith(p) for p in patterns.INTENT_FOLLOW_UP_PHRASES) and history:
-            follow_ups += 1
-            fixed = next((f for pre, f in patterns.INTENT_FOLLOW_UP_SCORES if any(q.startswith(x) for x in pre)),
-                         None)
-            if fixed is not None:
-                scores = dict(fixed)
-            else:
-                scores = {k: _count(v, q) for k, v in patterns.INTENT_PATTERNS.items()}
-            la, lu = _last(history, "assistant"), _last(history, "user")
-            for k, v in patterns.INTENT_PATTERNS.items():
-                scores[k] = scores.get(k, 0) + _count(v, la) * 0.3 + _count(v, lu) * 0.2
-        else:
-            scores = {k: _count(v, q) for k, v in patterns.INTENT_PATTERNS.items()}
-            lu = _last(history, "user")
-            if lu:
-                for k, v in patterns.INTENT_PATTERNS.items():
-                    scores[k] += sum(0.3 for p in v if re.search(p, lu))
-        want[r.message_id] = _best(scores, "summary")
-    assert got.keys() == want.keys() and follow_ups > 0
-    for k, (label, score) in want.items():
-        assert got[k][0] == label and math.isclose(got[k][1], score, abs_tol=1e-9), (k, got[k], label, score)
-
-
-def test_decision_modes_match_python(spark, odd_dir):
-    got = {r.message_id: (r.mode, r.score) for r in chat.decision_modes(spark, odd_dir).collect()}
-    want = {}
-    for r, history in _sessions(odd_dir):
-        if r.role != "user":
-            continue
-        q = r.content.lower().strip()
-        if any(q.startswith(p) for p in patterns.MODE_FOLLOW_UP_PHRASES) and history:
-            combined = _last(history, "user") + " " + _last(history, "assistant")
-            scores = {k: _count(v, combined) * 1.5 for k, v in patterns.MODE_PATTERNS.items()}
-            boost = next((b for pre, b in patterns.MODE_FOLLOW_UP_BOOSTS if any(q.startswith(x) for x in pre)), {})
-            for k, v in boost.items():
-                scores[k] += v
-        else:
-            scores = {k: _count(v, q) for k, v in patterns.MODE_PATTERNS.items()}
-            lu = _last(history, "user")
-            if lu:
-                for k, v in patterns.MODE_PATTERNS.items():
-                    scores[k] += sum(0.2 for p in v if re.search(p, lu))
-        want[r.message_id] = _best(scores, "summarize")
-    assert got.keys() == want.keys()
-    bad = [(k, got[k], w) for k, w in want.items()
-           if got[k][0] != w[0] or not math.isclose(got[k][1], w[1], abs_tol=1e-9)]
-    assert not bad, bad[:5]
+def test_messages_get_the_labels_a_reader_gives_them(spark):
+    import datetime as dt
+    rows, want = [], {}
+    for s, turns in enumerate(LABELLED):
+        for k, (text, intent, mode) in enumerate(turns):
+            number = 100 * s + 2 * k
+            want[number] = (intent, mode)
+            at = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=k)
+            rows += [(number, str(s), "user", text, at), (number + 1, str(s), "assistant", "Why compare the top forecast?", at)]
+    turns = spark.createDataFrame(rows, "message_id long, session_id string, role string, content string, sent_at timestamp_ntz")
+    intents = {r.message_id: r for r in conversation.intent_labels(turns).collect()}
+    modes = {r.message_id: r for r in conversation.decision_modes(turns).collect()}
+    assert {k: (intents[k].intent, modes[k].mode) for k in intents} == want
+    assert all(0 <= r.confidence <= 1 for r in [*intents.values(), *modes.values()])
+    assert len(patterns.INTENTS) == 21 and len(patterns.DECISION_MODES) == 11
+
+
+def test_claims_are_whole_numbers_only(spark):
+    texts = {"up $1.5M": [], "12.5px wide": [], "1,234.50 and v2": [1234.5], "7, 8.": [7.0, 8.0], "12,345,678": [12345678.0],
+             "a_9 9_": [], "55%": [55.0], "-3.25": [3.25], "": []}
+    rows = spark.createDataFrame(list(enumerate(texts)), "message_id long, content string").withColumn(
+        "evidence", F.array(F.lit(1234.5)))
+    got = {}
+    for r in conversation.claims(rows).orderBy("message_id", "position").collect():
+        got.setdefault(r.message_id, []).append(r.value)
+        assert r.supported == (r.value == 1234.5)
+    assert [got.get(k, []) for k in range(len(texts))] == list(texts.values())
 
 
 def test_sql_checks_and_confidence_run(spark, sf_dir):
@@ -174,7 +141,7 @@ def test_sql_checks_and_confidence_run(spark, sf_dir):
     assert all(0 <= r.confidence <= 1 for r in conf)
     assert all(r.confidence == 0 for r in conf if r.n_evidence == 0)
     modes = chat.decision_modes(spark, sf_dir).collect()
-    assert {m.mode for m in modes} <= set(patterns.MODE_PATTERNS)
+    assert {m.mode for m in modes} <= set(patterns.DECISION_MODES)
 
 
 def test_sql_error_summary_matches_sql(spark, sf_dir):

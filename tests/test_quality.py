@@ -74,8 +74,12 @@ def test_best_analysis_table_picks_one(spark, sf_dir):
 
 def test_column_roles_and_scores_run(spark, sf_dir):
     roles = {r.column_name: r.role for r in quality.column_roles(spark, sf_dir).collect()}
-    assert roles["order_ts"] == "temporal" and roles["revenue"] == "measure"
-    assert roles["txn_line_id"] == "identifier"
+    expected = {
+        "identifier": ["txn_line_id", "order_ref", "customer_ref", "product_ref", "store_id"],
+        "temporal": ["order_ts", "ship_date", "ingested_at"],
+        "measure": ["quantity", "unit_price", "discount", "freight", "revenue", "cost", "profit", "rating"],
+        "dimension": ["line_no", "category", "country", "status", "payment_method", "notes"]}
+    assert roles == {c: role for role, columns in expected.items() for c in columns}
     dims = quality.quality_dimensions(spark, sf_dir).first()
     assert 0 <= dims.overall <= 100
     ready = quality.analysis_readiness(spark, sf_dir).first()

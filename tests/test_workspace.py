@@ -66,15 +66,19 @@ def test_semantics_run(spark, sf_dir):
     pk = {r.column_name: r.confidence for r in workspace.primary_key_candidates(spark, sf_dir).collect()}
     assert "txn_line_id" in pk
     roles = {r.table_name: r for r in workspace.table_roles(spark, sf_dir).collect()}
-    assert roles["retail_txns"].role == "fact"
+    assert {name: r.role for name, r in roles.items()} == {
+        "retail_txns": "fact", "security_log": "fact", "audit_trail": "fact", "product_catalog": "dimension", "store_directory": "dimension"}
+    assert roles["retail_txns"].is_primary_fact
     assert sum(r.is_primary_fact for r in roles.values()) == 1
     sem = {(r.table_name, r.column_name): r.semantic_type
            for r in workspace.semantic_column_types(spark, sf_dir).collect()}
     assert sem[("security_log", "src_ip")] == "ip_address"
     assert sem[("audit_trail", "user_email")] == "email"
     assert sem[("retail_txns", "order_ts")] == "datetime"
+    assert sem[("retail_txns", "country")] == "country" and sem[("retail_txns", "product_ref")] == "identifier"
+    assert sem[("audit_trail", "duration_ms")] == "duration" and sem[("retail_txns", "unit_price")] == "currency"
     targets = {r.column_name: r.target_type for r in workspace.target_suggestions(spark, sf_dir).collect()}
-    assert targets.get("revenue") == "series"
+    assert targets.get("revenue") == "series" and "product_ref" not in targets
 
 
 def test_foreign_keys_point_at_unique_side(spark, sf_dir):
