@@ -142,7 +142,7 @@ def test_merge_takes_late_lines_and_moves_lines_between_months(spark, odd_dir, s
     sent(early)
     sent(raw)  # the rest has the same ingestion years
     # Made up: every line of one month moves to another month, in a later version.
-    month = sorted(m for m in months if m)[0]
+    month = min(r.year_month for r in current().select("year_month").distinct().collect() if r.year_month)
     ids = [r.txn_line_id for r in current().where(F.col("year_month") == month).collect()]
     moved = (raw.where(F.col("txn_line_id").isin(ids))
              .withColumn("order_ts", F.expr("timestamp_ntz'2031-05-01 00:00:00'"))
