@@ -74,15 +74,18 @@ def propagated_change(df: DataFrame, screen: DataFrame, changes: dict[str, float
                       (ratio(F.col("delta"), "base") * 100.0).alias("change_pct"))
 
 
-# Multipliers of the lever model: marketing return on spend, discount retention,
-# inventory sensitivity, shipping conversion lift and revenue lost per point of returns.
-MARKETING_ROI = 0.35
-DISCOUNT_RETENTION = 0.80
-INVENTORY_SENSITIVITY = 0.30
-SHIPPING_LIFT = 0.15
-RETURN_PENALTY = 0.50
 LEVERS = ["price", "marketing", "discount", "inventory", "shipping", "returns"]
 
+# Assumptions where the tables have no figures. Percent of units sold per percent of a lever:
+UNITS_PER_MARKETING = 0.10
+UNITS_PER_INVENTORY = 0.05
+UNITS_PER_SHIPPING = -0.05
+# and shares of revenue: spent on marketing, on holding stock, given as discount, sent back.
+MARKETING_SHARE = 0.05
+STOCK_SHARE = 0.02
+DISCOUNT_SHARE = 0.05
+RETURN_SHARE = 0.05
+
 
 def scenario_rows(scenarios: list[tuple[str, dict[str, float]]]) -> Column:
     """An array literal of scenario structs (name plus one percent change per lever)."""
@@ -93,56 +96,31 @@ def scenario_rows(scenarios: list[tuple[str, dict[str, float]]]) -> Column:
 
 def simulate(baseline: DataFrame, scenarios: list[tuple[str, dict[str, float]]],
              elasticity_col: Column) -> DataFrame:
-    """Six-lever impact on revenue, volume, orders, customers and profit per baseline row.
-
-    ``baseline`` has revenue, volume, customers, profit and shipping columns.
-    Price moves revenue by its own percent and volume by percent x elasticity;
-    marketing lifts revenue and volume by 0.35 x its percent at a cost of its
-    percent of revenue; discount reduction lifts by 0.80 x, inventory by
-    0.30 x (costing 2 % of revenue per point), shipping reduction by 0.15 x
-    plus the saved shipping; a higher return rate loses 0.5 x its percent of
-    revenue, its percent of volume and 5 % of revenue per point. Orders move
-    by volume / (revenue / volume); customers by -0.25 |price %| when prices
-    rise (+0.15 |price %| otherwise) plus 15 % of the marketing volume.
+    """What changes of six levers, in percent, do to each baseline row.
+
+    ``baseline`` has revenue, volume (units), orders, customers, profit and shipping (cost).
+    The levers set two factors. Units follow the price a buyer pays by the elasticity, and
+    marketing, stock and shipping charges by fixed rates. Revenue per unit follows price,
+    discounts and returns. Orders move with units at the same basket; half of a change in
+    units comes from customers won or lost. Profit is revenue less the cost of the units and
+    what the levers themselves cost. Null figures count as 0.
     """
     b = baseline.withColumn("s", F.explode(scenario_rows(scenarios)))
-    R, V, P, S = F.col("revenue"), F.col("volume"), F.col("profit"), F.col("shipping")
-    g = ratio(P, R)
-    e = elasticity_col
-    p, m, d = F.col("s.price"), F.col("s.marketing"), F.col("s.discount")
-    i, sh, t = F.col("s.inventory"), F.col("s.shipping"), F.col("s.returns")
-    aov = ratio(R, V)
-
-    def orders(vol: Column) -> Column:
-        return F.coalesce(vol / F.when(aov > 0, aov), vol)
-
-    rev = {"price": R * p / 100, "marketing": R * m * MARKETING_ROI / 100,
-           "discount": R * d * DISCOUNT_RETENTION / 100, "inventory": R * i * INVENTORY_SENSITIVITY / 100,
-           "shipping": R * sh * SHIPPING_LIFT / 100, "returns": -R * t * RETURN_PENALTY / 100}
-    vol = {"price": V * p * e / 100, "marketing": V * m * MARKETING_ROI / 100,
-           "discount": V * d * DISCOUNT_RETENTION / 100, "inventory": V * i * INVENTORY_SENSITIVITY / 100,
-           "shipping": V * sh * SHIPPING_LIFT / 100, "returns": -V * t / 100}
-    prof = {"price": rev["price"] * F.coalesce(g, F.lit(0.10)),
-            "marketing": rev["marketing"] - R * m / 100,
-            "discount": rev["discount"] * F.coalesce(g + 0.02, F.lit(0.12)),
-            "inventory": rev["inventory"] - R * 0.02 * i / 100,
-            "shipping": rev["shipping"] + F.coalesce(S, F.lit(0.0)) * sh / 100,
-            "returns": rev["returns"] - R * 0.05 * t / 100}
-    d_rev = sum((F.coalesce(rev[k], F.lit(0.0)) for k in LEVERS), F.lit(0.0))
-    d_vol = sum((F.coalesce(vol[k], F.lit(0.0)) for k in LEVERS), F.lit(0.0))
-    d_ord = sum((F.coalesce(orders(vol[k]), F.lit(0.0)) for k in LEVERS), F.lit(0.0))
-    d_prof = sum((F.coalesce(prof[k], F.lit(0.0)) for k in LEVERS), F.lit(0.0))
-    d_cust = (F.when(p > 0, -F.abs(p) * 0.25).otherwise(F.abs(p) * 0.15)
-              + F.coalesce(vol["marketing"], F.lit(0.0)) * 0.15)
-    pct = F.coalesce(ratio(d_rev * 100.0, F.when(R > 0, R)), F.lit(0.0))
-    out = b.select("*", F.col("s.scenario").alias("scenario"), d_rev.alias("revenue_delta"),
-                   d_vol.alias("volume_delta"), d_ord.alias("orders_delta"),
-                   d_cust.alias("customers_delta"), d_prof.alias("profit_delta"),
-                   pct.alias("revenue_change_pct")).drop("s")
-    a = F.abs(F.col("revenue_change_pct"))
+    lever = {k: F.col(f"s.{k}") / 100 for k in LEVERS}
+    figure = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("revenue", "volume", "orders", "customers", "profit", "shipping")}
+    paid = (1 + lever["price"]) * (1 - DISCOUNT_SHARE * lever["discount"]) - 1
+    units = F.greatest(F.lit(-1.0), elasticity_col * paid + UNITS_PER_MARKETING * lever["marketing"]
+                       + UNITS_PER_INVENTORY * lever["inventory"] + UNITS_PER_SHIPPING * lever["shipping"])
+    revenue = figure["revenue"] * ((1 + units) * (1 + paid) * (1 - RETURN_SHARE * lever["returns"]) - 1)
+    spent = figure["revenue"] * (MARKETING_SHARE * lever["marketing"] + STOCK_SHARE * lever["inventory"])
+    profit = (revenue - (figure["revenue"] - figure["profit"]) * units - spent + figure["shipping"] * lever["shipping"])
+    out = b.select(
+        "*", F.col("s.scenario").alias("scenario"), revenue.alias("revenue_delta"), (figure["volume"] * units).alias("volume_delta"),
+        (figure["orders"] * units).alias("orders_delta"), (figure["customers"] * units / 2).alias("customers_delta"),
+        profit.alias("profit_delta"), F.coalesce(ratio(revenue * 100.0, "revenue"), F.lit(0.0)).alias("revenue_change_pct")).drop("s")
+    loss = -ratio(F.col("profit_delta"), F.abs("profit"))
     return out.withColumns({
         "projected_revenue": F.col("revenue") + F.col("revenue_delta"),
         "projected_profit": F.col("profit") + F.col("profit_delta"),
-        "risk_level": F.when(a < 10, "LOW").when(a < 25, "MEDIUM").otherwise("HIGH"),
-        "confidence": F.greatest(F.lit(60), F.least(F.lit(95), F.floor(90 - a * 0.5).cast("int"))),
+        "risk_level": F.when(loss > 0.1, "HIGH").when(loss > 0, "MEDIUM").otherwise("LOW"),
     })

@@ -76,15 +76,17 @@ SELECT metric, base, delta, base + delta AS new_value, 100.0 * delta / NULLIF(ba
 """
 
 SINGLE_LEVER_SCENARIOS = [(f"{lever}_plus_10", {lever: 10.0}) for lever in whatif.LEVERS]
-# Preset plans: (name, price change %, marketing change %).
-PRESET_SCENARIOS = [("Conservative Growth", {"price": 2.0, "marketing": 5.0}),
-                    ("Aggressive Expansion", {"price": 5.0, "marketing": 15.0}),
-                    ("Cost Optimization", {"price": -1.0, "marketing": -5.0})]
+# Preset plans: the percent that each lever moves.
+PRESET_SCENARIOS = [
+    ("optimistic", {"price": 2, "marketing": 10, "inventory": 5, "returns": -10}),
+    ("base", {"price": 1}),
+    ("cautious", {"price": -2, "marketing": -10, "discount": 10, "returns": 10}),
+]
 
 
 def _baselines(df: DataFrame) -> DataFrame:
     agg = [F.sum("revenue").alias("revenue"), F.sum("quantity").cast("double").alias("volume"),
-           F.count_distinct("customer_ref").alias("customers"), F.sum("profit").alias("profit"),
+           F.count_distinct("order_ref").alias("orders"), F.count_distinct("customer_ref").alias("customers"), F.sum("profit").alias("profit"),
            F.sum("freight").alias("shipping")]
     per_country = df.groupBy(F.col("country").alias("segment")).agg(*agg)
     overall = df.agg(*agg).select(F.lit("ALL").alias("segment"), "*")
@@ -99,7 +101,7 @@ def what_if_levers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conservative, aggressive and cost-cutting presets run through the lever model."""
+    """Optimistic, base and cautious presets run through the lever model."""
     df = _retail(spark, data_dir)
     e = whatif.elasticity(df, price="unit_price", quantity="quantity").select("elasticity").scalar()
     return whatif.simulate(_baselines(df), PRESET_SCENARIOS, e)

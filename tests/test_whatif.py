@@ -27,11 +27,11 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
 def test_lever_model_signs(spark, sf_dir):
     rows = {(r.segment, r.scenario): r for r in whatif.what_if_levers(spark, sf_dir).collect()}
     allp = rows[("ALL", "price_plus_10")]
-    assert abs(allp.revenue_change_pct - 10.0) < 1e-9
+    assert allp.volume_delta * allp.orders_delta >= 0
     assert rows[("ALL", "returns_plus_10")].revenue_delta < 0
     assert rows[("ALL", "marketing_plus_10")].volume_delta > 0
     grid = {r.scenario for r in whatif.scenario_grid(spark, sf_dir).collect()}
-    assert grid == {"Conservative Growth", "Aggressive Expansion", "Cost Optimization"}
+    assert grid == {"optimistic", "base", "cautious"}
 
 
 def test_alert_digest_runs(spark, sf_dir):
@@ -41,34 +41,17 @@ def test_alert_digest_runs(spark, sf_dir):
     assert all(d.position <= 5 for d in digest)
 
 
-def test_lever_model_matches_formulas(spark, sf_dir):
-    import math
-
-    import pandas as pd
-
-    df = pd.read_parquet(f"{sf_dir}/retail_txns.parquet")
-    R, V, P, S = df.revenue.sum(), float(df.quantity.sum()), df.profit.sum(), df.freight.sum()
-    e = whatif.price_elasticity(spark, sf_dir).first().elasticity
-    g, aov = P / R, R / V
-    p, m, d, i, sh, t = 3.0, 4.0, 5.0, 6.0, 7.0, 2.0
-    rev = [R * p / 100, R * m * 0.35 / 100, R * d * 0.8 / 100, R * i * 0.3 / 100, R * sh * 0.15 / 100,
-           -R * t * 0.5 / 100]
-    vol = [V * p * e / 100, V * m * 0.35 / 100, V * d * 0.8 / 100, V * i * 0.3 / 100, V * sh * 0.15 / 100,
-           -V * t / 100]
-    prof = [rev[0] * g, rev[1] - R * m / 100, rev[2] * (g + 0.02), rev[3] - R * 0.02 * i / 100,
-            rev[4] + S * sh / 100, rev[5] - R * 0.05 * t / 100]
+def test_lever_model_on_figures_worked_out_by_hand(spark):
     from bizspark.operators import whatif as ops
     from pyspark.sql import functions as F
 
-    base = spark.read.parquet(f"{sf_dir}/retail_txns.parquet").agg(
-        F.sum("revenue").alias("revenue"), F.sum("quantity").cast("double").alias("volume"),
-        F.sum("profit").alias("profit"), F.sum("freight").alias("shipping"))
-    scen = [("mixed", {"price": p, "marketing": m, "discount": d, "inventory": i, "shipping": sh, "returns": t})]
-    row = ops.simulate(base, scen, F.lit(e)).first()
-    assert math.isclose(row.revenue_delta, sum(rev), rel_tol=1e-9)
-    assert math.isclose(row.volume_delta, sum(vol), rel_tol=1e-9)
-    assert math.isclose(row.orders_delta, sum(v / aov for v in vol), rel_tol=1e-9)
-    assert math.isclose(row.profit_delta, sum(prof), rel_tol=1e-9)
-    assert math.isclose(row.customers_delta, -abs(p) * 0.25 + vol[1] * 0.15, rel_tol=1e-9)
-    pct = sum(rev) / R * 100
-    assert row.risk_level == ("LOW" if abs(pct) < 10 else "MEDIUM" if abs(pct) < 25 else "HIGH")
+    base = spark.createDataFrame([(1000.0, 100.0, 50, 20, 200.0, 40.0), (None, None, None, None, None, None)],
+                                 "revenue double, volume double, orders long, customers long, profit double, shipping double")
+    rows = ops.simulate(base, [("dearer", {"price": 10}), ("more ads", {"marketing": 10}), ("nothing", {})], F.lit(-2.0)).collect()
+    got = {r.scenario: [round(x, 6) for x in (r.revenue_delta, r.volume_delta, r.orders_delta, r.customers_delta, r.profit_delta)]
+           for r in rows if r.revenue}
+    # Ten percent dearer: a fifth fewer units; 80 units at 11 bring 880 and cost 640.
+    assert got["dearer"] == [-120.0, -20.0, -10.0, -2.0, 40.0]
+    # A tenth more marketing: one percent more units, for 5 more spent.
+    assert got["more ads"] == [10.0, 1.0, 0.5, 0.1, -3.0]
+    assert got["nothing"] == [0.0] * 5 and len(rows) == 6
