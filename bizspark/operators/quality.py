@@ -185,29 +185,3 @@ def quality_score_v3(df: DataFrame, profile: DataFrame, measures: list[str]) ->
            - F.least(outl["o"], F.lit(10)))
     return base.select(F.greatest(F.lit(0.0), F.least(F.lit(100.0), raw)).cast("double").alias("score"),
                        dups.alias("duplicate_rows"), outl["o"].alias("outlier_columns"))
-
-
-def quality_dimensions(profile: DataFrame, table: str) -> DataFrame:
-    """Completeness, uniqueness, consistency, validity, accuracy and a weighted overall.
-
-    Cells are counted as rows x columns. completeness = 100 - null %; uniqueness =
-    mean distinct share of the columns; consistency = 100 - 0.5 x null %;
-    validity = 100 - 0.3 x null %; accuracy = 0.9 completeness + 0.1 uniqueness;
-    overall weights 0.35, 0.25, 0.2, 0.1, 0.1.
-    """
-    agg = profile.agg(F.sum("null_count").alias("nulls"),
-                      (F.max("row_count") * F.count(F.lit(1))).alias("cells"),
-                      F.avg(ratio(F.col("distinct_count") * 100.0, F.col("row_count")))
-                      .alias("uniqueness"))
-    null_pct = F.coalesce(ratio(F.col("nulls") * 100.0, F.col("cells")), F.lit(0.0))
-    comp = F.lit(100.0) - null_pct
-    uniq = F.coalesce(F.col("uniqueness"), F.lit(0.0))
-    out = agg.select(F.lit(table).alias("table_name"), F.round(comp, 2).alias("completeness"),
-                     F.round(uniq, 2).alias("uniqueness"),
-                     F.round(F.lit(100.0) - 0.5 * null_pct, 2).alias("consistency"),
-                     F.round(F.lit(100.0) - 0.3 * null_pct, 2).alias("validity"),
-                     F.round(0.9 * comp + 0.1 * uniq, 2).alias("accuracy"))
-    overall = (0.35 * F.col("completeness") + 0.25 * F.col("uniqueness")
-               + 0.2 * F.col("consistency") + 0.1 * F.col("validity") + 0.1 * F.col("accuracy"))
-    return out.withColumn("overall", F.round(overall, 2))
-

@@ -2,9 +2,8 @@
 
 The inventory is one row per (table, column) of the workspace; for uploaded
 files the columns come from each file's header line. Keyword rules are a
-small rules table; "name contains keyword" is evaluated as an equi-join of
-every substring of a name with the keywords, so matching is a hash join on
-the inventory, not a nested loop.
+small rules table, joined to the inventory on the words of each name, so
+matching is a hash join and not a nested loop.
 """
 
 from __future__ import annotations
@@ -20,62 +19,39 @@ from bizspark.session import output_root
 from bizspark.sources import uploads
 from bizspark.sources.tables import read_table
 
-# Keyword rules per rule set: domain, dataset type, business entity and hierarchy level.
+# Words that say what a column or table is about, per rule set. A word counts where it is a
+# whole part of a name.
 RULES = {
     "domain": {
-        "retail": ["sales", "revenue", "order", "customer", "product", "store", "sku", "discount",
-                   "freight", "invoice", "category", "quantity", "price", "payment"],
-        "finance": ["account", "balance", "credit", "debit", "loan", "interest", "ledger", "tax"],
-        "healthcare": ["patient", "diagnosis", "doctor", "hospital", "admission", "treatment"],
-        "human_resources": ["employee", "salary", "department", "payroll", "attrition", "hire"],
-        "logistics": ["warehouse", "supplier", "inventory", "shipment", "carrier", "tracking"],
-        "manufacturing": ["machine", "downtime", "defect", "batch", "sensor", "vibration"],
-        "telecom": ["caller", "bandwidth", "roaming", "imei", "latency", "signal"],
-        "insurance": ["policy", "claim", "premium", "deductible", "coverage", "insured"],
-        "marketing": ["campaign", "impression", "click", "conversion", "channel", "ctr"],
-        "saas": ["subscription", "churn", "mrr", "plan", "trial", "renewal"],
-        "crm": ["lead", "opportunity", "pipeline", "deal", "contact", "stage"],
-        "public_sector": ["citizen", "census", "permit", "voter", "district", "subsidy"],
-        "real_estate": ["property", "listing", "sqft", "bedroom", "rent", "lease"],
-        "hospitality": ["hotel", "booking", "guest", "reservation", "occupancy", "room"],
-        "agriculture": ["crop", "harvest", "soil", "rainfall", "fertilizer", "farm"],
-        "energy": ["voltage", "grid", "meter", "outage", "consumption", "kwh"],
-        "education": ["student", "course", "semester", "grade", "teacher", "exam"],
-        "cybersecurity": ["src_ip", "dst_ip", "protocol", "attack", "severity", "signature",
-                          "firewall", "threat", "port", "malware"],
+        "retail": ["basket", "brand", "category", "customer", "discount", "order", "price", "product", "quantity", "revenue", "store"],
+        "security": ["attack", "dst", "firewall", "port", "protocol", "severity", "signature", "src", "threat"],
+        "app_usage": ["agent", "audit", "login", "message", "question", "session", "user", "workspace"],
+        "accounting": ["account", "balance", "credit", "debit", "invoice", "ledger", "tax", "vat"],
+        "logistics": ["carrier", "delivery", "freight", "parcel", "pallet", "ship", "stock", "warehouse"],
+        "staff": ["contract", "employee", "manager", "payroll", "salary", "shift", "vacation"],
+        "marketing": ["audience", "banner", "campaign", "click", "newsletter", "voucher"],
+        "production": ["batch", "defect", "downtime", "machine", "scrap", "sensor"],
     },
     "dataset_type": {
-        "transactions": ["order", "txn", "invoice", "payment", "quantity", "revenue"],
-        "customer_master": ["customer", "email", "phone", "segment"],
-        "product_catalog": ["product", "sku", "brand", "list_price", "catalog"],
-        "store_master": ["store", "outlet", "branch", "floor_area"],
-        "event_log": ["event", "log", "action", "severity", "received"],
-        "audit_trail": ["audit", "user_agent", "affected", "ip_address"],
-        "conversation": ["message", "session", "role", "content"],
-        "metrics_snapshot": ["kpi", "snapshot", "captured"],
-        "forecast": ["forecast", "prediction", "horizon", "model_type"],
-        "file_upload": ["file", "upload", "content"],
+        "transactions": ["invoice", "line", "order", "payment", "quantity", "txn"],
+        "master_data": ["brand", "code", "description", "launched", "list", "name", "opened"],
+        "event_log": ["action", "event", "log", "received", "severity"],
+        "conversation": ["content", "message", "question", "role"],
+        "snapshots": ["captured", "forecast", "kpi", "snapshot"],
     },
     "entity": {
-        "customer": ["customer", "client", "buyer", "shopper"],
-        "order": ["order", "invoice", "receipt", "txn"],
-        "product": ["product", "sku", "item"],
-        "store": ["store", "outlet", "branch"],
-        "user": ["user", "email", "username"],
+        "customer": ["buyer", "client", "customer"],
+        "order": ["invoice", "order", "receipt"],
+        "product": ["article", "item", "product", "sku"],
+        "store": ["branch", "shop", "store"],
+        "user": ["email", "user", "username"],
         "workspace": ["workspace"],
-        "session": ["session"],
-        "ip_address": ["_ip", "ip_address"],
-        "payment": ["payment"],
-        "category": ["category", "subcategory"],
-        "brand": ["brand"],
-        "location": ["country", "region", "city"],
-        "time": ["date", "_ts", "time", "_at", "_on"],
+        "network_address": ["dst", "ip", "src"],
     },
     "hierarchy": {
-        "geography": ["region", "country", "city"],
-        "product": ["category", "subcategory", "brand", "product"],
-        "time": ["year", "quarter", "month", "date", "_ts"],
-        "organisation": ["store", "workspace", "manager"],
+        "place": ["city", "country", "region", "store"],
+        "product_group": ["brand", "category", "product", "subcategory"],
+        "calendar": ["date", "day", "month", "quarter", "ts", "week", "year"],
     },
 }
 
@@ -86,19 +62,10 @@ def rules_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "rule_set string, label string, keyword string")
 
 
-def _substrings(name: Column, max_len: int) -> Column:
-    """Every substring of ``name`` up to ``max_len`` characters (distinct)."""
-    n = F.length(name)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    return F.array_distinct(F.flatten(F.transform(starts, lambda i: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(max_len), n - i + 1)), lambda k: F.substring(name, i, k)))))
-
-
 def match_keywords(inventory: DataFrame, name_col: str, rules: DataFrame) -> DataFrame:
-    """(inventory row, rule_set, label, keyword) for every keyword the lower-cased name contains."""
-    max_len = max(len(k) for labels in RULES.values() for kws in labels.values() for k in kws)
-    subs = inventory.withColumn("keyword", F.explode(_substrings(F.lower(F.col(name_col)), max_len)))
-    return subs.join(bounded_broadcast(rules), "keyword")
+    """(inventory row, rule_set, label, keyword) for every keyword that is a whole word of the name."""
+    words = F.array_distinct(F.split(F.lower(F.col(name_col)), "[^a-z0-9]+"))
+    return inventory.withColumn("keyword", F.explode(words)).join(bounded_broadcast(rules), "keyword")
 
 
 def inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,11 +273,11 @@ EVALUATION_WEIGHTS = {"role_detection": 0.30, "data_quality": 0.25, "readiness":
 
 def evaluation_score(spark: SparkSession, data_dir: str, weak_below: float = 0.7) -> DataFrame:
     """Weighted score of the retail data set over five dimensions and the list of weak ones."""
-    from bizspark.plans import analysis, quality
+    from bizspark.plans import analysis, quality, scores
 
     f1 = label_detection_scores(spark, data_dir).agg(F.avg("f1").alias("v"))
-    dq = quality.quality_dimensions(spark, data_dir).select((F.col("overall") / 100).alias("v"))
-    rd = quality.analysis_readiness(spark, data_dir).select((F.col("readiness_score") / 100).alias("v"))
+    dq = scores.quality_dimensions(spark, data_dir).select((F.col("overall") / 100).alias("v"))
+    rd = scores.analysis_readiness(spark, data_dir).select((F.col("readiness_score") / 100).alias("v"))
     hs = quality.health_score_v1(spark, data_dir).select((F.col("health_score") / 100).alias("v"))
     mc = analysis.retail_column_mapping(spark, data_dir).agg(
         (count_if(F.col("column_name").isNotNull()) / F.count(F.lit(1))).alias("v"))

@@ -287,12 +287,6 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_roles(profile.column_profile(_retail(spark, data_dir)))
 
 
-def quality_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness, uniqueness, consistency, validity, accuracy and overall of the retail table."""
-    return quality.quality_dimensions(profile.column_profile(_retail(spark, data_dir)),
-                                      "retail_txns")
-
-
 def best_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each workspace table by time columns, numeric columns and rows; pick the best."""
     parts = []
@@ -314,147 +308,6 @@ def best_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("table_name") == best["t"]).alias("chosen"))
 
 
-# Role rules of the readiness score: (flag, points, role filter or None, name fragments).
-READINESS_RULES = [
-    ("financial", 35, "measure", ["revenue", "sales", "profit", "cost", "amount", "price"]),
-    ("time_series", 25, "temporal", []),
-    ("entity", 15, None, ["id", "code", "key", "identifier"]),
-    ("location", 15, None, ["country", "state", "city", "region", "zip", "location"]),
-    ("category", 10, None, ["category", "type", "group", "segment", "class", "tier"]),
-]
-
-
-def analysis_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readiness of the retail table: financial, time, entity, location and category columns."""
-    roles = profile.column_roles(profile.column_profile(_retail(spark, data_dir)))
-    name = F.lower(F.col("column_name"))
-    aggs = []
-    for flag, _, role, words in READINESS_RULES:
-        cond = F.lit(not words)
-        for w in words:
-            cond = cond | name.contains(w)
-        if role:
-            cond = cond & (F.col("role") == role)
-        aggs.append((count_if(cond) > 0).alias(f"has_{flag}"))
-    aggs.append(count_if(F.col("role") == "dimension").alias("n_dimensions"))
-    flags = roles.agg(*aggs)
-    score = sum((F.when(F.col(f"has_{f}"), p).otherwise(0) for f, p, _, _ in READINESS_RULES),
-                F.lit(0))
-    return flags.select(
-        F.lit("retail_txns").alias("table_name"), score.alias("readiness_score"),
-        F.when(score >= 70, "OPTIMAL").when(score >= 40, "MODERATE").otherwise("LIMITED")
-        .alias("readiness_level"),
-        *[F.col(f"has_{f}") for f, _, _, _ in READINESS_RULES],
-        (F.col("has_financial") & (F.col("has_time_series") | (F.col("n_dimensions") > 0)))
-        .alias("can_calculate_health"))
-
-
-def business_health_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Composite business health of nine weighted parts with grade A-D.
-
-    The retail roles (order, customer, product, revenue, date, category) are
-    known for this table, so the forecast, readiness, numeric and category
-    parts use them; missing values and duplicates come from the data.
-    """
-    df = _retail(spark, data_dir)
-    prof = profile.column_profile(df)
-    roles = profile.column_roles(prof)
-    dups = quality.duplicate_rows(df)
-    d = one_row(dups)
-    rows = d["row_count"]
-    dup_pct = d["duplicate_rows"] * 100.0 / d["row_count"]
-    counts = roles.agg(count_if(F.col("role") == "temporal").alias("n_temporal"),
-                       count_if(F.col("role").isin("measure", "dimension", "temporal"))
-                       .alias("n_typed"))
-    avg_null = one_row(prof.agg(F.avg("null_pct").alias("a")))["a"]
-    role_hits = 5          # order, customer, product, revenue and date roles are all mapped
-    entity_hits = 4        # order, customer, product and category roles are all mapped
-    parts = {
-        "missing_values": F.greatest(F.lit(0.0), 100.0 - 1.5 * avg_null),
-        "duplicates": F.greatest(F.lit(0.0), 100.0 - 5.0 * dup_pct),
-        "forecast": F.when(rows >= 30, 90.0).when(rows >= 10, 60.0).otherwise(30.0),
-        "ai_readiness": F.least(F.lit(100.0), F.lit(40.0 + 20.0 * role_hits)),
-        "numeric": F.lit(100.0),
-        "temporal": F.least(F.lit(100.0), 50.0 + 25.0 * F.col("n_temporal")),
-        "schema": F.when(F.col("n_typed") >= 0, 100.0),
-        "data_quality": F.greatest(F.lit(0.0), 100.0 - 1.5 * avg_null),
-        "categorical": F.least(F.lit(100.0), F.lit(15.0 * entity_hits)),
-    }
-    weights = {"missing_values": .15, "duplicates": .10, "forecast": .15, "ai_readiness": .15,
-               "numeric": .10, "temporal": .10, "schema": .10, "data_quality": .10,
-               "categorical": .05}
-    composite = F.round(sum((parts[k] * w for k, w in weights.items()), F.lit(0.0)))
-    out = counts.select(*[parts[k].cast("double").alias(f"{k}_score") for k in weights],
-                        F.greatest(F.lit(0.0), F.least(F.lit(100.0), composite)).alias("overall_score"))
-    s = F.col("overall_score")
-    return out.withColumns({
-        "grade": F.when(s >= 85, "A").when(s >= 70, "B").when(s >= 50, "C").otherwise("D"),
-        "status": F.when(s >= 85, "Excellent").when(s >= 70, "Good").when(s >= 50, "Average")
-        .otherwise("Poor")})
-
-
-def quality_score_v2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality from 100 with capped deductions and a trust label.
-
-    Deductions: 3 per column holding nulls (at most 15), 2 per percent of
-    duplicate rows (at most 20), 15 when a measure holds negatives, 10 when a
-    measure holds values above mean + 3 sd, 25 when an identifier is null;
-    clamped to 0..100 and rounded to one decimal. Trust: 'TRUSTED HIGH
-    QUALITY' from 90, 'ACCEPTABLE QUALITY' from 75, else 'NEEDS REMEDIATION'.
-    """
-    df = _retail(spark, data_dir)
-    nulls = one_row(quality.null_counts(df).agg(count_if(F.col("null_count") > 0).alias("n")))["n"]
-    dup = one_row(quality.duplicate_rows(df))
-    dup_pct = dup["duplicate_rows"] * 100.0 / dup["row_count"]
-    neg = one_row(quality.negative_values(df, RETAIL_MEASURES).agg(
-        count_if(F.col("negative_count") > 0).alias("n")))["n"]
-    ext = one_row(quality.extreme_values(df, RETAIL_MEASURES).agg(
-        count_if(F.col("extreme_count") > 0).alias("n")))["n"]
-    keys = one_row(quality.null_keys(df, RETAIL_IDS).agg(count_if(F.col("null_count") > 0).alias("n")))["n"]
-    deduction = (F.least(F.lit(15), 3 * nulls) + F.least(F.lit(20.0), 2 * dup_pct)
-                 + F.when(neg > 0, 15).otherwise(0) + F.when(ext > 0, 10).otherwise(0)
-                 + F.when(keys > 0, 25).otherwise(0))
-    score = F.round(F.greatest(F.lit(0.0), F.least(F.lit(100.0), 100.0 - deduction)), 1)
-    base = df.agg(F.count(F.lit(1)).alias("rows_evaluated"))
-    return base.select(
-        "rows_evaluated", score.alias("quality_score"),
-        F.when(score >= 90, "TRUSTED HIGH QUALITY").when(score >= 75, "ACCEPTABLE QUALITY")
-        .otherwise("NEEDS REMEDIATION").alias("trust_status"),
-        nulls.alias("columns_with_nulls"), F.round(dup_pct, 4).alias("duplicate_pct"),
-        neg.alias("negative_measures"), ext.alias("extreme_measures"), keys.alias("null_key_columns"))
-
-
-def retail_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retail health: 25 % missing values, 15 % each duplicates, date, revenue, forecast and entities.
-
-    missing = 100 - average null %; duplicates = 100 - 5 x duplicate %; date =
-    100 - null % of the order time; revenue = 100 - 1.2 x null % of revenue;
-    forecast = 85 when order time and revenue exist and there are at least 30
-    rows; entities = 40, +30 for a customer column, +10 each for product and
-    order columns.
-    """
-    df = _retail(spark, data_dir)
-    prof = profile.column_profile(df)
-    p = {r: one_row(prof.where(F.col("column_name") == r).select("null_pct"))["null_pct"]
-         for r in ["order_ts", "revenue"]}
-    avg_null = one_row(prof.agg(F.avg("null_pct").alias("a")))["a"]
-    dup = one_row(quality.duplicate_rows(df))
-    rows = dup["row_count"]
-    parts = {
-        "missing": F.greatest(F.lit(0.0), 100.0 - avg_null),
-        "duplicates": F.greatest(F.lit(0.0), 100.0 - 5.0 * dup["duplicate_rows"] * 100.0 / rows),
-        "date": 100.0 - F.coalesce(p["order_ts"], F.lit(100.0)),
-        "revenue": F.greatest(F.lit(0.0), 100.0 - 1.2 * F.coalesce(p["revenue"], F.lit(100.0))),
-        "forecast": F.when(rows >= 30, 85.0).otherwise(0.0),
-        "entities": F.lit(40.0 + 30.0 + 10.0 + 10.0),
-    }
-    weights = {"missing": .25, "duplicates": .15, "date": .15, "revenue": .15, "forecast": .15, "entities": .15}
-    overall = sum((parts[k] * w for k, w in weights.items()), F.lit(0.0))
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        *[F.round(v, 2).alias(f"{k}_score") for k, v in parts.items()],
-        F.round(overall, 2).alias("health_score"))
-
-
 def minimum_rows_gate(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
     """Whether each workspace table holds at least ``min_rows`` rows."""
     parts = [read_table(spark, data_dir, n).agg(F.count(F.lit(1)).alias("rows"))

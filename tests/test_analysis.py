@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from bizspark.plans import analysis, catalog
 
 
-def test_role_mapping_is_greedy_and_unique():
-    cols = ["txn_line_id", "order_ref", "customer_ref", "product_ref", "category", "store_id", "country",
-            "order_ts", "ship_date", "quantity", "unit_price", "discount", "freight", "revenue", "cost",
-            "profit", "status", "payment_method", "rating"]
-    m = analysis.role_mapping(cols)
-    used = [c for c in m.values() if c]
-    assert len(used) == len(set(used))
-    assert m["revenue"] == "revenue" and m["price"] == "unit_price" and m["order_id"] == "order_ref"
-    assert m["customer_id"] == "customer_ref" and m["payment"] == "payment_method"
+def test_role_mapping_uses_whole_words_and_each_column_once():
+    cols = ["txn_line_id", "order_ref", "customer_ref", "product_ref", "category", "store_id", "country", "order_ts", "ship_date",
+            "quantity", "unit_price", "discount", "freight", "revenue", "status", "payment_method", "rating"]
+    got = {c: role for role, c in analysis.role_mapping(cols).items() if c}
+    assert got == {
+        "order_ref": "order_id", "customer_ref": "customer_id", "product_ref": "product_id", "category": "category", "store_id": "store",
+        "country": "country", "order_ts": "date", "ship_date": "delivery", "quantity": "quantity", "unit_price": "price",
+        "discount": "discount", "freight": "freight", "revenue": "revenue", "status": "status", "payment_method": "payment",
+        "rating": "review"}
+    got = analysis.role_mapping(["list_price", "Unit_Price", "capacity", "update"])
+    assert {role: c for role, c in got.items() if c} == {"price": "Unit_Price"}
 
 
 def test_mapping_and_ranking(spark, sf_dir):

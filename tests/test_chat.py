@@ -132,11 +132,16 @@ def test_claims_are_whole_numbers_only(spark):
     assert [got.get(k, []) for k in range(len(texts))] == list(texts.values())
 
 
-def test_sql_checks_and_confidence_run(spark, sf_dir):
-    rows = chat.sql_log_checks(spark, sf_dir).collect()
-    assert rows and all(0 <= r.score <= 1 for r in rows)
-    top = [r for r in rows if r.intent == "top_n" and r.status != "error"]
-    assert all(r.n_checks == 5 for r in top)
+def test_sql_checks_name_missing_clauses(spark, scratch):
+    rows = [(1, "top_n", "ok", "select a from t group  by a\norder by 2 LIMIT 5"), (2, "top_n", "ok", "SELECT a FROM t GROUP BY a"),
+            (3, "trend", "error", "SELECT date_trunc('month', d) FROM t GROUP BY 1"), (4, "count", "ok", "SELECT COUNT(*) FROM t"),
+            (5, "trend", "ok", "SELECT monthly FROM t GROUP BY 1")]
+    spark.createDataFrame(rows, "sql_id long, intent string, status string, sql_query string").write.parquet(f"{scratch}/sql_history.parquet")
+    got = {r.sql_id: (r.missing, r.score) for r in chat.sql_log_checks(spark, scratch).collect()}
+    assert got == {1: ([], 1.0), 2: (["ordering", "limit"], 0.3333), 3: ([], 0.0), 4: ([], 1.0), 5: (["date_truncation"], 0.5)}
+
+
+def test_answer_confidence_and_modes(spark, sf_dir):
     conf = chat.answer_confidence(spark, sf_dir).collect()
     assert all(0 <= r.confidence <= 1 for r in conf)
     assert all(r.confidence == 0 for r in conf if r.n_evidence == 0)

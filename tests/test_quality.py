@@ -1,6 +1,5 @@
 """Profiles and data-quality checks against their SQL statements and exact counterparts."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,12 +79,6 @@ def test_column_roles_and_scores_run(spark, sf_dir):
         "measure": ["quantity", "unit_price", "discount", "freight", "revenue", "cost", "profit", "rating"],
         "dimension": ["line_no", "category", "country", "status", "payment_method", "notes"]}
     assert roles == {c: role for role, columns in expected.items() for c in columns}
-    dims = quality.quality_dimensions(spark, sf_dir).first()
-    assert 0 <= dims.overall <= 100
-    ready = quality.analysis_readiness(spark, sf_dir).first()
-    assert ready.readiness_score == 100
-    grade = quality.business_health_grade(spark, sf_dir).first()
-    assert grade.grade in "ABCD" and not math.isnan(grade.overall_score)
 
 
 def test_sampled_profile_labels_sample(spark, sf_dir):
@@ -93,14 +86,6 @@ def test_sampled_profile_labels_sample(spark, sf_dir):
     assert rows and all(r.sampled is False and r.sample_fraction == 1.0 for r in rows)
 
 
-def test_v2_score_health_and_gate(spark, odd_dir):
-    v2 = quality.quality_score_v2(spark, odd_dir).first()
-    assert 0 <= v2.quality_score <= 100 and v2.trust_status in (
-        "TRUSTED HIGH QUALITY", "ACCEPTABLE QUALITY", "NEEDS REMEDIATION")
-    want = 100 - min(15, 3 * v2.columns_with_nulls) - min(20, 2 * v2.duplicate_pct) \
-        - (15 if v2.negative_measures else 0) - (10 if v2.extreme_measures else 0) - (25 if v2.null_key_columns else 0)
-    assert abs(v2.quality_score - round(max(0, min(100, want)), 1)) < 1e-9
-    health = quality.retail_health(spark, odd_dir).first()
-    assert 0 <= health.health_score <= 100
+def test_minimum_rows_gate(spark, odd_dir):
     gate = {r.table_name: r.passes for r in quality.minimum_rows_gate(spark, odd_dir).collect()}
     assert gate["retail_txns"]
