@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizspark.functions.columns import count_if, month_label, ratio, valid_time
+from bizspark.functions.columns import count_if, month_label, one_row, ratio, valid_time
 from bizspark.functions.vocab import RETAIL_MEASURES
 from bizspark.operators import forecast, metrics, timeseries
-from bizspark.session import output_path
+from bizspark.session import output_path, output_root
 from bizspark.sources.tables import read_table
 
 
@@ -210,3 +210,57 @@ def segment_concentration_outlook(spark: SparkSession, data_dir: str) -> DataFra
     s = F.col("share_pct")
     return top.where(F.col("rank") == 1).select(
         "label", "share_pct", F.when(s > 50, "high").when(s > 30, "medium").otherwise("low").alias("risk"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four forecast methods tested on every store's own past, with the best one marked."""
+    output_root(spark)
+    series = store_series(spark, data_dir).where("value IS NOT NULL").checkpoint()
+    return forecast.backtest(series, "store_id")
+
+
+OUTLOOK_DAYS = [7, 30, 90, 180, 365]
+
+
+def daily_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue forecast for the day a week to a year ahead, with a 95 % band, and the total until then.
+
+    Each day's revenue is fitted to that of the day before. There are no rows for fewer than
+    five days or for days that are all alike.
+    """
+    days = (read_table(spark, data_dir, "retail_txns").where(valid_time("order_ts") & F.col("revenue").isNotNull())
+            .groupBy(F.to_date("order_ts").alias("day")).agg(F.sum("revenue").alias("y")))
+    pairs = days.withColumn("x", F.lag("y").over(Window.orderBy("day")))
+    fit = pairs.agg(F.count("*").alias("n"), F.max("day").alias("last"), F.max_by("y", "day").alias("newest"),
+                    F.regr_slope("y", "x").alias("phi"), F.regr_intercept("y", "x").alias("c"),
+                    (F.min("x") < F.max("x")).alias("varies")).where("n >= 5 AND varies")
+    f = one_row(fit)
+    squares = one_row(pairs.agg(F.sum(F.pow(F.col("y") - f["c"] - f["phi"] * F.col("x"), 2)).alias("sse")))["sse"]
+    margin = 1.96 * F.sqrt(squares / (F.col("n") - 2)) * F.sqrt(1 + 1 / F.col("n"))
+
+    def step(a: Column, _: Column) -> Column:
+        value = F.col("c") + F.col("phi") * a["f"]
+        return F.struct(value.alias("f"), (a["total"] + F.greatest(F.lit(0.0), value)).alias("total"))
+
+    start = F.struct(F.col("newest").alias("f"), F.lit(0.0).alias("total"))
+    ahead = fit.select("*", F.explode(F.lit(OUTLOOK_DAYS)).alias("horizon_days")).withColumn(
+        "end", F.aggregate(F.sequence(F.lit(1), F.col("horizon_days")), start, step))
+    forecast_ = F.greatest(F.lit(0.0), F.col("end.f"))
+    return ahead.select("horizon_days", F.date_add("last", F.col("horizon_days")).alias("target_day"), forecast_.alias("day_forecast"),
+                        F.greatest(F.lit(0.0), forecast_ - margin).alias("lower"), (forecast_ + margin).alias("upper"),
+                        F.col("end.total").alias("total_forecast"))
+
+
+DAILY_REVENUE_OUTLOOK_SQL = """
+WITH RECURSIVE d AS (SELECT CAST(order_ts AS DATE) AS day, SUM(revenue) AS y FROM retail_txns
+                     WHERE order_ts >= TIMESTAMP '1901-01-01' AND revenue IS NOT NULL GROUP BY 1),
+p AS (SELECT *, LAG(y) OVER (ORDER BY day) AS x FROM d),
+f AS (SELECT COUNT(*) AS n, MAX(day) AS last, arg_max(y, day) AS newest, regr_slope(y, x) AS phi, regr_intercept(y, x) AS c
+      FROM p HAVING COUNT(*) >= 5 AND MIN(x) < MAX(x)),
+e AS (SELECT 1.96 * SQRT(SUM(POW(y - c - phi * x, 2)) / (MAX(n) - 2)) * SQRT(1 + 1.0 / MAX(n)) AS m FROM p, f),
+s(k, v, total) AS (SELECT 0, newest, 0.0::DOUBLE FROM f
+                   UNION ALL SELECT k + 1, c + phi * v, total + GREATEST(0, c + phi * v) FROM s, f WHERE k < 365)
+SELECT k AS horizon_days, CAST(last + k AS DATE) AS target_day, GREATEST(0, v) AS day_forecast,
+       GREATEST(0, GREATEST(0, v) - m) AS lower, GREATEST(0, v) + m AS upper, total AS total_forecast
+FROM s, f, e WHERE k IN (7, 30, 90, 180, 365)
+"""
