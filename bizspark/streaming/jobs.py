@@ -1,17 +1,12 @@
 """Structured Streaming jobs over append-only sources.
 
-Every job reads a Parquet source as a stream (``readStream``), keeps its
-progress in a checkpoint folder and writes through ``foreachBatch`` sinks
-that are idempotent per micro-batch: a batch writes only under its own batch
-id (or checks the target before appending), so a restart that replays the
-last batch neither loses nor double-counts rows.
-
-Windowed counts and sessions run in update mode and the sink keeps every
-version of a changed window or session under its batch id; the current result
-is the newest version of each key. Append mode would only emit windows that
-the watermark has closed, so windows still open when the input ends would never
-appear; update mode keeps the final result complete while the watermark (for
-windows) or one record per user (for sessions) bounds the state.
+Every job reads a Parquet source as a stream (``readStream``) and keeps its progress and its
+state in a checkpoint folder, so a restart goes on where the last run stopped.
+
+Windows and sessions are appended to a table once, when they are closed. Those still open
+when a run ends are in the checkpointed state; a result reads them from there and adds them
+to the closed ones, without touching the table. Sinks other than files are idempotent: a
+batch writes only under its own batch id, so replaying it changes nothing.
 
 The watermark needs zone-aware timestamps; zone-less event times are cast to
 ``timestamp`` in the session time zone (UTC in sessions built by
@@ -24,7 +19,7 @@ import os
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,17 +57,19 @@ def _versioned_writer(path: str):
     return write
 
 
-def newest_versions(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Latest written version of every key of a versioned sink."""
-    df = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(*columns)
+def _append(rows: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
+    """Appends the rows of a stream to a Parquet table, each exactly once."""
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
+    _run(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint)
 
 
-# ----------------------------------------------------------------- windowed security counts
+def open_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame:
+    """``key, value`` of what a stateful operator of a stopped stream still holds."""
+    known = spark.read.format("state-metadata").load(checkpoint).where(F.col("operatorName") == operator)
+    return spark.read.format("statestore").option("operatorId", known.first()["operatorId"]).load(checkpoint)
 
-WINDOW_COLUMNS = ["window_start", "window_end", "action_norm", "events", "critical_events"]
 
+# ----------------------------------------------------------------- windowed security counts
 
 def security_window_counts(spark: SparkSession, source: DataFrame, out_dir: str,
                            late_after: str = "1 hour", delay: str = "2 hours") -> DataFrame:
@@ -92,24 +89,28 @@ def security_window_counts(spark: SparkSession, source: DataFrame, out_dir: str,
     windows = (counted.groupBy(F.window("et", "1 hour").alias("w"),
                                F.lower(F.trim(F.col("action"))).alias("action_norm"))
                .agg(F.count(F.lit(1)).alias("events"),
-                    count_if(F.lower(F.col("severity")).isin(CRITICAL_SEVERITIES)).alias("critical_events"))
-               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                       F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                       "action_norm", "events", "critical_events"))
-    sink = os.path.join(out_dir, "window_counts")
-    _run(windows.writeStream.outputMode("update").foreachBatch(_versioned_writer(sink)),
-         os.path.join(out_dir, "checkpoint_windows"))
+                    count_if(F.lower(F.col("severity")).isin(CRITICAL_SEVERITIES)).alias("critical_events")))
+
+    def shaped(df: DataFrame) -> DataFrame:
+        return df.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "action_norm", "events", "critical_events")
+
+    sink, checkpoint = os.path.join(out_dir, "window_counts"), os.path.join(out_dir, "checkpoint_windows")
+    closed = shaped(windows)
+    _append(closed, sink, checkpoint)
+    still_open = open_state(spark, checkpoint, "stateStoreSave").select(
+        F.col("key").cast("struct<w:struct<start:timestamp,end:timestamp>,action_norm:string>").alias("k"),
+        F.col("value").cast("struct<events:bigint,critical_events:bigint>").alias("v")).select("k.*", "v.*")
     late_rows = events.where(F.coalesce(late, F.lit(False))).groupBy().agg(
         F.count(F.lit(1)).alias("late_rows"))
     _run(late_rows.writeStream.outputMode("complete")
          .foreachBatch(_versioned_writer(os.path.join(out_dir, "late_rows"))),
          os.path.join(out_dir, "checkpoint_late"))
-    return newest_versions(spark, sink, ["window_start", "action_norm"], WINDOW_COLUMNS)
+    return spark.read.schema(closed.schema).parquet(sink).union(shaped(still_open))
 
 
 # ----------------------------------------------------------------- audit sessions
 
-SESSION_COLUMNS = ["user", "session_start", "session_end", "entries", "failures", "distinct_actions"]
 _SESSION_OUT = ("user string, start_us long, last_us long, entries long, failures long, "
                 "distinct_actions long")
 _SESSION_STATE = "start_us long, last_us long, entries long, failures long, actions string"
@@ -142,7 +143,6 @@ def _session_updates(gap_us: int, failure_statuses: list[str]):
             if isinstance(action, str):
                 actions.add(action)
             last = max(last, us)
-        out.append((user, start, last, entries, failures, len(actions)))
         state.update((start, last, entries, failures, _SEP.join(sorted(actions))))
         yield pd.DataFrame(out, columns=["user", "start_us", "last_us", "entries", "failures",
                                          "distinct_actions"])
@@ -155,10 +155,9 @@ def audit_sessions(spark: SparkSession, source: DataFrame, out_dir: str,
     """Per-user sessions (lower-cased e-mail) split by more than ``gap_minutes`` of inactivity.
 
     Each user's open session is the state of ``applyInPandasWithState`` (one
-    small record per user, whatever the number of events). Every batch emits
-    the sessions it closed and the current version of the open one; the sink
-    keeps versions by batch id and the result is the newest version of each
-    (user, start). The stream is expected in event-time order.
+    small record per user, whatever the number of events). A session is appended when the
+    user's next one begins; until then the result reads it from the state. The stream is
+    expected in event-time order.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     events = source.select(F.lower(F.col("user_email")).alias("user"),
@@ -166,15 +165,20 @@ def audit_sessions(spark: SparkSession, source: DataFrame, out_dir: str,
                            "action", "status")
     sessions = events.groupBy("user").applyInPandasWithState(
         _session_updates(gap_us, AUDIT_FAILURE_STATUSES), _SESSION_OUT, _SESSION_STATE,
-        "update", "NoTimeout")
-    shaped = sessions.select(
-        "user", F.timestamp_micros("start_us").cast("timestamp_ntz").alias("session_start"),
-        (F.timestamp_micros("last_us") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).cast("timestamp_ntz")
-        .alias("session_end"), "entries", "failures", "distinct_actions")
-    sink = os.path.join(out_dir, "sessions")
-    _run(shaped.writeStream.outputMode("update").foreachBatch(_versioned_writer(sink)),
-         os.path.join(out_dir, "checkpoint"))
-    return newest_versions(spark, sink, ["user", "session_start"], SESSION_COLUMNS)
+        "append", "NoTimeout")
+
+    def shaped(df: DataFrame) -> DataFrame:
+        return df.select(
+            "user", F.timestamp_micros("start_us").cast("timestamp_ntz").alias("session_start"),
+            (F.timestamp_micros("last_us") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).cast("timestamp_ntz")
+            .alias("session_end"), "entries", "failures", "distinct_actions")
+
+    sink, checkpoint = os.path.join(out_dir, "sessions"), os.path.join(out_dir, "checkpoint")
+    closed = shaped(sessions)
+    _append(closed, sink, checkpoint)
+    still_open = open_state(spark, checkpoint, "applyInPandasWithState").select("key.user", "value.groupState.*").withColumn(
+        "distinct_actions", F.when(F.col("actions") == "", 0).otherwise(F.size(F.split("actions", _SEP))).cast("long"))
+    return spark.read.schema(closed.schema).parquet(sink).union(shaped(still_open))
 
 
 # ----------------------------------------------------------------- KPI snapshots
@@ -245,22 +249,13 @@ def security_stream_load(spark: SparkSession, source: DataFrame, table_path: str
                          checkpoint: str) -> DataFrame:
     """Continuously load the security log into a table partitioned by event day.
 
-    Each batch is de-duplicated by log id, then anti-joined with the log ids
-    already stored in the event days it touches (copies share their event time,
-    hence their day), and appended. A replayed batch finds its rows already
-    stored and appends nothing, so restarts leave neither gaps nor copies.
+    The log ids seen so far are checkpointed state, for a copy may arrive in any later batch.
+    They are kept for good: a limit would let a late copy in, or drop a late row. Keep them on
+    the executors' disks with the RocksDB state store, as ``build_session`` does.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = spark.getActiveSession() or spark
-        rows = (batch.dropDuplicates(["log_id"])
-                .withColumn("action_norm", F.lower(F.trim(F.col("action"))))
-                .withColumn("severity_norm", F.lower(F.trim(F.col("severity"))))
-                .withColumn("event_day", F.to_date(F.col("event_time"))))
-        if _exists(s, table_path):
-            days = [r.event_day for r in rows.select("event_day").distinct().collect()]
-            stored = s.read.parquet(table_path).where(F.col("event_day").isin(days)).select("log_id")
-            rows = rows.join(stored, "log_id", "left_anti")
-        rows.write.mode("append").partitionBy("event_day").parquet(table_path)
-
-    _run(source.writeStream.foreachBatch(write), checkpoint)
-    return spark.read.parquet(table_path)
+    rows = (source.dropDuplicates(["log_id"])
+            .withColumn("action_norm", F.lower(F.trim(F.col("action"))))
+            .withColumn("severity_norm", F.lower(F.trim(F.col("severity"))))
+            .withColumn("event_day", F.to_date(F.col("event_time"))))
+    _append(rows, table_path, checkpoint, ["event_day"])
+    return spark.read.schema(rows.schema).parquet(table_path)

@@ -90,3 +90,19 @@ def test_streams_read_tables_of_part_files_and_later_arrivals(spark, odd_dir, sc
     assert taken() == 90
     rows.repartition(2).write.mode("append").parquet(path)
     assert taken() == 180
+
+
+def test_sessions_are_appended_once_when_closed(spark, odd_dir, scratch):
+    trail = read_table(spark, odd_dir, "audit_trail").where("user_email IS NOT NULL")
+    land, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(land)
+    closed = []
+    for src, dst in _land(trail, scratch, "audit_trail", "event_ts", 3):
+        os.link(src, os.path.join(land, os.path.basename(dst)))
+        got = jobs.audit_sessions(spark, jobs.stream_table(spark, land, "audit_trail", trail.schema, 1), out)
+        closed.append(spark.read.parquet(os.path.join(out, "sessions")))
+    want = security.user_activity_sessions(spark, odd_dir)
+    assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+    counts = [df.count() for df in closed]
+    assert 0 < counts[-1] < want.count()
+    assert closed[-1].select("user", "session_start").distinct().count() == counts[-1]
