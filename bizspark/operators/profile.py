@@ -212,5 +212,5 @@ def column_roles(profile: DataFrame) -> DataFrame:
     role = (F.when((F.col("type_class") == "temporal") | name_has(name, TIME_PARTS), "temporal")
             .when(last.isin(KEY_PARTS), F.when(many, "identifier").otherwise("dimension"))
             .when(numeric & ~name_has(name, LABEL_PARTS), "measure").otherwise("dimension"))
-    return profile.select("column_name", "data_type", "type_class", "row_count", "distinct_count",
+    return profile.select("column_name", "data_type", "type_class", "row_count", "null_pct", "distinct_count",
                           F.round(uniq, 4).alias("uniqueness"), role.alias("role"))

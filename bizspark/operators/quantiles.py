@@ -43,6 +43,11 @@ def _inside(x: Column, t: dict) -> Column:
     return cond
 
 
+def _at(values: Column, places: list[int]) -> Column:
+    """The elements at some places, so that the whole list never leaves its task."""
+    return F.transform(F.array(values), lambda v: F.array(*[F.get(v, F.lit(k)) for k in places]))[0]
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], *,
                     accuracy: int = 10000, collect_limit: int = 200_000,
                     max_rounds: int = 16) -> dict[str, dict]:
@@ -70,27 +75,29 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], *,
         pending = [k for k in targets if k not in values]
         if not pending:
             break
-        aggs, gathered = [], {}
+        aggs: list[Column] = []
+        gathered: dict[tuple, list[int]] = {}
         for j, (c, r) in enumerate(pending):
             t, x = targets[(c, r)], _clean(c)
             inside = F.when(_inside(x, t), x)
             if t["inside"] <= collect_limit:
                 # Ranks of one column inside the same interval share one gathered list.
-                key = (c, t["lo"], t["hi"])
-                if key not in gathered:
-                    gathered[key] = f"g{len(gathered)}"
-                    aggs.append(F.sort_array(F.collect_list(inside)).alias(gathered[key]))
+                gathered.setdefault((c, t["lo"], t["hi"]), []).append(r - t["below"])
             else:
                 q = (r - t["below"]) / max(t["inside"] - 1, 1)
                 eps = 2.0 / t["acc"]
                 aggs.append(F.percentile_approx(inside, [max(0.0, q - eps), min(1.0, q + eps)], t["acc"])
                             .alias(f"v{j}"))
+        for g, ((c, lo, hi), places) in enumerate(gathered.items()):
+            inside = F.when(_inside(_clean(c), {"lo": lo, "hi": hi}), _clean(c))
+            aggs.append(_at(F.sort_array(F.collect_list(inside)), places).alias(f"g{g}"))
         row = df.agg(*aggs).first()
+        found = {(*key, place): v for g, (key, places) in enumerate(gathered.items()) for place, v in zip(places, row[f"g{g}"])}
         proposals = {}
         for j, key in enumerate(pending):
             t = targets[key]
             if t["inside"] <= collect_limit:
-                values[key] = row[gathered[(key[0], t["lo"], t["hi"])]][key[1] - t["below"]]
+                values[key] = found[key[0], t["lo"], t["hi"], key[1] - t["below"]]
             else:
                 proposals[key] = tuple(row[f"v{j}"])
         if not proposals:

@@ -121,9 +121,7 @@ def catalogue_search(spark: SparkSession, data_dir: str, search: str | None = No
     """
     parts = []
     for name in CATALOG_TABLES:
-        prof = profile.column_profile(read_table(spark, data_dir, name))
-        roles = profile.column_roles(prof)
-        parts.append(roles.join(prof.select("column_name", "null_pct"), "column_name")
+        parts.append(profile.column_roles(profile.column_profile(read_table(spark, data_dir, name)))
                      .withColumn("table_name", F.lit(name)))
     cols = parts[0]
     for p in parts[1:]:

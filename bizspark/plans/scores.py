@@ -140,8 +140,7 @@ def analysis_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     counts a fifth of the score, by the share of rows its column fills.
     """
     df = _retail(spark, data_dir)
-    prof = profile.column_profile(df)
-    cols = profile.column_roles(prof).join(prof.select("column_name", "null_pct"), "column_name")
+    cols = profile.column_roles(profile.column_profile(df))
     money = [c for c in df.columns if metric_family(c) in MONEY_FAMILIES]
     needs = {
         "financial": (F.col("role") == "measure") & F.col("column_name").isin(money),

@@ -228,9 +228,7 @@ def target_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     times and mostly-null columns are never targets.
     """
     roles = profile.column_roles(profile.column_profile(_retail(spark, data_dir)))
-    prof = profile.column_profile(_retail(spark, data_dir)).select("column_name", "null_pct")
     has_time = roles.agg(F.max(F.col("role") == "temporal")).scalar()
-    r = roles.join(prof, "column_name")
     d = F.col("distinct_count")
     kind = (F.when(F.col("role").isin("identifier", "temporal") | (F.col("null_pct") > 50), None)
             .when(d == 2, "binary")
@@ -238,7 +236,7 @@ def target_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
             .when(F.col("role") == "measure", F.when(has_time, "series").otherwise("regression")))
     conf = (F.when(kind == "binary", 0.9).when(kind == "multiclass", 0.8).when(kind == "series", 0.85)
             .when(kind == "regression", 0.8) - F.col("null_pct") / 200.0)
-    return (r.withColumn("target_type", kind).where(F.col("target_type").isNotNull())
+    return (roles.withColumn("target_type", kind).where(F.col("target_type").isNotNull())
             .select("column_name", "target_type", "role", "distinct_count",
                     F.round(F.greatest(F.lit(0.5), conf), 2).alias("confidence")))
 
