@@ -126,6 +126,8 @@ def catalogue_search(spark: SparkSession, data_dir: str, search: str | None = No
     cols = parts[0]
     for p in parts[1:]:
         cols = cols.unionByName(p)
+    output_root(spark)
+    cols = cols.checkpoint()
     rules = rules_table(spark).where(F.col("rule_set") == "domain")
     domains = (match_keywords(cols.select("table_name", "column_name"), "column_name", rules)
                .groupBy("table_name", "label").agg(F.count(F.lit(1)).alias("n")))
