@@ -16,12 +16,15 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizspark.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+# What a passage must share with an item: of its BM25 score, its question's shingles, its answer's words.
+LEAST, OVERLAP, ANSWER_OVERLAP = 0.7, 0.8, 0.5
 # Items in a block, and the most blocks of an index; beyond that, blocks grow.
 BLOCK_ITEMS = 8
 MOST_BLOCKS = 256
@@ -146,8 +149,19 @@ class ItemIndex:
         return best
 
 
-def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.7,
-                 overlap: float = 0.8, answer_overlap: float = 0.5) -> DataFrame:
+def _shared_indexes(items: DataFrame) -> Iterator[Broadcast]:
+    """Indexes that together hold all items, each of bounded size and sent to the executors."""
+    items = items.select(F.col("item_id").cast("long"), "question", "answer")
+    size = items.agg(F.sum(F.coalesce(F.octet_length("question"), F.lit(0))
+                           + F.coalesce(F.octet_length("answer"), F.lit(0)))).first()[0] or 0
+    passes = 1 + size // PASS_BYTES
+    for k in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect()
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part]))
+
+
+def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", least: float = LEAST,
+                 overlap: float = OVERLAP, answer_overlap: float = ANSWER_OVERLAP) -> DataFrame:
     """Documents that contain benchmark items.
 
     ``items`` has ``item_id, question, answer``. Returns ``key, item_id, score,
@@ -158,18 +172,10 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     and matches nothing. Null and empty texts match nothing; equal item ids count as one;
     repeated documents get a row each; without items or documents there are no rows.
     """
-    spark = docs.sparkSession
-    items = items.select(F.col("item_id").cast("long"), "question", "answer")
-    size = items.agg(F.sum(F.coalesce(F.octet_length("question"), F.lit(0))
-                           + F.coalesce(F.octet_length("answer"), F.lit(0)))).first()[0] or 0
-    passes = 1 + size // PASS_BYTES
     schema = f"{key} {docs.schema[key].dataType.simpleString()}, item_id long, score double, " \
              "question_overlap double, answer_overlap double"
     found = None
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect()
-        shared = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in part]))
-
+    for shared in _shared_indexes(items):
         def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = []
@@ -191,9 +197,23 @@ def question_and_answer(benchmark: DataFrame) -> DataFrame:
         F.when(~whole, F.regexp_extract("text", cut, 2)).alias("answer"))
 
 
-def without_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those that contain a benchmark item."""
-    return docs.join(contaminated(docs, items, key, text).select(key).distinct(), key, "left_anti").select(*docs.columns)
+def _is_free(text: Column, shared: Broadcast, least: float, overlap: float, answer_overlap: float) -> Column:
+    @F.pandas_udf("boolean")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([not shared.value.matches(t, least, overlap, answer_overlap) for t in texts], dtype=bool)
+    return of(text)
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", least: float = LEAST,
+                         overlap: float = OVERLAP, answer_overlap: float = ANSWER_OVERLAP) -> DataFrame:
+    """``docs`` without the rows whose text contains a benchmark item, as ``contaminated`` finds them.
+
+    Each row is judged by its own text, so documents need no key and aren't shuffled.
+    """
+    for shared in _shared_indexes(items):
+        docs = docs.where(_is_free(F.col(text), shared, least, overlap, answer_overlap))
+    return docs
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,10 +144,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The mix itself: each taken document as many times as it is taken, numbered by ``copy_number``."""
-    taken = mix_sources(docs, key=key, text=text).where("taken > 0").select(key, "copies").dropDuplicates([key])
-    return docs.join(taken, key).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy_number"))
+    """The mix itself: each taken document as many times as it is taken, numbered by ``copy_number``.
+
+    Rows that share a key, or have none, are all taken as often as the least taken of them.
+    A column of ``docs`` named ``copy_number`` is replaced.
+    """
+    taken = (mix_sources(docs, key=key, text=text).where("size > 0").groupBy(F.col(key).alias("taken_key"))
+             .agg(F.min("copies").alias("times")).where("times > 0"))
+    words = F.coalesce(docs[text].rlike(NOT_SPACE), F.lit(False))
+    return docs.join(taken, docs[key].eqNullSafe(taken["taken_key"])).where(words).select(
+        *(docs[c] for c in docs.columns if c.lower() != "copy_number"),
+        F.explode(F.sequence(F.lit(1), taken["times"])).alias("copy_number"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

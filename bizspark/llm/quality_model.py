@@ -118,12 +118,14 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
           most: int = TRAINING_DOCUMENTS) -> AttentionModel | None:
     """A model fitted to at most ``most`` labelled documents, or None unless both labels occur.
 
-    Null labels are ignored. The features of the picked documents are collected, not their texts.
+    Null labels are ignored; of rows that repeat a key, one counts. The features of the picked
+    documents are collected, not their texts.
     """
     picked = (labels.select(key, label).dropna().dropDuplicates([key])
               .orderBy(F.xxhash64(key), key).limit(most))
     rows = (docs.select(key, text).join(F.broadcast(picked), key)
-            .select(key, label, _features_column(F.col(text)).alias("f")).collect())
+            .select(key, label, _features_column(F.col(text)).alias("f"))
+            .groupBy(key, label).agg(F.min("f").alias("f")).collect())
     rows.sort(key=lambda r: r[key])
     if len({r[label] for r in rows}) < 2:
         return None
@@ -163,7 +165,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those scored as poor."""
+    """``docs`` without those scored as poor; all stay if there are no usable labels."""
     model = train(docs, labels.where(~held_out(key)), key, text)
     return docs.where(score(F.col(text), model) >= KEEP_FROM)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -82,15 +83,26 @@ def _near_values(segment: int, value: Column, flips: list[int]) -> Column:
                        lambda flip: F.struct(F.lit(segment).alias("k"), value.bitwiseXOR(flip).alias("v")))
 
 
-def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = 3) -> DataFrame:
+def fewest_rows(fingerprints: int, max_bits: int = MAX_BITS) -> int:
+    """The number of segments, three or two, that costs fewer lookups and chance matches.
+
+    Three short segments need few lookups each, but a lookup meets more strangers the more
+    fingerprints are stored. From some tens of millions on, two long ones are cheaper.
+    """
+    def rows(count: int) -> float:
+        return sum(comb(width, r) * (1 + fingerprints / 2 ** width)
+                   for _, width, radius in _segments(count, max_bits) for r in range(radius + 1))
+    return min((3, 2), key=rows)
+
+
+def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, segments: int | None = None) -> DataFrame:
     """All pairs ``a < b`` of distinct fingerprints that differ in 1 to ``max_bits`` bits.
 
-    ``prints`` has one column of distinct 64-bit fingerprints. Three segments keep the
-    chance matches of a segment below one per lookup up to some two million
-    fingerprints; two segments serve billions, for about ten times the lookups. Either
-    finds every pair.
+    ``prints`` has one column of distinct 64-bit fingerprints. Any number of segments finds
+    every pair; unless given, the number with the least work is taken.
     """
     name = prints.columns[0]
+    segments = segments or fewest_rows(prints.count(), max_bits)
     stored, asked = [], []
     for k, (shift, width, radius) in enumerate(_segments(segments, max_bits)):
         value = F.shiftrightunsigned(F.col(name), shift).bitwiseAND(F.lit((1 << width) - 1))
@@ -104,7 +116,7 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = 3)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
-                    max_bits: int = MAX_BITS, segments: int = 3) -> DataFrame:
+                    max_bits: int = MAX_BITS, segments: int | None = None) -> DataFrame:
     """One row per document: ``key, fingerprint, component_id``.
 
     ``component_id`` is the smallest key reachable over links of at most ``max_bits``
@@ -124,10 +136,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the document of the smallest key of each near-duplicate group."""
-    groups = near_duplicates(docs, key, text)
-    firsts = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(firsts, key, "left_semi").select(*docs.columns)
+    """``docs`` with the document of the smallest key of each near-duplicate group.
+
+    Rows that repeat both key and text stay once. Of different texts under one key, all stay
+    if one of them does. Rows without a key stay, for no group can be named by them.
+    """
+    first = F.bool_or(F.col(key) == F.col("component_id")).alias("first")
+    groups = saved(near_duplicates(docs, key, text).groupBy(key).agg(first, F.count("*").alias("n")))
+    kept = docs.join(groups.where("NOT first OR (first AND n > 1)").select(key), key, "left_anti").select(*docs.columns)
+    repeated = groups.where("first AND n > 1").select(key)
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, key, "left_semi").select(*docs.columns).dropDuplicates([key, text]))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

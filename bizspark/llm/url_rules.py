@@ -51,7 +51,7 @@ def matching_rules(addresses: DataFrame, rules: Iterable[tuple[str, str, str]])
     rule = F.concat("rule_host", "rule_path")
     return (addresses.select("url", path(F.col("url")).alias("path"), F.explode(domains).alias("rule_host"))
             .join(table, "rule_host").where(F.col("path").startswith(F.col("rule_path")))
-            .groupBy("url").agg(F.max_by(F.struct(rule.alias("rule"), "ruled"), F.length(rule)).alias("r")).select("url", "r.*"))
+            .groupBy("url").agg(F.max_by(F.struct(rule.alias("rule"), "ruled"), F.struct(F.length(rule), rule)).alias("r")).select("url", "r.*"))
 
 
 def judge(pages: DataFrame, rules: Iterable[tuple[str, str, str]], links: DataFrame, key: str = "page_id",

@@ -61,7 +61,7 @@ def test_near_duplicates_match_all_pairs(spark):
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
     assert len(links) > 20
     want = {(k, f"{prints[k]:016x}", c) for k, c in least_reachable(prints, links).items()}
-    for segments in (2, 3, 4):
+    for segments in (None, 2, 3, 4):
         assert set(map(tuple, simhash.near_duplicates(docs, segments=segments).collect())) == want
     kept = simhash.without_near_duplicates(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {c for _, _, c in want}
@@ -77,6 +77,10 @@ def test_segments_find_every_close_pair():
             assert any(sum(s <= b < s + w for b in flips) <= r for s, w, r in segments)
 
 
+def test_more_fingerprints_take_longer_segments():
+    assert [simhash.fewest_rows(n) for n in (0, 10**6, 10**7, 10**8, 10**10)] == [3, 3, 3, 2, 2]
+
+
 def test_benchmark_items_are_found_in_long_texts_only_where_they_are(spark):
     items = [(k, sentence(20 + 3 * k, 1000 + k), sentence(4, 2000 + k)) for k in range(30)] + [(90, "", None), (91, "too short", None)]
     join = lambda k: f"{items[k][1]} {items[k][2]}"
