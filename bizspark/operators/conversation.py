@@ -123,37 +123,63 @@ def decision_modes(chat: DataFrame) -> DataFrame:
     return pattern_labels(chat, patterns.DECISION_MODES, default="summarize", label_name="mode")
 
 
+# Words of a question whose matches set the score that others must reach.
+RARE_WORDS = 3
+
+
 def tokens(text: Column) -> Column:
     """Distinct runs of [a-z0-9_] in the lower-cased text."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0))
 
 
+def rarest_first(queries: DataFrame, postings: DataFrame) -> DataFrame:
+    """``qc, words``: the words of each token set that some document has, rarest first."""
+    counts = postings.groupBy("t").agg(F.count(F.lit(1)).alias("n"))
+    return (queries.select("qc", F.explode("qc").alias("t")).join(counts, "t").groupBy("qc")
+            .agg(F.array_sort(F.collect_list(F.struct("n", "t")))["t"].alias("words")))
+
+
+def shared_words(words: DataFrame, postings: DataFrame) -> DataFrame:
+    """``qc, dc, score`` for every document class that has one of a query's ``words``; all shared words score."""
+    return (words.select("qc", F.explode("words").alias("t")).join(postings, "t").select("qc", "dc").distinct()
+            .withColumn("score", F.size(F.array_intersect("qc", "dc"))))
+
+
+def ranked(words: DataFrame, postings: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents that have one of a query's ``words``, ranked by shared words, then key."""
+    best = Window.partitionBy("qc").orderBy(F.col("score").desc(), F.col("d").asc())
+    return shared_words(words, postings).join(members, "dc").withColumn("rank", F.row_number().over(best))
+
+
+def needed_words(words: DataFrame, postings: DataFrame, members: DataFrame, top_k: int) -> DataFrame:
+    """``words`` without the commonest ones that can't bring a document into the top k by themselves."""
+    least = (ranked(words.withColumn("words", F.slice("words", 1, RARE_WORDS)), postings, members)
+             .where(F.col("rank") == top_k).select("qc", F.col("score").alias("least")))
+    spare = F.coalesce("least", F.lit(1)) - 1
+    return words.join(least, "qc", "left").select("qc", F.slice("words", F.lit(1), F.size("words") - spare).alias("words"))
+
+
 def retrieve(queries: DataFrame, docs: DataFrame, *, query_key: str, query_text: str,
              doc_key: str, doc_text: str, top_k: int = 10) -> DataFrame:
     """Top-k documents per query by the number of distinct shared tokens, ties by document key.
 
     Texts with the same token set score the same against everything, so both
-    sides are first reduced to token-set classes (keyed by the sorted set itself): a document class keeps only
+    sides are first reduced to token-set classes: a document class keeps only
     its ``top_k`` smallest keys (no other member can ever be ranked), and a
-    query class is scored once for all its queries. The classes are exploded
-    into (class, token) postings and joined on token; the pair counts are a
-    partial aggregate, and ``row_number() <= k`` per query class keeps the top
-    rows of each partition before the final shuffle. Every class pair sharing
-    a token is scored, so the result is exact.
+    query class is scored once for all its queries.
+
+    Common words would pair nearly everything with everything. So the rarest words of a
+    query come first: what they find gives a score that the last of the top k has at
+    least. A document that shares only fewer words than that can't be ranked, so the
+    query's commonest words, one fewer than that score, need no lookup. The result is exact.
     """
-    qt = queries.select(F.col(query_key).alias("q"), F.array_sort(tokens(F.col(query_text))).alias("ts"))
-    dt = docs.select(F.col(doc_key).alias("d"), F.array_sort(tokens(F.col(doc_text))).alias("ts"))
-    dclass = dt.withColumn("dc", F.col("ts"))
+    qt = queries.select(F.col(query_key).alias("q"), F.array_sort(tokens(F.col(query_text))).alias("qc"))
+    dt = docs.select(F.col(doc_key).alias("d"), F.array_sort(tokens(F.col(doc_text))).alias("dc"))
     first_k = Window.partitionBy("dc").orderBy("d")
-    members = (dclass.withColumn("m", F.row_number().over(first_k)).where(F.col("m") <= top_k)
-               .select("dc", "d"))
-    dpost = dclass.select("dc").distinct().select("dc", F.explode("dc").alias("t"))
-    qclass = qt.withColumn("qc", F.col("ts"))
-    qpost = qclass.select("qc").distinct().select("qc", F.explode("qc").alias("t"))
-    scores = (qpost.join(dpost, "t").groupBy("qc", "dc")
-              .agg(F.count(F.lit(1)).cast("int").alias("score")))
-    cand = scores.join(members, "dc")
-    w = Window.partitionBy("qc").orderBy(F.col("score").desc(), F.col("d").asc())
-    top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_k)
-    return (qclass.select("q", "qc").join(top, "qc")
+    members = dt.withColumn("m", F.row_number().over(first_k)).where(F.col("m") <= top_k).select("dc", "d")
+    postings = dt.select("dc").distinct().select("dc", F.explode("dc").alias("t"))
+    words = rarest_first(qt.select("qc").distinct(), postings)
+    needed = needed_words(words, postings, members, top_k)
+    top = ranked(needed, postings, members).where(F.col("rank") <= top_k)
+    return (qt.join(top, "qc")
             .select(F.col("q").alias(query_key), F.col("rank").cast("int"), F.col("d").alias(doc_key), "score"))

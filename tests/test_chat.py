@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 
 import pandas as pd
@@ -182,3 +183,26 @@ def test_kpi_changes_across_month_buckets(spark, scratch):
         want[(name, s, v)] = last.get(name, None) if name in last else None
         last[name] = v
     assert len(got) == len(flat) and got == want
+
+
+def test_retrieval_is_exact_and_leaves_common_words_out(spark):
+    """Made-up questions with a few very common words and many rare ones."""
+    rng = random.Random(6)
+    text = lambda: " ".join({f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(14)})
+    docs, questions = {k: text() for k in range(1500)}, {k: text() for k in range(60)} | {90: "", 91: "w1", 92: "unheard"}
+    frame = lambda rows: spark.createDataFrame(list(rows.items()), "k long, text string")
+    got = conversation.retrieve(frame(questions).withColumnRenamed("k", "q"), frame(docs), query_key="q", query_text="text",
+                                doc_key="k", doc_text="text").collect()
+    want = set()
+    for q, words in questions.items():
+        scores = sorted((-len(set(words.split()) & set(d.split())), k) for k, d in docs.items())
+        want |= {(q, rank, k, -s) for rank, (s, k) in enumerate(scores[:10], 1) if s < 0}
+    assert {tuple(r) for r in got} == want
+
+    sets = lambda rows, name: frame(rows).select("k", F.array_sort(conversation.tokens(F.col("text"))).alias(name))
+    members = sets(docs, "dc").select("dc", F.col("k").alias("d"))
+    postings = members.select("dc").distinct().select("dc", F.explode("dc").alias("t"))
+    words = conversation.rarest_first(sets(questions, "qc").select("qc").distinct(), postings)
+    needed = conversation.needed_words(words, postings, members, 10)
+    looked_up = lambda some: some.select(F.explode("words").alias("t")).join(postings, "t").count()
+    assert looked_up(needed) < looked_up(words) / 2
