@@ -141,8 +141,10 @@ class ItemIndex:
                 continue
             for item, score in self.search(terms.tolist(), least - 1e-6):
                 key, question, answer = self.items[item]
-                asked, said = shingles(words_of(question)), set(words_of(answer))
-                q = len(asked & shingles(words[start:end])) / len(asked) if asked else 1.0
+                asked, said = words_of(question), set(words_of(answer))
+                size = min(SHINGLE_WORDS, len(asked))
+                asked = shingles(asked, size)
+                q = len(asked & shingles(words[start:end], size)) / len(asked) if asked else 1.0
                 a = len(said.intersection(words[start:end])) / len(said) if said else 1.0
                 if q >= overlap and a >= answer_overlap:
                     best[key] = max(best.get(key, (0.0,)), (score, q, a))
@@ -167,8 +169,8 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     ``items`` has ``item_id, question, answer``. Returns ``key, item_id, score,
     question_overlap, answer_overlap`` for each document and item where some passage reaches
     the BM25 share ``least``, holds ``overlap`` of the question's five-word shingles and
-    ``answer_overlap`` of the answer's words. A null or empty question or answer has nothing to
-    share and passes its check. An item of fewer than five words is too common to prove a leak
+    ``answer_overlap`` of the answer's words. A question of fewer than five words is one shingle.
+    A null or empty question or answer has nothing to share and passes its check. An item of fewer than five words is too common to prove a leak
     and matches nothing. Null and empty texts match nothing; equal item ids count as one;
     repeated documents get a row each; without items or documents there are no rows.
     """

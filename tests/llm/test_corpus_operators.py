@@ -106,6 +106,14 @@ def test_wand_finds_all_items_over_the_threshold():
             assert {i for i, _ in index.search(terms, least)} == {i for i, s in scores.items() if s >= least}
 
 
+def test_short_question_with_a_long_answer_is_found():
+    answer = sentence(20, 7)
+    index = decontaminate.ItemIndex([(1, "Who was Brindle?", answer), (2, "Why?", sentence(20, 8)), (3, sentence(20, 9), None)])
+    found = lambda text: set(index.matches(f"{sentence(70, 10)} {text} {sentence(70, 11)}", 0.7, 0.8, 0.5))
+    assert found(f"Who was Brindle? {answer}") == {1} and found(f"Why? {sentence(20, 8)}") == {2}
+    assert found(f"Brindle was who? {answer}") == set()
+
+
 def test_benchmark_of_no_items_finds_nothing(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
