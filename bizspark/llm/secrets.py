@@ -30,10 +30,20 @@ _SHAPES = {
 }
 
 _QUOTED = r'''"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+\''''
+# A string with an optional prefix (b"", rb"", f"", u8"", @""), or a name.
+_TERM = rf'''(?:(?:[BbFfLRrUu]{{1,2}}|u8|[@$]{{1,2}})?(?:{_QUOTED})|[A-Za-z_][\w.]*+)'''
+_BARE = r'''[^\s"',;(){}\[\]<>]'''
+# ``: str``, ``: Optional[str]``, ``: str | None``, ``: &'static str`` or `` string`` before an equals sign.
+_TYPE = (
+    r'''(?:[?!]?[ \t]*+:[ \t]*+(?:&(?:'\w++[ \t]++)?)?[A-Za-z_][\w.]*+(?:\[[^\n="]{0,200}\]|<[^\n="]{0,200}>)?'''
+    r'''(?:[ \t]*+\|[ \t]*+[A-Za-z_][\w.\[\]]*+)*+|[ \t]++string)(?=[ \t]++=(?!=)|=[ \t]*+\w{0,2}["'])''')
 _PAIR = re.compile(
-    rf'''(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+'''
-    rf'''(?P<value>(?:{_QUOTED})(?:[ \t]*+\+[ \t]*+(?:{_QUOTED}))*+|[^\s"',;(){{}}\[\]<>]++)''', re.ASCII)
+    rf'''(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?(?:{_TYPE})?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+'''
+    rf'''(?P<value>{_TERM}(?:[ \t]*+\+[ \t]*+{_TERM})*(?:(?<=["'])|(?!{_BARE}))|(?P<bare>{_BARE}++))''', re.ASCII)
 _STRING = re.compile(_QUOTED)
+_TERMS = re.compile(_TERM, re.ASCII)
+# Pieces that a constant passes on, the last ones; text built up line by line has no end of them.
+MOST_PIECES = 64
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 # How strongly a part of a name says that its value is secret; two parts add up.
@@ -65,30 +75,39 @@ def assigned_secrets(text: str, least: float = 0.6) -> list[tuple[int, int]]:
     """Spans of literals that end up in a sensitive name.
 
     ``name = "literal"``, ``name: literal``, ``"name": "literal"``, ``name := literal`` and
-    strings joined by ``+`` are read. A bare value that names an earlier constant passes
-    that constant's literal on.
+    ``name: type = "literal"`` are read, with string prefixes. The value may join strings and
+    names by ``+``; names of earlier constants pass their literals on. If the joined text looks
+    like a secret, all its pieces are listed, else those that do.
     """
     known: dict[str, list[tuple[int, int, str]]] = {}
     found: dict[tuple[int, int], float] = {}
     for m in _PAIR.finditer(text):
-        start, value = m.start("value"), m["value"]
-        if value[0] in "\"'":
-            parts = [(start + s.start() + 1, start + s.end() - 1) for s in _STRING.finditer(value)]
-            literals = [(parts[0][0], parts[-1][1], "".join(text[a:b] for a, b in parts))]
-        else:
-            value = value.rstrip(".:")
-            literals = known.get(value) or ([(start, start + len(value), value)] if re.search("[0-9]", value) else [])
-        known[m["name"]] = literals
-        name = _name_score(m["name"])
+        terms = [m.span("bare")] if m["bare"] else [t.span() for t in _TERMS.finditer(text, *m.span("value"))]
+        quoted = any(text[b - 1] in "\"'" for _, b in terms)
+        literals: list[tuple[int, int, str]] = []
+        follows = False
+        for a, b in terms:
+            if text[b - 1] in "\"'":
+                a, b = _STRING.search(text, a, b).start() + 1, b - 1
+                before = literals.pop() if follows else (a, a, "")
+                literals.append((before[0], b, before[2] + text[a:b]))
+                follows = True
+            else:
+                term, follows = text[a:b].rstrip(".:"), False
+                own = [(a, a + len(term), term)] if not quoted and re.search("[0-9]", term) else []
+                literals += known.get(term) or own
+        known[m["name"]] = literals = [x for x in literals if x[2]][-MOST_PIECES:]
+        name = min(1.0, _name_score(m["name"]))
+        whole = _literal_score("".join(x[2] for x in literals)) if name else 0.0
         for a, b, literal in literals if name else ():
-            found[a, b] = max(found.get((a, b), 0.0), min(1.0, name) * _literal_score(literal))
+            found[a, b] = max(found.get((a, b), 0.0), name * max(whole, _literal_score(literal)))
     return sorted(span for span, score in found.items() if score >= least)
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret by start, then kind; code points, end exclusive.
 
-    A named literal is listed only where no shape covers it.
+    A named literal is listed unless a shape covers all of it.
     """
     spans = [("assign", m.start(), m.end()) for m in _SHAPES["assign"].finditer(text) if len(m[1]) >= 6]
     spans += [("access", m.start(), m.end()) for m in _SHAPES["access"].finditer(text) if len(m[0]) >= 20]
@@ -102,7 +121,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     for a, b in assigned_secrets(text):
         while k < len(covered) and covered[k][1] <= a:
             k += 1
-        if k == len(covered) or covered[k][0] >= b:
+        if k == len(covered) or a < covered[k][0] or covered[k][1] < b:
             spans.append(("named", a, b))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
