@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: every row of ``docs`` as a struct, with a number of its own.
+
+    The rows are stored as Parquet in a new folder, so their numbers stay the same however
+    often they are read.
+    """
+    spark = docs.sparkSession
+    path = os.path.join(output_root(spark), "numbered", uuid.uuid4().hex)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The connected component of every vertex of an undirected graph.
 

@@ -14,10 +14,10 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizspark.llm.common import NOT_SPACE, saved
+from bizspark.llm.common import NOT_SPACE, numbered, saved
 from bizspark.sources.tables import read_table
 
 # Sources are named by whoever sets their weights, so their list fits the driver.
@@ -70,7 +70,7 @@ def settle(sizes: np.ndarray, parts: np.ndarray, rng: np.random.Generator) -> tu
 def _bucket(seed: int, level: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Settles one bucket; on the last level its open document as well, by a draw."""
     def settled(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["place", "id", "size"], kind="stable", ignore_index=True)
+        group = group.sort_values(["place", "size"], kind="stable", ignore_index=True)
         rng = np.random.default_rng([seed, level, int(group["rank"][0]), int(group["bucket"][0])])
         part, held = settle(group["size"].to_numpy(), group["part"].to_numpy(), rng)
         if last:
@@ -81,10 +81,24 @@ def _bucket(seed: int, level: int, last: bool) -> Callable[[pd.DataFrame], pd.Da
     return settled
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``place``, a hash that differs between rows even where ``same`` doesn't.
+
+    Rows of one ``same`` are numbered within each partition, after those of the partitions
+    before it. So no task gets them all, and the hashes don't depend on the partitions.
+    """
+    before = Window.partitionBy("same").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy("same", "split").agg(F.count("*").alias("n")).select(
+        "same", "split", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    own = F.row_number().over(Window.partitionBy("same", "split").orderBy("id"))
+    return rows.withColumn("own", own).join(earlier, ["same", "split"]).select(
+        "id", "source", "size", F.xxhash64("same", F.col("own") + F.col("earlier")).alias("place"))
+
+
 def mix(docs: DataFrame, sizes: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` with ``copies``, the number of times to take each row.
 
-    ``docs`` has ``id``, ``source`` and ``size``; ``sizes`` has one row per source with
+    ``docs`` has ``id``, ``source``, ``size`` and ``place``, a hash of its own; ``sizes`` has one row per source with
     ``source``, ``rank`` (a number of its own), ``rows``, ``source_size`` and ``target``.
     """
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -95,8 +109,8 @@ def mix(docs: DataFrame, sizes: DataFrame, seed: int = 0) -> DataFrame:
     done = [rows.where(certain).select(*keep, F.col("whole").alias("copies"))]
     buckets = F.ceil(F.col("rows") / BUCKET_ROWS)
     left = rows.where(~certain).select(
-        *keep, "rank", "whole", "part", F.xxhash64("id", "size").alias("place"),
-        F.pmod(F.xxhash64("id", F.lit(seed)), buckets).cast("long").alias("bucket"))
+        *keep, "rank", "whole", "part", "place",
+        F.pmod(F.xxhash64("place", F.lit(seed)), buckets).cast("long").alias("bucket"))
     count = max([1, *(-(-r["rows"] // BUCKET_ROWS) for r in sizes.select("rows").toLocalIterator())])
     level = 0
     while True:
@@ -116,7 +130,8 @@ def mix(docs: DataFrame, sizes: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-                key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0) -> DataFrame:
+                key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0,
+                row: str | None = None) -> DataFrame:
     """How often to take each document so that sources reach their shares of the mix.
 
     Sources in code point order, null last, get ``weights`` in turn. The mix has ``share``
@@ -124,11 +139,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     rounded up. Returns ``key, size, source_size, target, copies, taken`` with one row per
     row of ``docs``; sizes and ``taken`` are in words. Null and empty texts have size 0 and
     take nothing; repeated rows count each; other columns aren't read; no documents give no
-    rows. The same documents give the same mix, however they are partitioned.
+    rows. The same documents give the same mix, however they are partitioned. With ``row``, that column is returned in
+    place of ``key``.
     """
     spark = docs.sparkSession
     sized = saved(docs.select(
-        F.col(key).alias("id"), F.col(source).cast("string").alias("source"),
+        F.col(row or key).alias("id"), F.col(source).cast("string").alias("source"),
+        F.xxhash64(key, F.xxhash64(source), text).alias("same"), F.spark_partition_id().alias("split"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(f"{NOT_SPACE}++")), F.lit(0)).cast("long").alias("size")))
     totals = (sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
               .orderBy(F.col("source").asc_nulls_last()).take(MAX_SOURCES + 1))
@@ -139,22 +156,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     table = spark.createDataFrame(
         [(r["source"], k, r["rows"], r["size"], t) for k, (r, t) in enumerate(zip(totals, wanted))],
         "source string, rank long, rows long, source_size long, target double")
-    return mix(sized, table, seed).select(
-        F.col("id").alias(key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+    return mix(_placed(sized), table, seed).select(
+        F.col("id").alias(row or key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The mix itself: each taken document as many times as it is taken, numbered by ``copy_number``.
 
-    Rows that share a key, or have none, are all taken as often as the least taken of them.
-    A column of ``docs`` named ``copy_number`` is replaced.
+    Each row is taken as often as the mix asks for, also where keys repeat or are missing. A column of ``docs`` named ``copy_number`` is replaced.
     """
-    taken = (mix_sources(docs, key=key, text=text).where("size > 0").groupBy(F.col(key).alias("taken_key"))
-             .agg(F.min("copies").alias("times")).where("times > 0"))
-    words = F.coalesce(docs[text].rlike(NOT_SPACE), F.lit(False))
-    return docs.join(taken, docs[key].eqNullSafe(taken["taken_key"])).where(words).select(
-        *(docs[c] for c in docs.columns if c.lower() != "copy_number"),
-        F.explode(F.sequence(F.lit(1), taken["times"])).alias("copy_number"))
+    rows, doc = numbered(docs), F.col("doc")
+    taken = mix_sources(rows.select("row", doc[key].alias("key"), doc["source"].alias("source"), doc[text].alias("text")),
+                        key="key", row="row").where("size > 0 AND copies > 0").select("row", "copies")
+    return rows.join(taken, "row").select(
+        *(doc[c].alias(c) for c in docs.columns if c.lower() != "copy_number"),
+        F.explode(F.sequence(F.lit(1), "copies")).alias("copy_number"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

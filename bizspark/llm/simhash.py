@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizspark.llm.common import connected_components, saved
+from bizspark.llm.common import connected_components, numbered, saved
 from bizspark.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -136,18 +136,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the document of the smallest key of each near-duplicate group.
+    """``docs`` with one row of each near-duplicate group: that of the smallest key.
 
-    Rows that repeat both key and text stay once. Of different texts under one key, all stay
-    if one of them does. Rows without a key stay, for no group can be named by them.
+    Each row is judged by itself, so keys may repeat or be missing. A row without a key stays
+    only if no row of its group has one; among equal keys a hash of the text decides.
     """
-    first = F.bool_or(F.col(key) == F.col("component_id")).alias("first")
-    groups = saved(near_duplicates(docs, key, text).groupBy(key).agg(first, F.count("*").alias("n")))
-    kept = docs.join(groups.where("NOT first OR (first AND n > 1)").select(key), key, "left_anti").select(*docs.columns)
-    repeated = groups.where("first AND n > 1").select(key)
-    if repeated.isEmpty():
-        return kept
-    return kept.union(docs.join(repeated, key, "left_semi").select(*docs.columns).dropDuplicates([key, text]))
+    rows = numbered(docs)
+    name, body = F.col("doc")[key], F.col("doc")[text]
+    order = F.struct(name.isNull().alias("unnamed"), name.alias("name"), F.xxhash64(body).alias("hash"), "row")
+    groups = near_duplicates(rows.select(order.alias("id"), body.alias("text")), "id", "text")
+    later = groups.where("id.row != component_id.row").select("id.row")
+    return rows.join(later, "row", "left_anti").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,3 +175,29 @@ def test_mix_comes_near_targets_and_repeats(spark, monkeypatch):
     assert sorted(map(tuple, out)) == sorted(map(tuple, mixing.mix_sources(docs.repartition(7)).collect()))
     assert mixing.mixed_documents(docs).count() == sum(r.copies for r in out if r.size)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_rows_without_a_key_are_mixed_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 16)
+    rows = [(None if k % 3 else k % 30, "ab"[k % 2], "w " * (5 + k % 7)) for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    out = mixing.mix_sources(docs).collect()
+    mixed = mixing.mixed_documents(docs).collect()
+    for name in "ab":
+        target = next(r.target for r in out if r.source_size == sum(len(t) // 2 for _, s, t in rows if s == name))
+        assert abs(sum(len(r.text) // 2 for r in mixed if r.source == name) - target) <= 11
+    assert sorted(map(str, out)) == sorted(map(str, mixing.mix_sources(docs.repartition(7)).collect()))
+
+
+def test_equal_rows_get_places_of_their_own(spark):
+    rows = spark.range(0, 1000, 1, 5).select(
+        F.lit(None).cast("long").alias("id"), F.lit("a").alias("source"), F.lit(3).alias("size"), F.lit(7).alias("same"),
+        F.spark_partition_id().alias("split"))
+    assert mixing._placed(rows).select("place").distinct().count() == 1000
+
+
+def test_copies_without_a_key_go(spark):
+    rows = [(None, sentence(50, 1)), (None, sentence(50, 1)), (4, sentence(50, 2)), (None, sentence(50, 2)),
+            (5, sentence(50, 3)), (5, sentence(50, 3)), (5, sentence(50, 4)), (3, sentence(50, 4))]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({rows[k] for k in (0, 2, 4, 7)}, key=str)
