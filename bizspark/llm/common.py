@@ -26,16 +26,23 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in a new folder under ``spark.checkpoint.dir``, and read from there.
+
+    Unlike ``saved``, later steps read only the columns they need, and the rows are compressed.
+    """
+    spark = df.sparkSession
+    path = os.path.join(output_root(spark), "stored", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``row, doc``: every row of ``docs`` as a struct, with a number of its own.
 
-    The rows are stored as Parquet in a new folder, so their numbers stay the same however
-    often they are read.
+    The rows are stored, so their numbers stay the same however often they are read.
     """
-    spark = docs.sparkSession
-    path = os.path.join(output_root(spark), "numbered", uuid.uuid4().hex)
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
