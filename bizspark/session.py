@@ -38,6 +38,8 @@ def build_session(app_name: str = "bizspark", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Rows can be whole files, so batches for Python are limited by bytes, not only by rows.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
         # Streaming state on local disk, backed by the checkpoint, instead of in executor memory.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

@@ -1,99 +1,69 @@
 """Splitting delimited text into records, with bad records reported instead of dropped.
 
-A small per-file helper used inside a Spark ``mapInPandas`` task: each
-uploaded file is parsed by one task, files are spread over the cluster.
-Rules: the first record is the header; a field may be wrapped in double
-quotes, a doubled quote inside is one quote character, and delimiters and
-line breaks inside quotes are data; lines are ended by LF (a CR before it is
-dropped); a line holding only white space outside quotes is not a record. A
-record is bad when its field count differs from the header's or when a quote
-is still open at the end of the text.
+A helper of the task that reads an upload. Python's compiled CSV reader does the parsing;
+this adds what an upload report needs: the line a record starts on, and what is wrong with it.
+Rules: the first record is the header; a field may be wrapped in double quotes, a doubled
+quote inside is one quote character, and delimiters and line breaks inside quotes are data;
+lines end with LF (a CR before it is dropped); a line holding only white space isn't a
+record. A record is bad when its field count differs from the header's or when a quote is
+still open at the end of the text.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+import sys
 from collections.abc import Iterator
 
 BOM = "﻿"
+LONE_RETURN = re.compile(r"\r(?!\n)")
+
+
+def _unused(text: str) -> Iterator[str]:
+    """Characters for private use that a text doesn't contain."""
+    return (c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
 
 
 def split_records(text: str, delimiter: str) -> Iterator[tuple[int, list[str], bool]]:
     """Yield (starting line number, fields, closed) for every non-blank record."""
-    if text.startswith(BOM):
-        text = text[1:]
-    fields: list[str] = []
-    field: list[str] = []
-    in_quotes = False
-    quoted = False
-    line = 1
-    start = 1
-    i, n = 0, len(text)
-    has_content = False
-    while i < n:
-        ch = text[i]
-        if in_quotes:
-            if ch == '"':
-                if i + 1 < n and text[i + 1] == '"':
-                    field.append('"')
-                    i += 2
-                    continue
-                in_quotes = False
-                i += 1
-                continue
-            if ch == "\n":
-                line += 1
-            field.append(ch)
-            i += 1
-            continue
-        if ch == '"' and not field and not quoted:
-            in_quotes = True
-            quoted = True
-            has_content = True
-            i += 1
-            continue
-        if ch == delimiter:
-            fields.append("".join(field))
-            field, quoted = [], False
-            has_content = True
-            i += 1
-            continue
-        if ch == "\n":
-            if field and field[-1] == "\r":
-                field.pop()
-            fields.append("".join(field))
-            if has_content or any(f.strip() for f in fields):
-                yield start, fields, True
-            fields, field, quoted, has_content = [], [], False, False
-            line += 1
-            start = line
-            i += 1
-            continue
-        field.append(ch)
-        i += 1
-    if in_quotes:
-        fields.append("".join(field))
-        yield start, fields, False
-        return
-    if field and field[-1] == "\r":
-        field.pop()
-    if field or fields:
-        fields.append("".join(field))
-        if has_content or any(f.strip() for f in fields):
-            yield start, fields, True
+    csv.field_size_limit(sys.maxsize)
+    text = text.removeprefix(BOM)
+    stand_ins = _unused(text)
+    # A last line of its own shows whether a quote is still open: then it ends up inside a field.
+    end, lone = next(stand_ins), next(stand_ins)
+    # The reader would take a return within a line for a line break.
+    text, returns = LONE_RETURN.subn(lone, f"{text}\n")
+    line = ""
 
+    def lines() -> Iterator[str]:
+        nonlocal line
+        for line in io.StringIO(text + end, newline="\n"):
+            yield line
 
-def parse_file(text: str, delimiter: str) -> tuple[list[str], list[tuple[int, list[str], str | None]]]:
-    """Header and (line, fields, problem) for every record after it; problem is None when good."""
-    records = list(split_records(text, delimiter))
-    if not records:
-        return [], []
-    _, header, _ = records[0]
-    out = []
-    for start, fields, closed in records[1:]:
-        problem = None
+    reader, start = csv.reader(lines(), delimiter=delimiter), 1
+    for fields in reader:
+        closed = not fields or not fields[-1].endswith(end)
+        if fields == [end]:
+            return
         if not closed:
-            problem = "unclosed_quote"
-        elif len(fields) != len(header):
-            problem = f"expected {len(header)} fields, found {len(fields)}"
-        out.append((start, fields, problem))
-    return header, out
+            fields[-1] = fields[-1].removesuffix(f"\n{end}")
+        if len(fields) > 1 or line.replace(lone, " ").strip():
+            yield start, [f.replace(lone, "\r") for f in fields] if returns else fields, closed
+        start = reader.line_num + 1
+
+
+def parse_file(text: str, delimiter: str) -> tuple[list[str], Iterator[tuple[int, list[str], str | None]]]:
+    """Header and (line, fields, problem) for every record after it; problem is None when good.
+
+    Records are parsed as they are taken, so a large file is never held as fields as a whole.
+    """
+    records = split_records(text, delimiter)
+    header = next(records, (1, [], True))[1]
+
+    def judged() -> Iterator[tuple[int, list[str], str | None]]:
+        for start, fields, closed in records:
+            wrong = None if len(fields) == len(header) else f"expected {len(header)} fields, found {len(fields)}"
+            yield start, fields, wrong if closed else "unclosed_quote"
+    return header, judged()

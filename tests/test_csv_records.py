@@ -23,6 +23,7 @@ def test_written_rows_parse_back(delimiter, width, data):
     w.writerows(rows)
     got_header, records = parse_file(buf.getvalue(), delimiter)
     assert got_header == header
+    records = list(records)
     assert [fields for _, fields, problem in records] == rows
     assert all(problem is None for _, _, problem in records)
 
@@ -31,3 +32,9 @@ def test_line_numbers_count_quoted_breaks():
     text = 'a,b\n"x\ny",1\n\n2,3\n'
     assert [(ln, f) for ln, f, _ in split_records(text, ",")] == [(1, ["a", "b"]), (2, ["x\ny", "1"]),
                                                                   (5, ["2", "3"])]
+
+
+def test_returns_within_lines_are_data():
+    text = 'a,b\r\nx\ry,"1\r\n2"\r\n"",\n""\n \t\n"open\r'
+    assert list(split_records(text, ",")) == [(1, ["a", "b"], True), (2, ["x\ry", "1\r\n2"], True), (4, ["", ""], True), (5, [""], True),
+                                              (7, ["open\r"], False)]

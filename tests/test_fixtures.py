@@ -79,11 +79,11 @@ def test_csv_delimiters_and_bad_rows():
         text = delim.join(["id", "name", "revenue"]) + "\n" + "\n".join(
             delim.join([str(i), f"n{i}", str(i * 10)]) for i in range(3)) + "\n"
         header, recs = parse_file(text, delim)
-        assert header == ["id", "name", "revenue"] and len(recs) == 3
-    _, recs = parse_file('id,revenue\n1,not_a_number\n2,"Unclosed quote\n', ",")
+        assert header == ["id", "name", "revenue"] and len(list(recs)) == 3
+    recs = list(parse_file('id,revenue\n1,not_a_number\n2,"Unclosed quote\n', ",")[1])
     assert recs[0][2] is None and recs[1][2] == "unclosed_quote"
     header, recs = parse_file("id,name\n", ",")
-    assert header == ["id", "name"] and recs == []
+    assert header == ["id", "name"] and list(recs) == []
 
 
 def test_rollup_levels(spark):

@@ -1,5 +1,6 @@
 """Upload checks, CSV loading, the curated retail table and its incremental merge."""
 
+import datetime as dt
 import hashlib
 import os
 import re
@@ -8,8 +9,10 @@ import pandas as pd
 import pytest
 
 from bizspark.plans import ingest
-from bizspark.sources import curated, uploads
+from bizspark.session import output_path
+from bizspark.sources import curated, upload_tables, uploads
 from bizspark.sources.csv_records import parse_file
+from bizspark.sources.tables import preview
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_rows
@@ -72,14 +75,15 @@ def test_duplicate_content_matches_sql(spark, sf_dir):
 
 def test_record_splitting_rules():
     # Small made-up CSV texts covering quotes, blank lines, bad widths and an open quote.
-    header, recs = parse_file('id,name,revenue\r\n1,"Alice, Jr.",10\n\n  \n2,"Bob ""B""",20\n3,x\n', ",")
+    parsed = lambda text, delimiter: (lambda header, records: (header, list(records)))(*parse_file(text, delimiter))
+    header, recs = parsed('id,name,revenue\r\n1,"Alice, Jr.",10\n\n  \n2,"Bob ""B""",20\n3,x\n', ",")
     assert header == ["id", "name", "revenue"]
     assert [(ln, f, p is None) for ln, f, p in recs] == [
         (2, ["1", "Alice, Jr.", "10"], True), (5, ["2", 'Bob "B"', "20"], True), (6, ["3", "x"], False)]
-    header, recs = parse_file('a;b\n1;"multi\nline"\n2;"open\n', ";")
+    header, recs = parsed('a;b\n1;"multi\nline"\n2;"open\n', ";")
     assert recs[0] == (2, ["1", "multi\nline"], None)
     assert recs[1][0] == 4 and recs[1][2] == "unclosed_quote"
-    header, recs = parse_file("﻿a|b\n", "|")
+    header, recs = parsed("﻿a|b\n", "|")
     assert header == ["a", "b"] and recs == []
 
 
@@ -95,18 +99,99 @@ def test_csv_upload_counts_match_python(spark, sf_dir):
         head = "\n".join(text.split("\n")[:5])
         counts = [head.count(d) for d in uploads.DELIMITERS]
         delim = uploads.DELIMITERS[counts.index(max(counts))] if max(counts) > 0 else ","
-        _, recs = parse_file(text, delim)
+        recs = list(parse_file(text, delim)[1])
         s = status[r.file_id]
         assert s.delimiter == delim
         assert s.rows_loaded == sum(1 for _, _, p in recs if p is None)
         assert s.rows_quarantined == sum(1 for _, _, p in recs if p is not None)
         if pre[r.file_id] == "header_only":
             assert s.rows_loaded == 0
-    from bizspark.session import output_path
-    tables = spark.read.parquet(output_path(spark, sf_dir, "upload_tables")).collect()
-    assert {t.file_id for t in tables} == accepted
-    for t in tables:
-        assert spark.read.parquet(t.path).count() == status[t.file_id].rows_loaded
+    columns = spark.read.parquet(output_path(spark, sf_dir, "upload_columns")).cache()
+    folders = {int(r.path.rpartition("=")[2]): r.path for r in spark.read.parquet(output_path(spark, sf_dir, "upload_load_status")).collect()}
+    assert set(folders) == accepted and all(os.path.isdir(p) for p in folders.values())
+    for file_id in list(folders)[:6]:
+        table = upload_tables.open_upload(spark, output_path(spark, sf_dir, "upload_tables"), columns, file_id)
+        assert table.count() == status[file_id].rows_loaded and table.columns[0] == "order_id"
+
+
+# Made-up uploads: bad values, forecast names, repeated and blank headers, no records, an open quote.
+MADE_UP_FILES = {
+    1: ("a.csv", "ds,y\n2024-01-31,5\n2024-02-30,x\n2024-03-01,-2.5\n,7\n"),
+    2: ("b.csv", " qty ;Qty;;note\n 1 ; 1;2;\n+2;x;;=1+1\nthree;y;4;\n4;5;6;\"a;b\"\n9;9\n"),
+    3: ("c.csv", "order_id,order_date,revenue\n"),
+    4: ("d.csv", "REVENUE|order_id|Order_Date|region|revenue\n1.5|A|2024-05-06| n |9\nx|B|2024-5-6||9\n\"|C"),
+    5: ("e.csv", "REVENUE|order_id|Order_Date|region|revenue\n1.5|A|2024-05-06| n |9\nx|B|2024-5-6||9\n\"|C"),
+    6: ("f.csv", ""),
+}
+
+
+@pytest.fixture(scope="module")
+def made_up_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("uploads"))
+    rows = [(k, "w", name, bytearray(text.encode()), dt.datetime(2024, 1, 9 - k), "a@example.com") for k, (name, text) in MADE_UP_FILES.items()]
+    spark.createDataFrame(rows, "file_id long, workspace_id string, file_name string, content binary, uploaded_at timestamp_ntz, "
+                                "uploader_email string").write.parquet(f"{folder}/upload_files.parquet")
+    return folder
+
+
+def test_columns_are_typed_by_most_of_their_values(spark, made_up_dir):
+    got = {(r.file_id, r.position): tuple(r)[2:] for r in ingest.typed_uploads(spark, made_up_dir).collect()}
+    assert got == {
+        (1, 1): ("ds", "date", 2, 1, 1), (1, 2): ("y", "number", 3, 0, 1),
+        (2, 1): ("qty", "number", 3, 0, 1), (2, 2): ("Qty", "text", 4, 0, 0), (2, 3): ("", "number", 3, 1, 0), (2, 4): ("note", "text", 2, 2, 0),
+        **{(3, k): (c, "text", 0, 0, 0) for k, c in enumerate(["order_id", "order_date", "revenue"], 1)},
+        **{(f, k): v for f in (4, 5) for k, v in enumerate([
+            ("REVENUE", "text", 2, 0, 0), ("order_id", "text", 2, 0, 0), ("Order_Date", "text", 2, 0, 0), ("region", "text", 1, 1, 0),
+            ("revenue", "number", 2, 0, 0)], 1)}}
+    status = {r.file_id: r for r in ingest.upload_preparation(spark, made_up_dir).collect()}
+    assert (status[1].time_column, status[1].bad_values, status[2].number_columns, status[3].rows_loaded) == ("ds", 2, 2, 0)
+
+
+def test_uploads_open_as_tables_with_their_own_columns(spark, made_up_dir):
+    columns = ingest.typed_uploads(spark, made_up_dir)
+    opened = lambda k: upload_tables.open_upload(spark, output_path(spark, made_up_dir, "upload_tables"), columns, k)
+    first = opened(1)
+    assert first.dtypes == [("date", "date"), ("value", "double"), ("year", "int"), ("month", "int"), ("quarter", "int"), ("year_month", "string")]
+    assert sorted(map(tuple, first.collect()), key=str) == sorted([
+        (dt.date(2024, 1, 31), 5.0, 2024, 1, 1, "2024-01"), (None, None, None, None, None, None),
+        (dt.date(2024, 3, 1), -2.5, 2024, 3, 1, "2024-03"), (None, 7.0, None, None, None, None)], key=str)
+    assert opened(2).columns == ["qty", "Qty_2", "column_3", "note"]
+    assert opened(3).columns == ["order_id", "order_date", "revenue"] and opened(3).count() == 0
+
+
+def test_sales_of_all_uploads(spark, made_up_dir):
+    for _ in range(2):
+        got = ingest.uploaded_sales(spark, made_up_dir).orderBy("record_no").collect()
+        # Files 4 and 5 hold the same bytes, and 5 was uploaded first.
+        assert list(map(tuple, got)) == [(5, 1, "w", "A", dt.date(2024, 5, 6), "n", None, 1.5, None, None),
+                                         (5, 2, "w", "B", None, None, None, None, None, None)]
+    unreadable = spark.read.parquet(output_path(spark, made_up_dir, "uploaded_sales_unreadable")).collect()
+    assert list(map(tuple, unreadable)) == [(5, 2)]
+
+
+def test_typed_columns_match_plain_python(spark, odd_dir):
+    def kind(v):
+        if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", v):
+            return "number"
+        try:
+            return "date" if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", v) and dt.date.fromisoformat(v) else "text"
+        except ValueError:
+            return "text"
+
+    got = {(r.file_id, r.position): tuple(r)[2:] for r in ingest.typed_uploads(spark, odd_dir).collect()}
+    want = {}
+    status = {r.file_id: r.delimiter for r in ingest.csv_upload_to_tables(spark, odd_dir).collect()}
+    for r in _files(odd_dir).itertuples():
+        if r.file_id in status:
+            header, records = parse_file(bytes(r.content).decode("utf-8", errors="replace"), status[r.file_id])
+            good = [f for _, f, problem in records if problem is None]
+            for k, name in enumerate(header):
+                values = [f[k].strip() for f in good if f[k].strip()]
+                kinds = [kind(v) for v in values]
+                best = next((t for t in ("number", "date") if 2 * kinds.count(t) > len(values)), "text")
+                fit = len(values) if best == "text" else kinds.count(best)
+                want[r.file_id, k + 1] = (name.strip(), best, fit, len(good) - len(values), len(values) - fit)
+    assert got == want
 
 
 def test_curated_load_matches_sql(spark, odd_dir):
@@ -160,18 +245,7 @@ def test_merge_takes_late_lines_and_moves_lines_between_months(spark, odd_dir, s
     assert files() == before
 
 
-def test_prepare_and_preview(spark):
-    from bizspark.sources import prepare
-
-    # Made-up forecast-style upload: text dates, numeric text with a blank, one bad number.
-    df = spark.createDataFrame([("2024-01-05", "10", "3", "a"), ("05/02/2024", " 12.5 ", "", "b"),
-                                ("not a date", "7", "x", "c")], "ds string, y string, qty string, tag string")
-    out = prepare.prepare(df)
-    types = dict(out.dtypes)
-    assert "date" in types and types["value"] == "double" and types["qty"] == "string"
-    rows = out.orderBy("tag").collect()
-    assert [r.year_month for r in rows] == ["2024-01", "2024-02", None]
-    assert rows[1].value == 12.5
-    assert prepare.numeric_text_columns(df) == ["y"]
-    pv = prepare.preview(df, where="tag <> 'b'", order_by=["tag"], limit=1).collect()
-    assert [r.tag for r in pv] == ["a"]
+def test_preview(spark):
+    df = spark.createDataFrame([(2, "a"), (1, "b"), (3, "c"), (None, "d")], "k int, tag string")
+    assert [r.tag for r in preview(df, where="tag <> 'b'", limit=2).collect()] == ["a", "c"]
+    assert [r.tag for r in preview(df, order_by=["tag"], limit=2, offset=1).collect()] == ["b", "c"]
