@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from bizspark.functions import patterns
 from bizspark.functions.vocab import RISK_WORDS
 
-# A stated number: plain digits or digit groups with thousands commas, optional decimals,
-# not touching a letter, digit or underscore on either side.
-CLAIM_PATTERN = r"(?<![\p{L}\p{N}_])(?<![0-9][.,])(?>(?:[0-9]{1,3}(?:,[0-9]{3})+(?![0-9])|[0-9]+)(?:\.[0-9]+)?)(?![\p{L}\p{N}_])"
+# Plain digits or digit groups with thousands commas, and optional decimals.
+NUMBER_PATTERN = r"(?>(?:[0-9]{1,3}(?:,[0-9]{3})+(?![0-9])|[0-9]+)(?:\.[0-9]+)?)"
+# Group 1 is a stated number: one that touches no letter, digit or underscore. Others match whole
+# without the group, so that no piece of them counts.
+CLAIM_PATTERN = rf"(?<![\p{{L}}\p{{N}}_])({NUMBER_PATTERN})(?![\p{{L}}\p{{N}}_])|{NUMBER_PATTERN}"
 TOKEN_PATTERN = r"[a-z0-9_]+"
 
 
@@ -47,8 +49,8 @@ def last_user_question(chat: DataFrame) -> DataFrame:
 
 def claims(answers: DataFrame) -> DataFrame:
     """Numbers stated in each answer and whether an evidence value backs them."""
-    found = answers.select("message_id", "evidence", F.posexplode(
-        F.regexp_extract_all(F.col("content"), F.lit(CLAIM_PATTERN), 0)).alias("pos", "claim_text"))
+    found = answers.select("message_id", "evidence", F.posexplode(F.filter(
+        F.regexp_extract_all(F.col("content"), F.lit(CLAIM_PATTERN), 1), lambda c: c != "")).alias("pos", "claim_text"))
     value = F.regexp_replace("claim_text", ",", "").cast("double")
     supported = F.coalesce(F.exists("evidence", lambda e: F.abs(e - value) <= 1e-6), F.lit(False))
     return found.select("message_id", (F.col("pos") + 1).cast("int").alias("position"),

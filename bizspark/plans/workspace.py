@@ -137,86 +137,66 @@ def table_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("is_primary_fact", F.coalesce(F.col("table_name") == best["table_name"], F.lit(False)))
 
 
-# Semantic types by whole parts of a column's name, narrow ones first, with base confidence.
-SEMANTIC_NAME_RULES = [
-    ("identifier", ["id", "ref", "uuid", "code", "no"], 0.85),
-    ("email", ["email"], 0.85),
-    ("ip_address", ["ip"], 0.85),
-    ("url", ["url"], 0.85),
-    ("user_agent", ["user_agent"], 0.85),
-    ("payment_method", ["payment_method"], 0.85),
-    ("port", ["port"], 0.85),
-    ("duration", ["duration", "ms", "seconds"], 0.8),
-    ("byte_size", ["bytes"], 0.8),
-    ("percentage", ["pct", "percent", "rate", "ratio"], 0.75),
-    ("rating", ["rating", "score"], 0.75),
-    ("quantity", ["quantity", "count"], 0.8),
-    ("currency", ["revenue", "price", "cost", "profit", "discount", "freight"], 0.8),
-    ("country", ["country"], 0.85),
-    ("date", ["date", "datetime"], 0.75),
-    ("category", ["category", "type", "status", "severity", "action", "protocol"], 0.75),
-    ("name", ["name", "username"], 0.7),
-]
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[A-Za-z]{2,}$"
-IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
-URL_PATTERN = r"^https?://"
+# Semantic types by whole parts of a column's name, narrow ones first.
+SEMANTIC_NAMES = {
+    "identifier": ["id", "ref", "uuid", "code", "no"], "email": ["email"], "ip_address": ["ip"], "url": ["url"],
+    "user_agent": ["user_agent"], "payment_method": ["payment_method"], "port": ["port"], "duration": ["duration", "ms", "seconds"],
+    "byte_size": ["bytes"], "percentage": ["pct", "percent", "rate", "ratio"], "rating": ["rating", "score"],
+    "quantity": ["quantity", "count"], "currency": ["revenue", "price", "cost", "profit", "discount", "freight"],
+    "country": ["country"], "date": ["date", "datetime"],
+    "category": ["category", "type", "status", "severity", "action", "protocol"], "name": ["name", "username"],
+}
+# The form of a type's values, as text; types not listed take any text with a letter or digit.
+SEMANTIC_FORMS = {
+    "email": r"^[^@\s]+@[^@\s]+\.[A-Za-z]{2,}$", "ip_address": r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$", "url": r"^https?://",
+    "identifier": r"^\S+$", "port": r"^\d{1,5}$", "quantity": r"^-?\d+$", "currency": r"^-?\d+(\.\d+)?(E\d+)?$", "country": r"^[^\d]+$",
+    "date": r"^\d{1,4}[-/]\d{1,2}[-/]\d{1,4}", **dict.fromkeys(["duration", "byte_size", "percentage", "rating"], r"^\d+(\.\d+)?(E\d+)?$"),
+}
+# Types whose values decide, whatever the column's name.
+TYPES_BY_VALUE = ["email", "ip_address", "url"]
+# Types whose values name groups of rows, so they repeat.
+GROUPING_TYPES = ["payment_method", "country", "category"]
 SEMANTIC_TABLES = ["retail_txns", "security_log", "audit_trail"]
 
 
-def _content_shares(df: DataFrame) -> DataFrame:
-    """Share of non-null text values that look like e-mails, IPv4 addresses and URLs."""
-    strs = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    aggs = []
-    for i, c in enumerate(strs):
-        n = F.count(F.col(c))
-        aggs += [ratio(count_if(F.col(c).rlike(EMAIL_PATTERN)), n).alias(f"e{i}"),
-                 ratio(count_if(F.col(c).rlike(IPV4_PATTERN)), n).alias(f"i{i}"),
-                 ratio(count_if(F.col(c).rlike(URL_PATTERN)), n).alias(f"u{i}")]
-    if not strs:
-        return None
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"e{i}").alias("email_share"),
-                              F.col(f"i{i}").alias("ip_share"), F.col(f"u{i}").alias("url_share"))
-                     for i, c in enumerate(strs)])
-    return df.agg(*aggs).select(F.inline(rows))
+def semantic_types(df: DataFrame) -> DataFrame:
+    """``column_name, data_type, semantic_type, confidence`` of every column of a table.
 
+    Text of which most values look like e-mail addresses, IP addresses or URLs has that type;
+    otherwise a date, time or boolean type decides, then the column's name. Confidence is the
+    share of rows whose value has the form of the type, so nulls lower it. Where values should
+    repeat, it falls with the share of distinct ones.
+    """
+    def fit(c: str, kind: str) -> Column:
+        filled = F.col(f"`{c}`").isNotNull()
+        return ratio(count_if(filled & F.col(f"`{c}`").cast("string").rlike(SEMANTIC_FORMS.get(kind, r"[\p{L}\p{N}]"))).cast("double"),
+                     F.count(F.lit(1)))
+
+    found = []
+    for field in df.schema:
+        c, declared = field.name, field.dataType.simpleString()
+        named = next((kind for kind, words in SEMANTIC_NAMES.items() if any(f"_{w}_" in f"_{c.lower()}_" for w in words)),
+                     "text" if declared == "string" else "number")
+        if declared in ("date", "boolean") or declared.startswith("timestamp"):
+            named = {"date": "date", "boolean": "boolean"}.get(declared, "datetime")
+            shown = F.struct(F.lit(named).alias("kind"), ratio(F.count(f"`{c}`").cast("double"), F.count(F.lit(1))).alias("fit"))
+        else:
+            shown = F.struct(F.lit(named).alias("kind"), fit(c, named).alias("fit"))
+            for kind in TYPES_BY_VALUE if declared == "string" else []:
+                most = 2 * fit(c, kind) > ratio(F.count(f"`{c}`").cast("double"), F.count(F.lit(1)))
+                shown = F.when(most, F.struct(F.lit(kind).alias("kind"), fit(c, kind).alias("fit"))).otherwise(shown)
+        found.append(F.struct(F.lit(c).alias("column_name"), F.lit(declared).alias("data_type"), shown.alias("own")))
+    counts = profile.column_profile(df).select("column_name", ratio(F.col("distinct_count").cast("double"), F.col("row_count") - F.col("null_count")).alias("distinct"))
+    repeats = F.when(F.col("own.kind").isin(GROUPING_TYPES), 1 - F.coalesce("distinct", F.lit(0.0))).otherwise(1.0)
+    return df.agg(F.array(*found).alias("c")).select(F.inline("c")).join(counts, "column_name", "left").select(
+        "column_name", "data_type", F.col("own.kind").alias("semantic_type"),
+        F.round(F.coalesce("own.fit", F.lit(0.0)) * repeats, 4).alias("confidence"))
 
-def semantic_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Semantic type of every column with confidence adjusted for nulls and uniqueness.
 
-    Text values are checked for e-mail, IPv4 and URL shapes (over 80 % of
-    values decides); otherwise date/time types, then name fragments decide.
-    Confidence starts at the rule's base, loses 0.10 above 20 % nulls (0.15
-    above 50 %) and 0.10 for identifiers under 50 % distinct, clamped 0.5-0.95.
-    """
-    parts = []
-    for name in SEMANTIC_TABLES:
-        df = read_table(spark, data_dir, name)
-        prof = profile.column_profile(df).withColumn("table_name", F.lit(name))
-        shares = _content_shares(df)
-        parts.append(prof.join(shares, "column_name", "left") if shares is not None else prof)
-    cols = parts[0]
-    for p in parts[1:]:
-        cols = cols.unionByName(p, allowMissingColumns=True)
-    name = F.lower(F.col("column_name"))
-    kind = F.lit("text").cast("string")
-    base = F.lit(0.6)
-    for label, words, conf in reversed(SEMANTIC_NAME_RULES):
-        hit = profile.name_has(name, words)
-        kind = F.when(hit, F.lit(label)).otherwise(kind)
-        base = F.when(hit, F.lit(conf)).otherwise(base)
-    dt = F.col("data_type")
-    temporal = F.col("type_class") == "temporal"
-    kind = (F.when(F.col("email_share") > 0.8, "email").when(F.col("ip_share") > 0.8, "ip_address")
-            .when(F.col("url_share") > 0.8, "url").when(dt == "date", "date")
-            .when(temporal, "datetime").when(dt == "boolean", "boolean").otherwise(kind))
-    base = (F.when((F.col("email_share") > 0.8) | (F.col("ip_share") > 0.8)
-                   | (F.col("url_share") > 0.8) | temporal, 0.85).otherwise(base))
-    null_pct = F.coalesce(F.col("null_pct"), F.lit(0.0))
-    uniq = ratio(F.col("distinct_count").cast("double"), F.col("row_count"))
-    conf = (base - F.when(null_pct > 50, 0.15).when(null_pct > 20, 0.10).otherwise(0.0)
-            - F.when((kind == "identifier") & (F.coalesce(uniq, F.lit(0.0)) < 0.5), 0.10).otherwise(0.0))
-    return cols.select("table_name", "column_name", "data_type", kind.alias("semantic_type"),
-                       F.round(F.greatest(F.lit(0.5), F.least(F.lit(0.95), conf)), 2).alias("confidence"))
+def semantic_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Semantic type of every column of the workspace's growing tables, with confidence."""
+    parts = [semantic_types(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in SEMANTIC_TABLES]
+    return reduce(DataFrame.union, parts)
 
 
 def target_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,21 +204,19 @@ def target_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two distinct values make a binary target; 3-20 distinct values of a
     dimension a multiclass target; numeric measures are regression targets,
-    and also series targets when the table has a time column. Identifiers,
-    times and mostly-null columns are never targets.
+    and also series targets when the table has a time column. Times, mostly-null
+    columns and those named as keys or positions, however few their values, are never
+    targets. Confidence is the share of rows that have a value to learn from.
     """
     roles = profile.column_roles(profile.column_profile(_retail(spark, data_dir)))
     has_time = roles.agg(F.max(F.col("role") == "temporal")).scalar()
-    d = F.col("distinct_count")
-    kind = (F.when(F.col("role").isin("identifier", "temporal") | (F.col("null_pct") > 50), None)
+    d, last_word = F.col("distinct_count"), F.substring_index(F.lower("column_name"), "_", -1)
+    kind = (F.when(F.col("role").isin("identifier", "temporal") | (F.col("null_pct") > 50) | last_word.isin(*profile.KEY_PARTS), None)
             .when(d == 2, "binary")
             .when((F.col("role") == "dimension") & d.between(3, 20), "multiclass")
             .when(F.col("role") == "measure", F.when(has_time, "series").otherwise("regression")))
-    conf = (F.when(kind == "binary", 0.9).when(kind == "multiclass", 0.8).when(kind == "series", 0.85)
-            .when(kind == "regression", 0.8) - F.col("null_pct") / 200.0)
     return (roles.withColumn("target_type", kind).where(F.col("target_type").isNotNull())
-            .select("column_name", "target_type", "role", "distinct_count",
-                    F.round(F.greatest(F.lit(0.5), conf), 2).alias("confidence")))
+            .select("column_name", "target_type", "role", "distinct_count", F.round(1 - F.col("null_pct") / 100, 4).alias("confidence")))
 
 
 def foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,20 @@ def test_mapping_and_ranking(spark, sf_dir):
     rank = analysis.kpi_ranking(spark, sf_dir).collect()
     assert [r.rank for r in rank] == list(range(1, len(rank) + 1))
     assert all(0 <= r.score <= 1 for r in rank)
+    assert {"average_unit_price", "average_rating", "total_revenue"} <= {r.kpi_name for r in rank}
+
+
+def test_measures_rank_by_what_the_data_show(spark):
+    rows = [(f"2024-{m:02d}-05", float(m), 10.0 * m, 5.0 if m % 2 else None) for m in range(1, 9)]
+    df = spark.createDataFrame(rows, "t string, a double, b double, c double").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    got = {r.measure: r for r in analysis.rank_measures(df, {"a": "SUM", "b": "AVG", "c": "SUM"}, "t").collect()}
+    assert (got["a"].value, got["b"].value, got["b"].kpi_name, got["c"].value) == (36.0, 45.0, "average_b", 20.0)
+    assert (got["a"].coverage, got["c"].coverage, got["c"].variance, got["c"].confidence) == (1.0, 0.5, 0.0, 1.0)
+    # Standard deviation 2.2913 of mean 4.5, over eight rows.
+    assert (got["a"].variance, got["a"].confidence, got["a"].anomaly) == (0.5092, 0.82, 0.0)
+    assert got["a"].correlation == 1.0 and got["a"].trend > 0.99 and got["c"].rank == 3 and got["c"].tier == "supporting"
+    only = analysis.rank_measures(df, {"a": "SUM", "b": "AVG", "c": "SUM"}, "t", {"coverage": 1.0}).collect()
+    assert [(r.measure, r.score) for r in only] == [("a", 0.5), ("b", 0.5), ("c", 0.0)]
 
 
 def test_derived_metrics_values(spark, sf_dir):
@@ -42,13 +56,23 @@ def test_intent_answers_join_templates(spark, sf_dir):
     assert per.get("top_n", 15) <= 15 and per.get("trend", 24) <= 24
 
 
-def test_full_analysis_and_dashboard(spark, sf_dir):
+def test_full_analysis_of_any_table(spark, sf_dir):
     full = analysis.full_analysis(spark, sf_dir)
     sections = {r.section for r in full.select("section").distinct().collect()}
-    assert {"profile", "kpis", "drivers", "trend", "health", "forecast"} <= sections
+    assert sections == {"profile", "health", "measures", "breakdown", "trend", "findings", "forecast", "kpis"} | (sections & {"anomalies"})
+    log = analysis.full_analysis(spark, sf_dir, "security_log")
+    assert {"trend", "breakdown"} <= {r.section for r in log.where("metric = 'bytes_out'").select("section").distinct().collect()}
+    assert log.where("section = 'kpis'").count() == 0
+    assert analysis.table_analysis(spark.createDataFrame([("a",)], "tag string")).count() == 3
+
+
+def test_dashboard_charts_the_table_it_picked(spark, sf_dir):
     dash = analysis.dashboard_build(spark, sf_dir)
-    items = {r.item for r in dash.select("item").distinct().collect()}
-    assert {"monthly_revenue", "top_categories", "health_score", "total_revenue"} <= items
+    rows = {(r.item, r.label): r for r in dash.collect()}
+    assert {r.table_name for r in rows.values()} == {"retail_txns"}
+    assert {"monthly_revenue", "revenue_by_category", "revenue_histogram", "health_score", "total_revenue", "orders"} <= {i for i, _ in rows}
+    log = {r.item for r in analysis.dashboard(spark.read.parquet(f"{sf_dir}/security_log.parquet")).collect()}
+    assert any(i.startswith("monthly_") for i in log) and "health_score" in log and "orders" not in log
 
 
 def test_catalog_jobs(spark, sf_dir):

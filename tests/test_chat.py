@@ -123,7 +123,8 @@ def test_messages_get_the_labels_a_reader_gives_them(spark):
 
 def test_claims_are_whole_numbers_only(spark):
     texts = {"up $1.5M": [], "12.5px wide": [], "1,234.50 and v2": [1234.5], "7, 8.": [7.0, 8.0], "12,345,678": [12345678.0],
-             "a_9 9_": [], "55%": [55.0], "-3.25": [3.25], "": []}
+             "a_9 9_": [], "2022,2023,2024": [2022.0, 2023.0, 2024.0],
+             "1,2,3": [1.0, 2.0, 3.0], "1,234,5678": [1234.0, 5678.0], "x1,234.5 3.5M": [], "55%": [55.0], "-3.25": [3.25], "": []}
     rows = spark.createDataFrame(list(enumerate(texts)), "message_id long, content string").withColumn(
         "evidence", F.array(F.lit(1234.5)))
     got = {}

@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from bizspark.plans import discovery
 
-from compare import duckdb_rows
+from compare import assert_same_rows, duckdb_rows
 
 
 def test_roles_come_from_types_names_and_values(spark):
@@ -50,3 +51,29 @@ def test_transaction_column_is_found_whatever_the_order(spark):
         assert discovery.transaction_column(df.select(*columns)).first() == ("invoice_no", 3, 3 / 9)
     assert discovery.transaction_column(df.drop("invoice_no")).first() == (None, None, None)
     assert discovery.transaction_column(df.limit(0)).first() == ("invoice_no", 0, None)
+
+
+def test_findings_of_a_small_table(spark):
+    rows = [("2024-01-05", "x", 100.0, 1.0), ("2024-01-09", "y", 50.0, 2.0), ("2024-02-01", "x", 30.0, 3.0), ("2024-02-02", None, 129.0, None),
+            ("2024-03-01", "y", 160.0, 5.0), ("1900-01-01", "x", 31.0, None)]
+    df = spark.createDataFrame(rows, "at string, tag string, amount double, extra double").withColumn("at", F.col("at").cast("timestamp_ntz"))
+    roles = discovery.analysis_roles(df)
+    got = {(r.kind, r.measure, r.other_column, r.label): round(r.value, 4) for r in discovery.findings(df, roles, discovery.group_sums(df, roles)).collect()}
+    assert got == {
+        ("driver", "amount", "tag", "y"): 42.0, ("driver", "extra", "tag", "y"): round(700 / 11, 4),
+        # January 150, February 159, March 160: only February changed by over 5 percent.
+        ("growth", "amount", "at", "2024-02"): 6.0, ("growth", "extra", "at", "2024-03"): 66.67,
+        ("correlation", "amount", "extra", None): round(float(np.corrcoef([100, 50, 30, 160], [1, 2, 3, 5])[0, 1]), 4)}
+
+
+def test_findings_of_the_workspace_match_sql(spark, odd_dir):
+    """Leading categories and notable months of revenue, stated in SQL."""
+    got = discovery.any_table_findings(spark, odd_dir).where("table_name = 'retail_txns' AND measure = 'revenue' AND other_column IN ('category', 'order_ts')")
+    assert_same_rows(got, odd_dir, """
+        WITH m AS (SELECT strftime(order_ts, '%Y-%m') AS label, SUM(revenue) AS v FROM retail_txns WHERE order_ts >= TIMESTAMP '1901-01-01' GROUP BY 1),
+        c AS (SELECT label, ROUND(100 * (v - b) / b, 2) AS value FROM (SELECT *, LAG(v) OVER (ORDER BY label) AS b FROM m) WHERE b <> 0),
+        d AS (SELECT category AS label, SUM(revenue) AS v FROM retail_txns WHERE category IS NOT NULL GROUP BY 1)
+        SELECT 'retail_txns' AS table_name, CASE WHEN value > 0 THEN 'growth' ELSE 'decline' END AS kind, 'revenue' AS measure,
+               'order_ts' AS other_column, label, value FROM c WHERE abs(value) > 5
+        UNION ALL SELECT * FROM (SELECT 'retail_txns', 'driver', 'revenue', 'category', label, 100 * v / (SELECT SUM(revenue) FROM retail_txns)
+                                 FROM d WHERE v IS NOT NULL ORDER BY v DESC, label LIMIT 1)""")

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from bizspark.operators import forecast
 from bizspark.operators.forecast import SES_ALPHAS
 from bizspark.plans import forecasts
 from compare import assert_same_rows, duckdb_rows
@@ -66,3 +67,17 @@ def test_ladder_and_outlooks_run(spark, sf_dir):
     out = forecasts.segment_concentration_outlook(spark, sf_dir).collect()
     assert len(out) == 1 and out[0].risk in ("high", "medium", "low")
     forecasts.correlation_forecast(spark, sf_dir).collect()
+
+
+def test_ladder_labels_come_from_the_series_itself(spark):
+    steady = [(1, f"2023-{m:02d}", 100.0 + (m % 2)) for m in range(1, 13)]
+    short = [(2, f"2023-{m:02d}", v) for m, v in enumerate([10.0, 50.0, 20.0], 1)]
+    gap = [(3, f"2023-{m:02d}", v) for m, v in enumerate([10.0, 12.0, None, 11.0], 1)]
+    got = {r.k: r for r in forecast.ladder(spark.createDataFrame(steady + short + gap, "k int, period string, value double"), "k", [1]).collect()}
+    tests = {(r.k, r.method): r.mae for r in forecast.backtest(spark.createDataFrame(steady, "k int, period string, value double"), "k").collect()}
+    assert got[1].method == "ar1" and got[1].confidence == round(1 - tests[1, "ar1"] / 100.5, 4) > 0.98
+    assert (got[1].risk, got[1].outlook) == ("low", "stable" if got[1].lower <= 100.0 <= got[1].upper else "growth")
+    assert got[2].method == "exp_smoothing" and got[2].confidence is None
+    # The band ends at 15.9, which is a fifth below the last value of 20.
+    assert (got[2].risk, got[2].outlook) == ("low", "stable")
+    assert got[3].forecast is not None

@@ -78,7 +78,17 @@ def test_semantics_run(spark, sf_dir):
     assert sem[("retail_txns", "country")] == "country" and sem[("retail_txns", "product_ref")] == "identifier"
     assert sem[("audit_trail", "duration_ms")] == "duration" and sem[("retail_txns", "unit_price")] == "currency"
     targets = {r.column_name: r.target_type for r in workspace.target_suggestions(spark, sf_dir).collect()}
-    assert targets.get("revenue") == "series" and "product_ref" not in targets
+    assert targets.get("revenue") == "series" and not {"product_ref", "line_no"} & set(targets)
+
+
+def test_confidence_is_the_share_of_fitting_values(spark):
+    # Made-up addresses and labels.
+    rows = [("a@example.com", 1.5, "x", "DE", None), ("b@example.com", None, "y z", "DE", None), ("none", 2.0, "v", "FR", None), (None, -1.0, "w", None, None)]
+    df = spark.createDataFrame(rows, "contact string, unit_price double, order_ref string, country string, note string")
+    got = {r.column_name: (r.semantic_type, r.confidence) for r in workspace.semantic_types(df).collect()}
+    # Two of three countries are distinct, which halves nothing but takes two thirds off its three quarters.
+    assert got == {"contact": ("email", 0.5), "unit_price": ("currency", 0.75), "order_ref": ("identifier", 0.75), "country": ("country", 0.25),
+                   "note": ("text", 0.0)}
 
 
 def test_foreign_keys_point_at_unique_side(spark, sf_dir):
