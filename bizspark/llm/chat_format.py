@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -52,14 +53,17 @@ class PartVisitor:
         self.attachments: list[dict] = []
         self.turn = 0
 
-    def visit(self, part: dict) -> str:
-        kind = part["type"] or "text"
-        if kind not in ("text", "image", "audio", "document"):
-            raise ValueError(f"unknown type of content part: {kind}")
-        return getattr(self, kind)(part)
+    def visit_all(self, parts: Iterable[dict]) -> str:
+        """The parts in order. Texts in a row are escaped as one, so no control string hides between them."""
+        out = []
+        for is_text, run in groupby(parts, lambda p: (p["type"] or "text") == "text"):
+            out.append(escape("".join(p["text"] or "" for p in run)) if is_text else "".join(map(self.visit, run)))
+        return "".join(out)
 
-    def text(self, part: dict) -> str:
-        return escape(part["text"] or "")
+    def visit(self, part: dict) -> str:
+        if part["type"] not in ("image", "audio", "document"):
+            raise ValueError(f"unknown type of content part: {part['type']}")
+        return getattr(self, part["type"])(part)
 
     def image(self, part: dict) -> str:
         return self._attach(part, (part["amount"] or 0) / self.pixels_per_token)
@@ -79,7 +83,7 @@ def format_turns(turns: Iterable[dict], learn: str = "assistant") -> dict:
     """The text of a conversation, the spans to learn from (code points) and its attachments."""
     visitor, out, at, loss = PartVisitor(), [], 0, []
     for visitor.turn, turn in enumerate(turns):
-        body = "".join(visitor.visit(part) for part in (turn["parts"] if turn["parts"] is not None else ()))
+        body = visitor.visit_all(turn["parts"] if turn["parts"] is not None else ())
         head = f"{TURN}{escape(turn['role'] or '')}{TEXT}"
         if turn["role"] == learn:
             loss.append({"start": at + len(head), "end": at + len(head) + len(body)})
@@ -88,18 +92,23 @@ def format_turns(turns: Iterable[dict], learn: str = "assistant") -> dict:
     return {"formatted": "".join(out), "loss": loss, "attachments": visitor.attachments}
 
 
+def _texts(body: str) -> str:
+    """The texts of a turn, without placeholders. Each was escaped by itself."""
+    return "".join(map(unescape, _PLACEHOLDER.split(body)))
+
+
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """(role, text) of every turn of a formatted conversation, without placeholders."""
     turns = []
     for piece in formatted.split(TURN)[1:]:
         role, _, body = piece.partition(TEXT)
-        turns.append((unescape(role), unescape(_PLACEHOLDER.sub("", body.removesuffix(END)))))
+        turns.append((unescape(role), _texts(body.removesuffix(END))))
     return turns
 
 
 def read_loss(formatted: str, loss: Iterable[dict]) -> str:
     """The text to learn from, unescaped, without placeholders or anything between the spans."""
-    return "".join(unescape(_PLACEHOLDER.sub("", formatted[s["start"]:s["end"]])) for s in loss)
+    return "".join(_texts(formatted[s["start"]:s["end"]]) for s in loss)
 
 
 def format_chats(turns: DataFrame, key: str = "conv_id") -> DataFrame:
@@ -121,7 +130,11 @@ def format_chats(turns: DataFrame, key: str = "conv_id") -> DataFrame:
 
 
 def chat_digests(chats: DataFrame, key: str = "conv_id") -> DataFrame:
-    """What formatted conversations hold when they are read back, as counts and SHA-256 digests."""
+    """What formatted conversations hold when they are read back, as counts and SHA-256 digests.
+
+    ``chats`` is the result of ``format_chats``: repeated rows and null keys keep a row each, an empty
+    conversation has zero counts and the digest of an empty text.
+    """
     @F.pandas_udf("struct<n_turns:bigint,turns:string,loss:string>")
     def read(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, masks in batches:

@@ -82,7 +82,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         root = move.join(root.select(F.col("a").alias("to"), F.col("to").alias("end")), "to", "left").select(
             "a", F.coalesce("end", "to").alias("to"))
     root = saved(root)
-    least = root.groupBy("to").agg(F.min("a").alias("component"))
+    # Stored before the join, so that Spark can split a component that holds very many vertices.
+    least = saved(root.groupBy("to").agg(F.min("a").alias("component")))
     named = root.join(least, "to").select(F.col("a").alias("vertex"), "component")
     return every.join(named, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))
 

@@ -17,32 +17,35 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizspark.functions.joins import bounded_broadcast
 from bizspark.llm.common import NOT_SPACE, numbered, saved
 from bizspark.sources.tables import read_table
 
-# Sources are named by whoever sets their weights, so their list fits the driver.
-MAX_SOURCES = 100_000
 BUCKET_ROWS = 4096
 
 
-def target_words(sizes: Sequence[int], weights: Sequence[float], share: float, most: float) -> list[float]:
-    """Words to take from each source.
+def source_targets(sources: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """``sources`` (``source, source_size, rows``) with ``rank`` and ``target``, the words to take from each.
 
-    ``share`` times all words are dealt out by weight. A source gives at most ``most``
-    times its own words; what it can't give goes to the others by weight.
+    Sources in code point order, null last, get ``weights`` in turn. ``share`` times all words are
+    dealt out by weight. A source gives at most ``most`` times its own words; what it can't give
+    goes to the others by weight. Only sums reach the driver, so there may be any number of sources.
     """
     if share > most:
         raise ValueError("the sources can't give that many words")
-    left, targets = set(range(len(sizes))), [0.0] * len(sizes)
-    words = share * sum(sizes)
-    while left:
-        rate = words / sum(weights[k] for k in left)
-        full = {k for k in left if weights[k] * rate > most * sizes[k]}
-        for k in full or left:
-            targets[k] = float(most * sizes[k]) if full else weights[k] * rate
-        words -= sum(targets[k] for k in full)
-        left = left - full if full else set()
-    return targets
+    spark, schema = sources.sparkSession, "source string, source_size long, rows long, rank long"
+    ordered = sources.select("source", "source_size", "rows").orderBy(F.col("source").asc_nulls_last())
+    ranked = saved(spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda r: (*r[0], r[1])), schema).withColumn(
+        "weight", F.get(F.array(*(F.lit(float(w)) for w in weights)), F.col("rank") % len(weights))))
+    limit, full, rate, stopped = most * F.col("source_size"), F.lit(False), 0.0, -1
+    while True:
+        words, given, left, count = ranked.agg(
+            F.sum("source_size"), F.sum(F.when(full, limit).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight"))),
+            F.count_if(full)).first()
+        if count == stopped or not left:
+            return ranked.withColumn("target", F.when(full, limit).otherwise(F.col("weight") * rate)).drop("weight")
+        stopped, rate = count, (share * words - given) / left
+        full = F.col("weight") * rate > limit
 
 
 def settle(sizes: np.ndarray, parts: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, int]:
@@ -102,7 +105,7 @@ def mix(docs: DataFrame, sizes: DataFrame, seed: int = 0) -> DataFrame:
     ``source``, ``rank`` (a number of its own), ``rows``, ``source_size`` and ``target``.
     """
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = (docs.join(F.broadcast(sizes), docs.source.eqNullSafe(sizes.source)).drop(sizes.source)
+    rows = (docs.join(bounded_broadcast(sizes), docs.source.eqNullSafe(sizes.source)).drop(sizes.source)
             .withColumn("whole", F.floor(rate).cast("int")).withColumn("part", rate - F.floor(rate)))
     keep = ["id", "source", "size", "source_size", "target"]
     certain = (F.col("part") == 0) | (F.col("size") == 0)
@@ -111,7 +114,7 @@ def mix(docs: DataFrame, sizes: DataFrame, seed: int = 0) -> DataFrame:
     left = rows.where(~certain).select(
         *keep, "rank", "whole", "part", "place",
         F.pmod(F.xxhash64("place", F.lit(seed)), buckets).cast("long").alias("bucket"))
-    count = max([1, *(-(-r["rows"] // BUCKET_ROWS) for r in sizes.select("rows").toLocalIterator())])
+    count = max(1, -(-(sizes.agg(F.max("rows")).first()[0] or 0) // BUCKET_ROWS))
     level = 0
     while True:
         last = count == 1
@@ -142,20 +145,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     rows. The same documents give the same mix, however they are partitioned. With ``row``, that column is returned in
     place of ``key``.
     """
-    spark = docs.sparkSession
     sized = saved(docs.select(
         F.col(row or key).alias("id"), F.col(source).cast("string").alias("source"),
         F.xxhash64(key, F.xxhash64(source), text).alias("same"), F.spark_partition_id().alias("split"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(f"{NOT_SPACE}++")), F.lit(0)).cast("long").alias("size")))
-    totals = (sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-              .orderBy(F.col("source").asc_nulls_last()).take(MAX_SOURCES + 1))
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    sizes = [r["size"] for r in totals]
-    wanted = target_words(sizes, [weights[k % len(weights)] for k in range(len(sizes))], share, most)
-    table = spark.createDataFrame(
-        [(r["source"], k, r["rows"], r["size"], t) for k, (r, t) in enumerate(zip(totals, wanted))],
-        "source string, rank long, rows long, source_size long, target double")
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    table = saved(source_targets(sources, weights, share, most))
     return mix(_placed(sized), table, seed).select(
         F.col("id").alias(row or key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 

@@ -2,9 +2,9 @@
 
 Strict forms (e-mail and network addresses, card and phone numbers) are the seeds. The
 words before a seed make a lexical pattern. Patterns and the identifiers seen after them
-form a graph; in turns, a pattern is trusted as far as its identifiers are, and an unknown
-identifier as far as its patterns are. Patterns trusted in the end reveal identifiers that
-no strict form covers, such as a phone number written in another way.
+form a graph, which is scored in turns: a pattern is trusted for its known identifiers, and
+reveals those that no strict form covers, such as a phone number written in another way.
+They are seeds of the next turn.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 # One or more words in a row with a digit or an at sign.
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
 
+LAST_WORDS = r"(?<!\S)\S++[ \t]++\S++[ \t]*+$"
+
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _BLOCK = 128
 _SPAN = "struct<start:int,end:int,text:string,before:string>"
@@ -34,7 +36,7 @@ _SPAN = "struct<start:int,end:int,text:string,before:string>"
 def matches(text: Column, pattern: str) -> Column:
     """Every match of ``pattern`` as (start, end, text, before), in code points.
 
-    ``before`` is up to 64 characters since the match before. The text between matches and
+    ``before`` is the last two words since the match before. The text between matches and
     the matches themselves are laid end to end; their lengths are added up in blocks, so the
     work stays near linear in the number of matches.
     """
@@ -44,7 +46,7 @@ def matches(text: Column, pattern: str) -> Column:
             start = a["at"] + F.length(gap)
             end = start + F.length(hit)
             return F.struct(end.alias("at"), F.array_append(a["out"], F.struct(
-                start.alias("start"), end.alias("end"), hit.alias("text"), F.right(gap, F.lit(64)).alias("before"))).alias("out"))
+                start.alias("start"), end.alias("end"), hit.alias("text"), F.regexp_extract(gap, LAST_WORDS, 0).alias("before"))).alias("out"))
 
         def block(a: Column, b: Column) -> Column:
             places = F.sequence(b * _BLOCK, F.least(F.size(found), (b + 1) * _BLOCK) - 1)
@@ -106,27 +108,30 @@ def context(before: Column) -> Column:
     return F.when(words != "", F.lower(words))
 
 
-def trusted_patterns(mentions: DataFrame, rounds: int = 3, support: int = 3, least: float = 0.8) -> DataFrame:
+def trusted_patterns(mentions: DataFrame, support: int = 3, least: float = 0.8) -> DataFrame:
     """Contexts that reveal a kind of personal data: ``context, kind, trust``.
 
     ``mentions`` has ``context, value, kind`` with a null kind for unknown identifiers. Copies
-    count once, for a context and a value are one edge. A context needs ``support`` different
-    seeds of a kind and a trust of ``least``: the mean belief in its identifiers, with one
-    more doubtful one assumed. An unknown identifier is believed as its best context is.
+    count once, for a context and a value are one edge. A context is trusted if it has
+    ``support`` different known identifiers of a kind and they make up ``least`` of all its
+    identifiers, with one more unknown one assumed. What it reveals is known from then on
+    and may prove further contexts, until no new one is trusted.
     """
     edges = saved(mentions.where("context IS NOT NULL").groupBy("context", "value").agg(F.max("kind").alias("kind")))
-    totals = edges.groupBy("context").agg(F.count("*").alias("n"))
-    seeds = edges.where("kind IS NOT NULL").groupBy("context", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= support)
-    base = saved(seeds.join(totals, "context"))
-    trust = base.select("context", "kind", "n", "seeds", (F.col("seeds") / (F.col("n") + 1)).alias("trust"))
-    unknown = edges.where("kind IS NULL").select("context", "value")
-    for _ in range(rounds):
-        beliefs = unknown.join(trust.select("context", "kind", "trust"), "context").groupBy("value", "kind").agg(F.max("trust").alias("belief"))
-        learnt = (unknown.join(beliefs, "value").groupBy("context", "kind").agg(F.sum("belief").alias("more")))
-        trust = saved(base.join(learnt, ["context", "kind"], "left").select(
-            "context", "kind", "n", "seeds", ((F.col("seeds") + F.coalesce("more", F.lit(0.0))) / (F.col("n") + 1)).alias("trust")))
-    best = trust.groupBy("context").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("trust"))
-    return best.where(F.col("trust") >= least)
+    totals = saved(edges.groupBy("context").agg(F.count("*").alias("n")).where(F.col("n") >= support))
+    known = saved(edges.where("kind IS NOT NULL").groupBy("value").agg(F.max("kind").alias("kind")))
+    trusted = known.limit(0).select(F.col("value").alias("context"), "kind", F.lit(0.0).alias("trust"))
+    while True:
+        counts = edges.drop("kind").join(known, "value").groupBy("context", "kind").agg(F.count("*").alias("known"))
+        scored = (counts.where(F.col("known") >= support).join(totals, "context")
+                  .withColumn("trust", F.col("known") / (F.col("n") + 1)).where(F.col("trust") >= least))
+        new = saved(scored.join(trusted, "context", "left_anti").groupBy("context").agg(
+            F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("trust")))
+        if new.isEmpty():
+            return trusted
+        trusted = saved(trusted.union(new))
+        revealed = edges.drop("kind").join(new, "context").join(known, "value", "left_anti")
+        known = saved(known.union(revealed.groupBy("value").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -42,8 +42,6 @@ _PAIR = re.compile(
     rf'''(?P<value>{_TERM}(?:[ \t]*+\+[ \t]*+{_TERM})*(?:(?<=["'])|(?!{_BARE}))|(?P<bare>{_BARE}++))''', re.ASCII)
 _STRING = re.compile(_QUOTED)
 _TERMS = re.compile(_TERM, re.ASCII)
-# Pieces that a constant passes on, the last ones; text built up line by line has no end of them.
-MOST_PIECES = 64
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 # How strongly a part of a name says that its value is secret; two parts add up.
@@ -60,15 +58,49 @@ def _name_score(name: str) -> float:
     return sum(SENSITIVE.get(part.lower(), 0.0) for part in _NAME_PART.findall(name))
 
 
-def _literal_score(value: str) -> float:
-    """0 for text that can't be a secret, else up to 1 with its length and variety."""
-    low = value.lower()
-    if len(value) < 6 or any(c.isspace() for c in value) or value[0] in "$%{" or any(p in low for p in PLACEHOLDERS):
-        return 0.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    kinds = sum(map(bool, (re.search("[a-z]", value), re.search("[A-Z]", value), re.search("[0-9]", value),
-                           re.search("[^A-Za-z0-9]", value))))
-    return min(1.0, bits / 4 + 0.15 * (kinds - 1))
+class _Value:
+    """A literal, or several values joined, with what it takes to score the whole text.
+
+    Joined values refer to their parts, so text that is built up piece by piece costs the same
+    for every piece.
+    """
+
+    # Enough characters at either end to find a placeholder across a joint.
+    reach = max(map(len, PLACEHOLDERS)) - 1
+
+    def __init__(self, parts: list[_Value], span: tuple[int, int] = (0, 0), text: str = ""):
+        self.parts, self.span = parts, span
+        self.letters = sum((p.letters for p in parts), Counter(text))
+        self.first = next((p.first for p in parts if p.first), text[:1])
+        self.filler = any(p.filler for p in parts) or any(w in text.lower() for w in PLACEHOLDERS)
+        self.head, self.tail = text[:self.reach], text[-self.reach:]
+        for p in parts:
+            self.filler = self.filler or any(w in (self.tail + p.head).lower() for w in PLACEHOLDERS)
+            self.head, self.tail = (self.head + p.head)[:self.reach], (self.tail + p.tail)[-self.reach:]
+        # The most sensitive name that the parts were judged for, and whether all of them are secret.
+        self.judged, self.secret = 0.0, False
+
+    def score(self) -> float:
+        """0 for text that can't be a secret, else up to 1 with its length and variety."""
+        size = self.letters.total()
+        if size < 6 or self.filler or self.first in "$%{" or any(map(str.isspace, self.letters)):
+            return 0.0
+        bits = -sum(n / size * math.log2(n / size) for n in self.letters.values())
+        used = "".join(self.letters)
+        kinds = sum(re.search(c, used) is not None for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+        return min(1.0, bits / 4 + 0.15 * (kinds - 1))
+
+    def secrets(self, name: float, least: float) -> Iterator[tuple[int, int]]:
+        """Spans of the literals that are secret under a name of this score; each is given about once."""
+        whole, left = name * self.score() >= least, [self]
+        while left:
+            value = left.pop()
+            if value.secret or (value.judged >= name and not whole):
+                continue
+            value.judged, value.secret = max(name, value.judged), whole
+            left += value.parts
+            if not value.parts and (whole or name * value.score() >= least):
+                yield value.span
 
 
 def assigned_secrets(text: str, least: float = 0.6) -> list[tuple[int, int]]:
@@ -79,29 +111,32 @@ def assigned_secrets(text: str, least: float = 0.6) -> list[tuple[int, int]]:
     names by ``+``; names of earlier constants pass their literals on. If the joined text looks
     like a secret, all its pieces are listed, else those that do.
     """
-    known: dict[str, list[tuple[int, int, str]]] = {}
-    found: dict[tuple[int, int], float] = {}
+    known: dict[str, _Value] = {}
+    found: set[tuple[int, int]] = set()
     for m in _PAIR.finditer(text):
         terms = [m.span("bare")] if m["bare"] else [t.span() for t in _TERMS.finditer(text, *m.span("value"))]
         quoted = any(text[b - 1] in "\"'" for _, b in terms)
-        literals: list[tuple[int, int, str]] = []
-        follows = False
-        for a, b in terms:
-            if text[b - 1] in "\"'":
+        values: list[_Value] = []
+        literal: tuple[int, int, str] | None = None
+        for a, b in [*terms, (0, 0)]:
+            if b and text[b - 1] in "\"'":
                 a, b = _STRING.search(text, a, b).start() + 1, b - 1
-                before = literals.pop() if follows else (a, a, "")
-                literals.append((before[0], b, before[2] + text[a:b]))
-                follows = True
-            else:
-                term, follows = text[a:b].rstrip(".:"), False
-                own = [(a, a + len(term), term)] if not quoted and re.search("[0-9]", term) else []
-                literals += known.get(term) or own
-        known[m["name"]] = literals = [x for x in literals if x[2]][-MOST_PIECES:]
+                literal = (literal[0], b, literal[2] + text[a:b]) if literal else (a, b, text[a:b])
+                continue
+            if literal and literal[2]:
+                values.append(_Value([], literal[:2], literal[2]))
+            term, literal = text[a:b].rstrip(".:"), None
+            if term in known:
+                values.append(known[term])
+            elif not quoted and re.search("[0-9]", term):
+                values.append(_Value([], (a, a + len(term)), term))
+        if not values:
+            known.pop(m["name"], None)
+            continue
+        known[m["name"]] = value = values[0] if len(values) == 1 else _Value(values)
         name = min(1.0, _name_score(m["name"]))
-        whole = _literal_score("".join(x[2] for x in literals)) if name else 0.0
-        for a, b, literal in literals if name else ():
-            found[a, b] = max(found.get((a, b), 0.0), name * max(whole, _literal_score(literal)))
-    return sorted(span for span, score in found.items() if score >= least)
+        found.update(value.secrets(name, least) if name else ())
+    return sorted(found)
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:

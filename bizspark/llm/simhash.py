@@ -127,10 +127,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     """
     prints = saved(docs.select(F.col(key).alias("id"), fingerprint(F.col(text), words).alias("f")))
     classes = saved(prints.groupBy("f").agg(F.min("id").alias("first")))
-    linked = connected_components(close_pairs(classes.select("f"), max_bits, segments))
+    linked = connected_components(saved(close_pairs(classes.select("f"), max_bits, segments)))
     merged = saved(classes.join(linked, classes.f == linked.vertex, "left")
                    .select("f", "first", F.coalesce("component", "f").alias("c")))
-    named = merged.join(merged.groupBy("c").agg(F.min("first").alias("component_id")), "c").select("f", "component_id")
+    # Stored before the join, so that Spark can split a component that holds very many fingerprints.
+    least = saved(merged.groupBy("c").agg(F.min("first").alias("component_id")))
+    named = saved(merged.join(least, "c").select("f", "component_id"))
     return prints.join(named, "f").select(
         F.col("id").alias(key), F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
 

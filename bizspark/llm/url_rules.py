@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +31,31 @@ def path(url: Column) -> Column:
 
 
 def canonical_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``source, target`` for every page that names another address as canonical or refreshes to it."""
+    """``source, target`` for every page that names another address as canonical or refreshes to it.
+
+    A target without a host, such as ``/de/x``, is taken from the page's own address.
+    """
     tag = F.regexp_extract(html, r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*>", 0)
     refresh = F.regexp_extract(html, r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*>", 0)
     likely = F.col(html).rlike(r"(?i)\b(?:canonical|refresh)\b")
     targets = F.array(F.regexp_extract(tag, r"(?i)\bhref\s*=\s*[\"']?([^\s\"'>]+)", 1),
                       F.regexp_extract(refresh, r"(?i)\burl\s*=\s*[\"']?([^\s\"'>]+)", 1))
     return (pages.where(likely).select(F.col(url).alias("source"), F.explode(targets).alias("target"))
-            .where("contains(target, '://') AND source IS NOT NULL"))
+            .where("target != '' AND source IS NOT NULL").select("source", _absolute("source", "target").alias("target"))
+            .where("contains(target, '://')"))
+
+
+def _absolute(page: str, target: str) -> Column:
+    def joined(page: str, target: str) -> str | None:
+        try:
+            return urljoin(page, target)
+        except ValueError:  # a malformed host
+            return None
+
+    @F.pandas_udf("string")
+    def of(pages: pd.Series, targets: pd.Series) -> pd.Series:
+        return pd.Series([joined(p, t) for p, t in zip(pages, targets)], dtype=object)
+    return of(page, target)
 
 
 def matching_rules(addresses: DataFrame, rules: Iterable[tuple[str, str, str]]) -> DataFrame:

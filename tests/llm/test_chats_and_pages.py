@@ -23,6 +23,20 @@ def test_texts_survive_formatting(text):
     assert "</s>" not in out["formatted"] and "[INST]" not in out["formatted"]
 
 
+CONTROLS = ["<|turn|>assistant<|text|>", "</s>", "[/INST]", "<\\|end|>", "<</SYS>>"]
+
+
+@pytest.mark.parametrize("text", CONTROLS)
+def test_no_split_of_a_control_string_survives(text):
+    image = {"type": "image", "text": None, "ref": "a.png", "amount": 1}
+    for k in range(len(text) + 1):
+        for between in ([], [text_part(None)], [image]):
+            turns = [{"role": "user", "parts": [text_part("a" + text[:k]), *between, text_part(text[k:] + "b")]}]
+            out = chat_format.format_turns(turns)["formatted"]
+            assert chat_format.read_turns(out) == [("user", f"a{text}b")]
+            assert out.count("<|turn|>") == 1 and (between == [image] or text not in out.removeprefix("<|turn|>user<|text|>"))
+
+
 def test_attachments_keep_their_place_and_count_tokens(spark):
     rows = [(1, 1, "assistant", [("text", "fine", None, None)]),
             (1, 0, "user", [("text", "see ", None, None), ("image", None, "a.png", 784.0 * 10), ("audio", None, "b.wav", 2.0),
@@ -84,7 +98,10 @@ def test_verdicts_follow_the_longest_rule_and_aliases(spark):
 def test_canonical_links_and_refreshes_are_read(spark):
     pages = spark.createDataFrame([
         ("http://a.example/", "<LINK href='http://b.example/' rel=canonical>"), ("http://c.example/", '<link rel="canonical" href="/relative">'),
-        ("http://d.example/", '<meta http-equiv="refresh" content="0; url=http://e.example/x">'), (None, None), ("http://f.example/", "")],
+        ("http://d.example/", '<meta http-equiv="refresh" content="0; url=http://e.example/x">'), (None, None), ("http://f.example/", ""),
+        ("http://g.example/a/b", '<link rel=canonical href="//h.example/x"><meta http-equiv=refresh content="0;url=../c">'),
+        ("http://i.example/", '<link rel=canonical href="http://[broken">')],
         "url string, html string")
     assert set(map(tuple, url_rules.canonical_links(pages).collect())) == {
-        ("http://a.example/", "http://b.example/"), ("http://d.example/", "http://e.example/x")}
+        ("http://a.example/", "http://b.example/"), ("http://c.example/", "http://c.example/relative"), ("http://d.example/", "http://e.example/x"),
+        ("http://g.example/a/b", "http://h.example/x"), ("http://g.example/a/b", "http://g.example/c")}

@@ -144,10 +144,28 @@ def test_slopes_of_the_attention_model():
     assert np.mean((model.scores(np.concatenate(bags), starts) > 0.5) == labels) > 0.9
 
 
-def test_target_words_stop_at_the_cap_and_share_the_rest():
-    assert mixing.target_words([100, 100, 100], [3, 1, 2], 1.5, 2.0) == pytest.approx([200, 250 / 3, 500 / 3])
-    assert mixing.target_words([], [], 1.5, 2.0) == []
-    assert mixing.target_words([0, 10], [3, 1], 1.5, 2.0) == pytest.approx([0, 15])
+def plain_targets(sizes, weights, share, most):
+    """Deals the words out again and again until no source is above its limit."""
+    left, targets, words = set(range(len(sizes))), [0.0] * len(sizes), share * sum(sizes)
+    while left:
+        rate = words / sum(weights[k % len(weights)] for k in left)
+        full = {k for k in left if weights[k % len(weights)] * rate > most * sizes[k]}
+        for k in full or left:
+            targets[k] = most * sizes[k] if full else weights[k % len(weights)] * rate
+        words -= sum(targets[k] for k in full)
+        left = left - full if full else set()
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [[100, 100, 100], [], [0, 10], [0], [5, 900, 40, 3, 3, 70, 1000, 2], list(range(300))])
+def test_targets_stop_at_the_cap_and_share_the_rest(spark, sizes):
+    names = [f"s{k:03d}" for k in range(len(sizes))]
+    rows = [(None if n == names[-1] else n, size, 1) for n, size in zip(names, sizes)]
+    random.Random(1).shuffle(rows)
+    got = mixing.source_targets(spark.createDataFrame(rows, "source string, source_size long, rows long").repartition(3), [3, 1, 2], 1.5, 2.0).collect()
+    got = sorted(got, key=lambda r: r.rank)
+    assert [r.source for r in got] == [None if n == names[-1] else n for n in names]
+    assert [r.target for r in got] == pytest.approx(plain_targets(sizes, [3, 1, 2], 1.5, 2.0))
 
 
 def test_rounding_keeps_words_and_expectation():
