@@ -7,13 +7,16 @@ so a hot value costs one row per table instead of a product of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizspark.functions.columns import ratio
 from bizspark.functions.joins import bounded_broadcast, one_per_key
 from bizspark.operators.profile import KEY_PARTS
+from bizspark.session import output_root
 
 
 def orphan_values(facts: DataFrame, fact_key: str, master: DataFrame, master_key: str,
@@ -69,6 +72,64 @@ def relationships(tables: dict[str, DataFrame]) -> DataFrame:
                         "max_rows_b", card.alias("cardinality"))
 
 
+# What a foreign key shares with its target: of its own values, and of the target's.
+LEAST_FOUND, LEAST_USED = 0.95, 0.5
+# Values in the sketch of a column, and the share of the expected common ones that lets a pair through.
+# A true key has 0.95 of hundreds of them, so none is lost at 0.7.
+SKETCH_VALUES, SKETCH_SHARE = 1024, 0.7
+
+
+def value_matched_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Foreign keys between tables, found from values alone: names play no part.
+
+    A column whose values repeat (the source) refers to a column of another table whose values
+    never do (the target), if nearly all its values occur there and they are most of the target's.
+    Returns the best target of each source: ``source_table, source_column, target_table,
+    target_column, found_share, used_share``. Only integer and text columns are compared, each with
+    its own kind.
+
+    Each column is reduced to its distinct values. The values of smallest hash are a sketch of it; only
+    pairs of columns of like size, whose sketches overlap, have all their values joined.
+    """
+    parts = []
+    for name, df in tables.items():
+        output_root(df.sparkSession)
+        own = [F.struct(F.lit(f.name).alias("column"), F.lit(isinstance(f.dataType, T.StringType)).alias("text"),
+                        F.col(f"`{f.name}`").cast("string").alias("value"))
+               for f in df.schema if isinstance(f.dataType, T.StringType | T.IntegralType)]
+        if own:
+            parts.append(df.select(F.lit(name).alias("table"), F.inline(F.array(*own))))
+    values = (reduce(DataFrame.union, parts).where("value IS NOT NULL").groupBy("table", "column", "text", "value")
+              .agg(F.count("*").alias("n")).checkpoint())
+    columns = values.groupBy("table", "column").agg(F.count("*").alias("size"), (F.max("n") > 1).alias("repeats"))
+    by_hash = Window.partitionBy("table", "column").orderBy("hash")
+    sketch = (values.select("table", "column", F.xxhash64("text", "value").alias("hash"))
+              .withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= SKETCH_VALUES)
+              .withColumn("reach", F.max("hash").over(by_hash.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+              .join(columns, ["table", "column"])
+              .withColumn("reach", F.when(F.col("size") > SKETCH_VALUES, F.col("reach")).otherwise(2 ** 63 - 1)).checkpoint())
+    side = lambda df, prefix: df.select(*[F.col(c).alias(f"{prefix}_{c}") for c in df.columns if c != "hash"], *(["hash"] if "hash" in df.columns else []))
+    source, target = side(sketch.where("repeats"), "source"), side(sketch.where("NOT repeats"), "target")
+    reach = F.least("source_reach", "target_reach")
+    # The share of all hashes that both sketches cover, and so of the source's values.
+    expected = F.col("source_size") * (reach.cast("double") / 2.0 ** 64 + 0.5)
+    keys = ["source_table", "source_column", "target_table", "target_column"]
+    likely = (source.join(target, "hash").where((F.col("source_table") != F.col("target_table")) & (F.col("hash") <= reach)
+                                                & (F.col("source_size") >= LEAST_USED * F.col("target_size"))
+                                                & (F.col("target_size") >= LEAST_FOUND * F.col("source_size")))
+              .groupBy(*keys, "source_size", "target_size").agg(F.count("*").alias("shared"), F.first(expected).alias("expected"))
+              .where(F.col("shared") >= SKETCH_SHARE * F.col("expected")).drop("shared", "expected"))
+    every = values.select("table", "column", "text", "value")
+    common = (side(every, "source").withColumnsRenamed({"source_text": "text", "source_value": "value"}).join(likely, ["source_table", "source_column"])
+              .join(side(every, "target").withColumnsRenamed({"target_text": "text", "target_value": "value"}),
+                    ["target_table", "target_column", "text", "value"])
+              .groupBy(*keys, "source_size", "target_size").agg(F.count("*").cast("double").alias("common")))
+    shares = common.select(*keys, (F.col("common") / F.col("source_size")).alias("found_share"), (F.col("common") / F.col("target_size")).alias("used_share"))
+    best = Window.partitionBy("source_table", "source_column").orderBy(F.desc("used_share"), F.desc("found_share"), "target_table", "target_column")
+    return (shares.where((F.col("found_share") >= LEAST_FOUND) & (F.col("used_share") >= LEAST_USED))
+            .withColumn("n", F.row_number().over(best)).where("n = 1").drop("n"))
+
+
 def key_candidates(profile: DataFrame, table: str) -> DataFrame:
     """Columns that could identify the rows of a table, most likely first by ``confidence``.
 

@@ -17,7 +17,7 @@ from bizspark.sources.tables import read_table
 from bizspark.streaming import jobs
 
 # Version of the checkpoint and sink layout; a new version starts fresh state folders.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:

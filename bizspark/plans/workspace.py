@@ -229,3 +229,13 @@ def foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return a_to_b.unionByName(b_to_a).select(
         "fk_table", F.col("column_name").alias("fk_column"), "pk_table", F.col("column_name").alias("pk_column"),
         "common_values", F.lit(0.9).alias("confidence"))
+
+
+ORDER_TABLES = ["customer", "supplier", "part", "orders", "lineitem", "nation", "region"]
+
+
+def value_matched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign keys among the order-system tables, whatever their columns are called, stored as an edge table."""
+    path = output_path(spark, data_dir, "value_matched_keys")
+    keys.value_matched_keys(read_tables(spark, data_dir, ORDER_TABLES)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

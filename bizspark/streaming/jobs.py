@@ -16,15 +16,16 @@ The watermark needs zone-aware timestamps; zone-less event times are cast to
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizspark.functions.columns import count_if
 from bizspark.functions.vocab import AUDIT_FAILURE_STATUSES, CRITICAL_SEVERITIES
+from bizspark.session import path_exists
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -34,14 +35,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
             .parquet(f"{folder}/{name}{{,-*}}.parquet"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _run(stream_writer, checkpoint: str) -> None:
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -117,35 +110,34 @@ _SESSION_STATE = "start_us long, last_us long, entries long, failures long, acti
 _SEP = "\x1f"
 
 
-def _session_updates(gap_us: int, failure_statuses: list[str]):
-    """Per-user state function: extend the open session or close it and start a new one."""
-    fails = set(failure_statuses)
+def _session_pieces(gap_us: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Reduces the events of a task to runs without a longer gap, one row per user and run."""
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            rows = rows.sort_values(["user", "us"], kind="stable")
+            begins = (rows["user"] != rows["user"].shift()) | (rows["us"].diff() > gap_us)
+            runs = rows.groupby(begins.cumsum().to_numpy(), sort=False)
+            yield pd.DataFrame({
+                "user": runs["user"].first(), "start_us": runs["us"].min(), "last_us": runs["us"].max(), "entries": runs.size(),
+                "failures": runs["failed"].sum(), "actions": runs["action"].agg(lambda a: _SEP.join(sorted(set(a.dropna()))))})
+    return reduce
+
 
+def _session_updates(gap_us: int):
+    """Per-user state function: stitches pieces to the open session, or closes it and starts a new one."""
     def update(key, batches, state):
-        user = key[0]
-        if state.exists:
-            start, last, entries, failures, acts = state.get
-            actions = set(acts.split(_SEP)) if acts else set()
-        else:
-            start = last = None
-            entries = failures = 0
-            actions = set()
-        rows = pd.concat(list(batches)).sort_values("us", kind="stable")
-        out = []
-        for us, action, status in zip(rows["us"], rows["action"], rows["status"]):
-            us = int(us)
-            if start is None or us - last > gap_us:
-                if start is not None:
-                    out.append((user, start, last, entries, failures, len(actions)))
-                start, last, entries, failures, actions = us, us, 0, 0, set()
-            entries += 1
-            failures += int(status in fails)
-            if isinstance(action, str):
-                actions.add(action)
-            last = max(last, us)
-        state.update((start, last, entries, failures, _SEP.join(sorted(actions))))
-        yield pd.DataFrame(out, columns=["user", "start_us", "last_us", "entries", "failures",
-                                         "distinct_actions"])
+        pieces = pd.concat(list(batches)).sort_values("start_us", kind="stable")
+        rows = pieces[["start_us", "last_us", "entries", "failures", "actions"]].itertuples(index=False, name=None)
+        session, out = state.get if state.exists else next(rows), []
+        start, last, entries, failures, actions = (*session[:4], set(filter(None, session[4].split(_SEP))))
+        for begin, end, more, failed, names in rows:
+            if begin - last > gap_us:
+                out.append((key[0], start, last, entries, failures, len(actions)))
+                start, last, entries, failures, actions = begin, end, 0, 0, set()
+            start, last, entries, failures = min(start, begin), max(last, end), entries + more, failures + failed
+            actions.update(filter(None, names.split(_SEP)))
+        state.update((int(start), int(last), int(entries), int(failures), _SEP.join(sorted(actions))))
+        yield pd.DataFrame(out, columns=["user", "start_us", "last_us", "entries", "failures", "distinct_actions"])
 
     return update
 
@@ -154,7 +146,8 @@ def audit_sessions(spark: SparkSession, source: DataFrame, out_dir: str,
                    gap_minutes: int = 30) -> DataFrame:
     """Per-user sessions (lower-cased e-mail) split by more than ``gap_minutes`` of inactivity.
 
-    Each user's open session is the state of ``applyInPandasWithState`` (one
+    Every task first reduces its events to pieces of sessions, so a user with very many events
+    is spread over all tasks and only the pieces meet. Each user's open session is the state of ``applyInPandasWithState`` (one
     small record per user, whatever the number of events). A session is appended when the
     user's next one begins; until then the result reads it from the state. The stream is
     expected in event-time order.
@@ -162,10 +155,10 @@ def audit_sessions(spark: SparkSession, source: DataFrame, out_dir: str,
     gap_us = gap_minutes * 60 * 1_000_000
     events = source.select(F.lower(F.col("user_email")).alias("user"),
                            F.unix_micros(F.col("event_ts").cast("timestamp")).alias("us"),
-                           "action", "status")
-    sessions = events.groupBy("user").applyInPandasWithState(
-        _session_updates(gap_us, AUDIT_FAILURE_STATUSES), _SESSION_OUT, _SESSION_STATE,
-        "append", "NoTimeout")
+                           "action", F.coalesce(F.col("status").isin(AUDIT_FAILURE_STATUSES), F.lit(False)).cast("long").alias("failed"))
+    pieces = events.mapInPandas(_session_pieces(gap_us), f"user string, {_SESSION_STATE}")
+    sessions = pieces.groupBy("user").applyInPandasWithState(
+        _session_updates(gap_us), _SESSION_OUT, _SESSION_STATE, "append", "NoTimeout")
 
     def shaped(df: DataFrame) -> DataFrame:
         return df.select(
@@ -189,47 +182,27 @@ SNAPSHOT_COLUMNS = ["rows_seen", "total_revenue", "avg_transaction_value", "orde
 def kpi_snapshots(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
     """Append one KPI snapshot over all rows seen so far after every micro-batch.
 
-    Each batch adds its partial sums to the previous batch's snapshot and its
-    order refs not seen before to a distinct-order table, both written under
-    the batch id, so replaying a batch rewrites the same rows.
+    The order refs seen so far are checkpointed state, which lets through each order once. So a
+    batch is reduced to four sums and added to the snapshot before it, and costs the same however many
+    orders came earlier. A snapshot is written under its batch id, so replaying a batch rewrites it.
     """
     snaps = os.path.join(out_dir, "snapshots")
-    orders = os.path.join(out_dir, "orders_seen")
+    none = F.lit(0).cast("long")
+    revenue = F.col("revenue").cast("double")
+    rows = source.select(F.lit(1).cast("long").alias("rows_seen"), F.coalesce(revenue, F.lit(0.0)).alias("revenue_sum"),
+                         revenue.isNotNull().cast("long").alias("revenue_count"), none.alias("orders"))
+    orders = (source.where(F.col("order_ref").isNotNull()).select("order_ref").dropDuplicates(["order_ref"])
+              .select(none, F.lit(0.0), none, F.lit(1).cast("long")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        s = spark.getActiveSession() or spark
-        part = batch.agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("rev"),
-                         F.count("revenue").alias("n_rev"))
-        mine = batch.where(F.col("order_ref").isNotNull()).select("order_ref").distinct()
-        if _exists(s, orders):
-            seen = s.read.parquet(orders).where(F.col("batch_id") < batch_id).select("order_ref")
-            mine = mine.join(seen, "order_ref", "left_anti")
-        (mine.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(orders))
-        new_orders = s.read.parquet(orders).where(F.col("batch_id") == batch_id).agg(
-            F.count(F.lit(1)).alias("o"))
-        prev = None
-        if _exists(s, snaps):
-            prev = s.read.parquet(snaps).where(F.col("batch_id") < batch_id).orderBy(
-                F.col("batch_id").desc()).limit(1)
-        row = part.select("*", new_orders.select("o").scalar().alias("o"))
-        if prev is not None:
-            p = prev.select(F.struct("rows_seen", "revenue_sum", "revenue_count", "orders").alias("p"))
-            row = row.select("*", p.select("p").scalar().alias("p"))
-        else:
-            row = row.select("*", F.lit(None).cast(
-                "struct<rows_seen:bigint,revenue_sum:double,revenue_count:bigint,orders:bigint>").alias("p"))
-        z = F.lit(0)
-        snap = row.select(
-            (F.coalesce(F.col("p.rows_seen"), z) + F.col("n")).alias("rows_seen"),
-            (F.coalesce(F.col("p.revenue_sum"), F.lit(0.0)) + F.coalesce(F.col("rev"), F.lit(0.0))).alias("revenue_sum"),
-            (F.coalesce(F.col("p.revenue_count"), z) + F.col("n_rev")).alias("revenue_count"),
-            (F.coalesce(F.col("p.orders"), z) + F.col("o")).alias("orders"))
-        (snap.withColumn("batch_id", F.lit(batch_id)).withColumn("captured_at", F.current_timestamp())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(snaps))
-
-    _run(source.writeStream.foreachBatch(write), os.path.join(out_dir, "checkpoint"))
+        s, parts = batch.sparkSession, rows.columns
+        if batch_id and path_exists(s, snaps):
+            batch = batch.union(s.read.parquet(snaps).where(F.col("batch_id") == batch_id - 1).select(*parts))
+        (batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in parts])
+         .withColumn("batch_id", F.lit(batch_id)).withColumn("captured_at", F.current_timestamp())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(snaps))
+
+    _run(rows.union(orders).writeStream.foreachBatch(write), os.path.join(out_dir, "checkpoint"))
     return snapshot_table(spark, snaps)
 
 

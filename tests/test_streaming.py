@@ -106,3 +106,18 @@ def test_sessions_are_appended_once_when_closed(spark, odd_dir, scratch):
     counts = [df.count() for df in closed]
     assert 0 < counts[-1] < want.count()
     assert closed[-1].select("user", "session_start").distinct().count() == counts[-1]
+
+
+def test_pieces_of_a_busy_user_make_the_same_sessions(spark, scratch):
+    """One user has most events, dealt over many files in any order."""
+    events = spark.range(6000).select(
+        F.when(F.col("id") % 5 > 0, "Busy@Example.com").otherwise(F.concat(F.lit("u"), F.col("id") % 40)).alias("user_email"),
+        F.timestamp_micros(F.lit(1_700_000_000_000_000) + (F.pmod(F.xxhash64("id"), F.lit(4000)) * 19 * 60_000_000)).cast("timestamp_ntz").alias("event_ts"),
+        F.element_at(F.array(F.lit("LOGIN"), F.lit("ASK"), F.lit(None)), (F.col("id") % 3 + 1).cast("int")).alias("action"),
+        F.when(F.col("id") % 7 == 0, "DENIED").when(F.col("id") % 7 > 1, "SUCCESS").alias("status"))
+    events.repartition(12).write.parquet(os.path.join(scratch, "audit_trail.parquet"))
+    trail = spark.read.parquet(os.path.join(scratch, "audit_trail.parquet"))
+    got = jobs.audit_sessions(spark, jobs.stream_table(spark, scratch, "audit_trail", trail.schema), os.path.join(scratch, "out"))
+    want = security.user_activity_sessions(spark, scratch)
+    assert want.count() > 100
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

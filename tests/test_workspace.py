@@ -5,6 +5,7 @@ import os
 import pandas as pd
 import pytest
 
+from bizspark.operators import keys
 from bizspark.plans import workspace
 from bizspark.sources.tables import WORKSPACE_TABLES
 from compare import assert_same_rows
@@ -94,3 +95,38 @@ def test_confidence_is_the_share_of_fitting_values(spark):
 def test_foreign_keys_point_at_unique_side(spark, sf_dir):
     fks = {(r.fk_table, r.fk_column, r.pk_table) for r in workspace.foreign_keys(spark, sf_dir).collect()}
     assert ("retail_txns", "store_id", "store_directory") in fks
+
+
+def plain_keys(tables):
+    """Every source column against every target column, by set operations."""
+    sets = {}
+    for name, df in tables.items():
+        for c in df.columns:
+            if pd.api.types.is_integer_dtype(df[c]) or all(isinstance(v, str) for v in df[c].dropna()):
+                v = df[c].dropna()
+                sets[name, c] = set(v), v.duplicated().any()
+    best = {}
+    for s, (mine, repeats) in sets.items():
+        fits = [(-len(mine & other) / len(other), -len(mine & other) / len(mine), *t) for t, (other, again) in sets.items()
+                if repeats and not again and s[0] != t[0] and other and len(mine & other) >= 0.95 * len(mine) and len(mine & other) >= 0.5 * len(other)]
+        if fits:
+            used, found, *t = min(fits)
+            best[s] = (*t, -found, -used)
+    return best
+
+
+def test_keys_are_found_whatever_they_are_called(spark, sf_dir):
+    tables = {n: pd.read_parquet(os.path.join(sf_dir, f"{n}.parquet")) for n in workspace.ORDER_TABLES}
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in workspace.value_matched_keys(spark, sf_dir).collect()}
+    want = plain_keys(tables)
+    assert set(got) == set(want) and len(want) >= 4
+    for k, (*names, found, used) in want.items():
+        assert list(got[k][:2]) == names and abs(got[k][2] - found) < 1e-12 and abs(got[k][3] - used) < 1e-12
+
+
+def test_numbers_and_texts_never_match(spark):
+    a = spark.createDataFrame([(1, "1"), (1, "1"), (2, "2"), (None, None)], "x int, y string")
+    b = spark.createDataFrame([("1",), ("2",)], "z string")
+    c = spark.createDataFrame([(1,), (2,), (3,)], "w long")
+    got = {(r.source_column, r.target_column, r.used_share) for r in keys.value_matched_keys({"a": a, "b": b, "c": c}).collect()}
+    assert got == {("x", "w", 2 / 3), ("y", "z", 1.0)}
