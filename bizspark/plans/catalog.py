@@ -8,16 +8,19 @@ matching is a hash join and not a nested loop.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizspark.functions.columns import count_if, ratio
 from bizspark.functions.joins import bounded_broadcast
 from bizspark.operators import profile
-from bizspark.plans.workspace import table_roles
-from bizspark.session import output_root
+from bizspark.operators.stored_profiles import stored_profile
+from bizspark.plans.workspace import roles_of_tables
+from bizspark.session import output_path, output_root
 from bizspark.sources import uploads
-from bizspark.sources.tables import read_table
+from bizspark.sources.tables import read_table, table_path
 
 # Words that say what a column or table is about, per rule set. A word counts where it is a
 # whole part of a name.
@@ -117,17 +120,12 @@ def catalogue_search(spark: SparkSession, data_dir: str, search: str | None = No
     """Catalogue rows per (table, column): null share, distinct count, category, table rows and tags.
 
     ``search`` keeps rows whose table or column name contains the text (any
-    case); ``domain`` keeps tables tagged with that domain.
+    case); ``domain`` keeps tables tagged with that domain. Profiles are stored, so a
+    search reads only files that have changed since the last one; distinct counts are estimates.
     """
-    parts = []
-    for name in CATALOG_TABLES:
-        parts.append(profile.column_roles(profile.column_profile(read_table(spark, data_dir, name)))
-                     .withColumn("table_name", F.lit(name)))
-    cols = parts[0]
-    for p in parts[1:]:
-        cols = cols.unionByName(p)
-    output_root(spark)
-    cols = cols.checkpoint()
+    parts = [profile.column_roles(stored_profile(spark, table_path(data_dir, name), output_path(spark, data_dir, f"catalogue_profiles/{name}")))
+             .withColumn("table_name", F.lit(name)) for name in CATALOG_TABLES]
+    cols = reduce(DataFrame.union, parts)
     rules = rules_table(spark).where(F.col("rule_set") == "domain")
     domains = (match_keywords(cols.select("table_name", "column_name"), "column_name", rules)
                .groupBy("table_name", "label").agg(F.count(F.lit(1)).alias("n")))
@@ -135,7 +133,7 @@ def catalogue_search(spark: SparkSession, data_dir: str, search: str | None = No
         F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("k"), F.col("label").alias("l"))))
         .alias("d"))
     tags = tags.select("table_name", F.transform("d", lambda x: x["l"]).alias("domains"))
-    troles = table_roles(spark, data_dir).select("table_name", F.col("role").alias("table_role"))
+    troles = roles_of_tables(cols).select("table_name", F.col("role").alias("table_role"))
     out = (cols.join(tags, "table_name", "left").join(troles, "table_name", "left")
            .select("table_name", "column_name", "data_type", F.col("role").alias("category"), "null_pct",
                    "distinct_count", F.col("row_count").alias("table_rows"),

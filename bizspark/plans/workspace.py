@@ -110,17 +110,16 @@ FROM j WHERE NOT in_o OR NOT in_n OR len(d) > 0
 ROLE_TABLES = ["retail_txns", "product_catalog", "store_directory", "security_log", "audit_trail"]
 
 
-def table_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def roles_of_tables(cols: DataFrame) -> DataFrame:
     """Role of each table from what its columns are, and the primary fact table.
 
+    ``cols`` has the ``column_roles`` of every table, with its ``table_name``.
+
     metadata: it describes tables or columns. fact: its rows happened at a time of day.
     bridge: it holds nothing but two or more keys. lookup: one key and at most two labels.
     dimension: it describes things by measures or dates beside a key. reference: any other.
     The primary fact table has the most measures, then the most rows.
     """
-    parts = [profile.column_roles(profile.column_profile(read_table(spark, data_dir, name)))
-             .withColumn("table_name", F.lit(name)) for name in ROLE_TABLES]
-    cols = reduce(DataFrame.unionByName, parts)
     is_role = lambda role: F.col("role") == role
     per = cols.groupBy("table_name").agg(
         F.max("row_count").alias("row_count"), F.count(F.lit(1)).alias("n_columns"),
@@ -137,6 +136,13 @@ def table_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("is_primary_fact", F.coalesce(F.col("table_name") == best["table_name"], F.lit(False)))
 
 
+def table_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role of every workspace table."""
+    parts = [profile.column_roles(profile.column_profile(read_table(spark, data_dir, name)))
+             .withColumn("table_name", F.lit(name)) for name in ROLE_TABLES]
+    return roles_of_tables(reduce(DataFrame.unionByName, parts))
+
+
 # Semantic types by whole parts of a column's name, narrow ones first.
 SEMANTIC_NAMES = {
     "identifier": ["id", "ref", "uuid", "code", "no"], "email": ["email"], "ip_address": ["ip"], "url": ["url"],

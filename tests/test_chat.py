@@ -143,6 +143,20 @@ def test_sql_checks_name_missing_clauses(spark, scratch):
     assert got == {1: ([], 1.0), 2: (["ordering", "limit"], 0.3333), 3: ([], 0.0), 4: ([], 1.0), 5: (["date_truncation"], 0.5)}
 
 
+def test_only_clauses_of_the_statement_itself_count(spark, scratch):
+    sql = {
+        1: "SELECT a FROM (SELECT a FROM t GROUP BY a ORDER BY a LIMIT 5) q", 2: "SELECT 'group by', \"order by\" FROM t -- group by a order by a limit 3",
+        3: "SELECT a /* ' */, SUM(b) FROM t WHERE c = 'it''s (' GROUP BY a ORDER BY SUM(b) LIMIT 5", 4: "SELECT RANK() OVER (ORDER BY a) FROM t GROUP BY a LIMIT 9",
+        5: "WITH m AS (SELECT x FROM t GROUP BY x) SELECT ((a)) FROM m WHERE b IN (SELECT (1) LIMIT 1) ORDER BY a", 6: None}
+    rows = [(k, "top_n", "ok", q) for k, q in sql.items()] + [
+        (7, "trend", "ok", "SELECT CAST(date_trunc('month', d) AS date) FROM t GROUP BY 1"),
+        (8, "trend", "ok", "SELECT d FROM (SELECT date_trunc('month', d) AS d FROM t) GROUP BY 1")]
+    spark.createDataFrame(rows, "sql_id long, intent string, status string, sql_query string").write.parquet(f"{scratch}/sql_history.parquet")
+    every = ["grouping", "ordering", "limit"]
+    assert {r.sql_id: r.missing for r in chat.sql_log_checks(spark, scratch).collect()} == {
+        1: every, 2: every, 3: [], 4: ["ordering"], 5: ["grouping", "limit"], 6: every, 7: [], 8: ["date_truncation"]}
+
+
 def test_answer_confidence_and_modes(spark, sf_dir):
     conf = chat.answer_confidence(spark, sf_dir).collect()
     assert all(0 <= r.confidence <= 1 for r in conf)

@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
+from bizspark.operators import stored_profiles
 from bizspark.plans import discovery
 
 from compare import assert_same_rows, duckdb_rows
@@ -77,3 +78,21 @@ def test_findings_of_the_workspace_match_sql(spark, odd_dir):
                'order_ts' AS other_column, label, value FROM c WHERE abs(value) > 5
         UNION ALL SELECT * FROM (SELECT 'retail_txns', 'driver', 'revenue', 'category', label, 100 * v / (SELECT SUM(revenue) FROM retail_txns)
                                  FROM d WHERE v IS NOT NULL ORDER BY v DESC, label LIMIT 1)""")
+
+
+def test_stored_profiles_read_only_changed_files(spark, scratch, monkeypatch):
+    path, store = f"{scratch}/t.parquet", f"{scratch}/store"
+    rows = lambda a, b: spark.range(a, b).select("id", F.when(F.col("id") % 4 > 0, F.col("id") % 10).cast("double").alias("part"))
+    rows(0, 100).repartition(2).write.parquet(path)
+    read = []
+    profiled = stored_profiles._file_profiles
+    monkeypatch.setattr(stored_profiles, "_file_profiles", lambda df: read.append(len(df.inputFiles())) or profiled(df))
+
+    def found():
+        return {r.column_name: (r.data_type, r.row_count, r.null_pct, r.distinct_count) for r in stored_profiles.stored_profile(spark, path, store).collect()}
+
+    assert found() == found() == {"id": ("bigint", 100, 0.0, 100), "part": ("double", 100, 25.0, 10)}
+    rows(50, 150).coalesce(1).write.mode("append").parquet(path)
+    assert found() == {"id": ("bigint", 200, 0.0, 150), "part": ("double", 200, 25.0, 10)} and read == [2, 1]
+    rows(0, 10).coalesce(1).write.mode("overwrite").parquet(path)
+    assert found()["id"] == ("bigint", 10, 0.0, 10) and read == [2, 1, 1]
