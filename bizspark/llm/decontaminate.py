@@ -28,6 +28,8 @@ LEAST, OVERLAP, ANSWER_OVERLAP = 0.7, 0.8, 0.5
 # Items in a block, and the most blocks of an index; beyond that, blocks grow.
 BLOCK_ITEMS = 8
 MOST_BLOCKS = 256
+# Largest scores that an index keeps, one per word and block; with more words, blocks grow.
+MOST_TOPS = 32 << 20
 # Item text indexed at a time; more items take further passes over the documents.
 PASS_BYTES = 32 << 20
 
@@ -54,9 +56,9 @@ class ItemIndex:
         texts = [words_of(question) + words_of(answer) for _, question, answer in items]
         order = sorted((k for k, words in enumerate(texts) if len(words) >= SHINGLE_WORDS), key=lambda k: len(texts[k]))
         self.items, texts = [items[k] for k in order], [texts[k] for k in order]
-        self.size = max(BLOCK_ITEMS, -(-len(texts) // MOST_BLOCKS))
         mean = sum(map(len, texts)) / max(1, len(texts))
         seen = Counter(w for words in texts for w in set(words))
+        self.size = max(BLOCK_ITEMS, -(-len(texts) // max(1, min(MOST_BLOCKS, MOST_TOPS // (len(seen) + 1)))))
         idf = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in seen.items()}
         self.terms = {w: t for t, w in enumerate(seen, 1)}
         self.places: list[list[int]] = [[] for _ in range(len(seen) + 1)]

@@ -106,6 +106,17 @@ def test_wand_finds_all_items_over_the_threshold():
             assert {i for i, _ in index.search(terms, least)} == {i for i, s in scores.items() if s >= least}
 
 
+def test_index_of_many_words_keeps_its_size_and_finds_the_same(monkeypatch):
+    items = [(k, sentence(30, k, words=500), None) for k in range(60)]
+    texts = [f"{sentence(80, 70 + k)} {items[k][1]} {sentence(40, 200 + k)}" for k in range(20)]
+    wide = decontaminate.ItemIndex(items)
+    monkeypatch.setattr(decontaminate, "MOST_TOPS", 1200)
+    narrow = decontaminate.ItemIndex(items)
+    assert narrow.tops.size <= 1200 < wide.tops.size
+    for k, text in enumerate(texts):
+        assert set(narrow.matches(text, 0.7, 0.8, 0.5)) == set(wide.matches(text, 0.7, 0.8, 0.5)) == {k}
+
+
 def test_short_question_with_a_long_answer_is_found():
     answer = sentence(20, 7)
     index = decontaminate.ItemIndex([(1, "Who was Brindle?", answer), (2, "Why?", sentence(20, 8)), (3, sentence(20, 9), None)])
