@@ -21,15 +21,23 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizspark.functions.joins import bounded_broadcast
+from bizspark.llm.common import saved
 from bizspark.session import output_root
 
+# Records of a new archive, so that any of them fits one task when it is read.
+ARCHIVE_RECORDS = 5_000
+# Payloads with copies whose first captures are sent to all tasks; about 200 bytes each.
+MOST_COPIED = 200_000
+
 # Fields of header lines by ARC version, for archives whose first block doesn't list them.
 ARC_FIELDS = {
     b"1": "URL IP-address Archive-date Content-type Archive-length",
     b"2": "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
 }
-_ARC_COLUMNS = ["uri", "ip", "captured", "content_type", "head", "payload", "payload_digest"]
-_ARC_SCHEMA = "uri string, ip string, captured string, content_type string, head binary, payload binary, payload_digest string"
+_ARC_COLUMNS = ["uri", "ip", "captured", "content_type", "head", "payload", "payload_digest", "place"]
+_ARC_SCHEMA = "uri string, ip string, captured string, content_type string, head binary, payload binary, payload_digest string, " \
+              "place string"
 _WARC_COLUMNS = ["record_id", "record_type", "uri", "captured", "payload_bytes", "payload_digest", "refers_to", "refers_to_uri"]
 _WARC_SCHEMA = "record_id string, record_type string, uri string, captured string, payload_bytes long, " \
                "payload_digest string, refers_to string, refers_to_uri string"
@@ -51,7 +59,7 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def arc_records(content: bytes) -> Iterator[tuple]:
-    """Records of one ARC archive, plain or gzipped, in the order of ``_ARC_COLUMNS``."""
+    """Records of one ARC archive, plain or gzipped, in the order of ``_ARC_COLUMNS``, without their place."""
     file, fields = _opened(content), None
     while line := file.readline():
         if not line.strip():
@@ -78,9 +86,10 @@ def read_arc(archives: DataFrame) -> DataFrame:
     """
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
-                yield from _frames(arc_records(content or b""), _ARC_COLUMNS)
-    return archives.select("content").mapInPandas(parse, _ARC_SCHEMA)
+            for path, content in zip(batch["path"], batch["content"]):
+                records = enumerate(arc_records(content or b""))
+                yield from _frames(((*record, f"{path}:{k}") for k, record in records), _ARC_COLUMNS)
+    return archives.select("path", "content").mapInPandas(parse, _ARC_SCHEMA)
 
 
 def _frames(rows: Iterator[tuple], columns: list[str], most: int = 500) -> Iterator[pd.DataFrame]:
@@ -96,14 +105,15 @@ def _frames(rows: Iterator[tuple], columns: list[str], most: int = 500) -> Itera
 
 
 def write_warc(records: DataFrame, folder: str, least_bytes: int = 0) -> None:
-    """Writes the records of ``read_arc`` as gzipped WARC archives, one per partition.
+    """Writes the records of ``read_arc`` as gzipped WARC archives of up to ``ARCHIVE_RECORDS`` records.
 
     Of the captures of a payload of ``least_bytes`` or more, the earliest (then that of the
     smallest address) is kept whole and the others revisit it. Identifiers are derived from
-    address, time and payload, so writing again gives the same records. A time with missing
+    address, time, payload and place in the old archives, so writing again gives the same records, and
+    a record that was archived twice stays two. A time with missing
     digits gets the earliest it can mean.
     """
-    name = F.sha1(F.concat_ws(" ", "uri", "captured", "payload_digest"))
+    name = F.sha1(F.concat_ws(" ", "uri", "captured", "payload_digest", "place"))
     dashed = F.regexp_replace(name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*$", "$1-$2-5$3-8$4-$5")
     full = F.concat("captured", F.substr(F.lit("00000101000000"), F.length("captured") + 1))
     date = F.regexp_replace(full, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d).*$", "$1-$2-$3T$4:$5:$6Z")
@@ -111,7 +121,8 @@ def write_warc(records: DataFrame, folder: str, least_bytes: int = 0) -> None:
     own = F.struct("date", "uri", "id")
     firsts = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("payload_digest")
               .agg(F.min(own).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = rows.join(firsts, "payload_digest", "left")
+    # Broadcast if they are few, so that payloads aren't shuffled to find their copies.
+    rows = rows.join(bounded_broadcast(saved(firsts), MOST_COPIED), "payload_digest", "left")
     again = F.coalesce((F.octet_length("payload") >= least_bytes) & (F.col("first.id") != F.col("id")), F.lit(False))
     http = F.octet_length("head") > 0
     kind = F.when(again, "revisit").when(http, "response").otherwise("resource")
@@ -129,7 +140,7 @@ def write_warc(records: DataFrame, folder: str, least_bytes: int = 0) -> None:
         line("Content-Type", F.when(http, "application/http; msgtype=response").otherwise(F.col("content_type"))),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
     (rows.select(F.concat(header.cast("binary"), block).cast("string").alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder))
+     .write.option("maxRecordsPerFile", ARCHIVE_RECORDS).option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder))
 
 
 def warc_records(content: bytes) -> Iterator[tuple]:
@@ -168,7 +179,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def convert(spark: SparkSession, archives: DataFrame) -> DataFrame:
-    """Converts ARC archives to WARC in a new folder of the shared storage and lists its records."""
+    """Converts ARC archives to WARC in a new folder of the shared storage and lists its records.
+
+    An empty archive or a null one adds no record, and an archive that is there twice adds all its records twice.
+    """
     folder = os.path.join(output_root(spark), "warc", uuid.uuid4().hex)
     write_warc(read_arc(archives), folder)
     return read_warc(spark, folder)

@@ -75,6 +75,17 @@ def test_arc_becomes_warc_with_revisits(spark):
         list(archives.arc_records(one[:-20]))
 
 
+def test_records_archived_twice_stay_two(spark, monkeypatch):
+    monkeypatch.setattr(archives, "ARCHIVE_RECORDS", 2)
+    page = (b"http://a.example/", b"20010203040506", b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\nsame")
+    files = spark.createDataFrame([("1", arc("1", [page, page])), ("2", arc("1", [page])), ("3", None)], "path string, content binary")
+    got = archives.convert(spark, files.coalesce(1)).collect()
+    assert sorted(r.record_type for r in got) == ["response", "revisit", "revisit"] and len({r.record_id for r in got}) == 3
+    first = next(r.record_id for r in got if r.record_type == "response")
+    assert {r.refers_to for r in got} == {None, first}
+    assert archives.convert(spark, files.limit(0)).count() == 0
+
+
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block")]
 
 
