@@ -169,6 +169,15 @@ def test_sales_of_all_uploads(spark, made_up_dir):
     assert list(map(tuple, unreadable)) == [(5, 2)]
 
 
+def test_small_uploads_of_one_file_are_loaded_by_many_tasks(spark, tmp_path):
+    # Made-up uploads, all in one Parquet file.
+    rows = [(k, f"f{k}.csv", bytearray(f"a,b\n{k},2\n".encode())) for k in range(1, 17)]
+    spark.createDataFrame(rows, "file_id long, file_name string, content binary").coalesce(1).write.parquet(f"{tmp_path}/upload_files.parquet")
+    assert {(r.file_id, r.rows_loaded) for r in ingest.csv_upload_to_tables(spark, str(tmp_path)).collect()} == {(k, 1) for k in range(1, 17)}
+    records = spark.read.parquet(output_path(spark, str(tmp_path), "upload_records"))
+    assert records.select(F.input_file_name()).distinct().count() >= 4
+
+
 def test_typed_columns_match_plain_python(spark, odd_dir):
     def kind(v):
         if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", v):
