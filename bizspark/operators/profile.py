@@ -2,8 +2,8 @@
 
 The profile is built from two scans whatever the width of the table: one
 aggregate for counts, extremes and moments (no shuffle beyond a one-row
-merge), and one for exact distinct counts, where Spark expands each row once
-per column and de-duplicates map-side before the shuffle. Keeping the distinct
+merge), and one for exact distinct counts, where each row becomes one narrow row
+per column, de-duplicated map-side before the shuffle. Keeping the distinct
 counts apart stops every plain aggregate from being carried through that
 expansion. Results are unpivoted with ``inline`` so downstream rules
 (roles, quality scores) are joins and ``when`` expressions over a small
@@ -12,6 +12,8 @@ DataFrame, never Python loops over collected rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,14 +41,18 @@ def _hashable(c: str, dt: T.DataType) -> Column:
 def distinct_counts(df: DataFrame) -> DataFrame:
     """One row: exact distinct non-null values of every column (``dc<i>`` for column i).
 
-    A single aggregate with one distinct count per column: Spark expands each
-    row once per column and de-duplicates map-side before one shuffle, so the
-    table is read once whatever its width. (One single-distinct aggregate per
-    column would also read the data once in total but runs one shuffle stage per
-    column, which costs more scheduling on narrow inputs.)
+    Columns of one type are turned into (column, value) rows, which are de-duplicated map-side
+    before the shuffle. Such rows stay narrow whatever the table's width, and each column is
+    read once.
     """
-    return df.agg(*[F.count_distinct(_hashable(f.name, f.dataType)).alias(f"dc{i}")
-                    for i, f in enumerate(df.schema.fields)])
+    hashable = df.select(*[_hashable(f"`{f.name}`", f.dataType).alias(str(i)) for i, f in enumerate(df.schema.fields)])
+    by_type: dict[str, list[str]] = {}
+    for f in hashable.schema:
+        by_type.setdefault(f.dataType.json(), []).append(f.name)
+    counts = [hashable.select(*names).unpivot([], names, "place", "value").where("value IS NOT NULL").distinct()
+              .groupBy("place").agg(F.count("*").alias("n")) for names in by_type.values()]
+    return reduce(DataFrame.union, counts).agg(*[
+        F.coalesce(F.max(F.when(F.col("place") == i, F.col("n"))), F.lit(0)).cast("long").alias(f"dc{i}") for i in hashable.columns])
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -133,14 +133,15 @@ MONEY_FAMILIES = {"Revenue", "Price", "Profit", "Cost"}
 PLACE_PARTS = ["address", "city", "country", "latitude", "longitude", "postcode", "region"]
 
 
-def analysis_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_readiness(spark: SparkSession, data_dir: str, profiled: DataFrame | None = None) -> DataFrame:
     """How ready the retail table is for analysis: its best filled column for each of five needs.
 
     Needs are money, time, things (identifiers), places and groups (labels that repeat). Each
-    counts a fifth of the score, by the share of rows its column fills.
+    counts a fifth of the score, by the share of rows its column fills. ``profiled`` is the
+    table's column profile, if there is one already.
     """
     df = _retail(spark, data_dir)
-    cols = profile.column_roles(profile.column_profile(df))
+    cols = profile.column_roles(profiled or profile.column_profile(df))
     money = [c for c in df.columns if metric_family(c) in MONEY_FAMILIES]
     needs = {
         "financial": (F.col("role") == "measure") & F.col("column_name").isin(money),

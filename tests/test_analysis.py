@@ -93,3 +93,12 @@ def test_evaluation_jobs(spark, sf_dir):
     assert labels["measure"].recall == 1.0
     ev = catalog.evaluation_score(spark, sf_dir).first()
     assert 0 <= ev.overall_score <= 1 and len(ev.dimensions) == 5
+
+
+def test_evaluation_profiles_the_table_once(spark, sf_dir, monkeypatch):
+    from bizspark.operators import profile
+
+    calls, whole = [], profile.column_profile
+    monkeypatch.setattr(profile, "column_profile", lambda df: calls.append(1) or whole(df))
+    assert 0 < catalog.evaluation_score(spark, sf_dir).first().overall_score <= 1
+    assert len(calls) == 1
