@@ -79,6 +79,17 @@ LEAST_FOUND, LEAST_USED = 0.95, 0.5
 SKETCH_VALUES, SKETCH_SHARE = 1024, 0.7
 
 
+def sketch_candidates(values: DataFrame, columns: DataFrame) -> DataFrame:
+    """The values whose hash is small enough for the sketch of their column, with the column's ``size``.
+
+    Hashes spread evenly, so the sketch lies within its share of their range; four times that share
+    is kept, which is a few thousand values of a column, however large. ``columns`` has a row per column.
+    """
+    most = 4 * SKETCH_VALUES / F.col("size") * 2.0 ** 64 - 2.0 ** 63
+    return (values.select("table", "column", F.xxhash64("text", "value").alias("hash"))
+            .join(F.broadcast(columns), ["table", "column"]).where(F.col("hash").cast("double") <= most))
+
+
 def value_matched_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Foreign keys between tables, found from values alone: names play no part.
 
@@ -103,10 +114,9 @@ def value_matched_keys(tables: dict[str, DataFrame]) -> DataFrame:
               .agg(F.count("*").alias("n")).checkpoint())
     columns = values.groupBy("table", "column").agg(F.count("*").alias("size"), (F.max("n") > 1).alias("repeats"))
     by_hash = Window.partitionBy("table", "column").orderBy("hash")
-    sketch = (values.select("table", "column", F.xxhash64("text", "value").alias("hash"))
+    sketch = (sketch_candidates(values, columns)
               .withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= SKETCH_VALUES)
               .withColumn("reach", F.max("hash").over(by_hash.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-              .join(columns, ["table", "column"])
               .withColumn("reach", F.when(F.col("size") > SKETCH_VALUES, F.col("reach")).otherwise(2 ** 63 - 1)).checkpoint())
     side = lambda df, prefix: df.select(*[F.col(c).alias(f"{prefix}_{c}") for c in df.columns if c != "hash"], *(["hash"] if "hash" in df.columns else []))
     source, target = side(sketch.where("repeats"), "source"), side(sketch.where("NOT repeats"), "target")

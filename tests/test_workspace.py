@@ -9,6 +9,7 @@ from bizspark.operators import keys
 from bizspark.plans import workspace
 from bizspark.sources.tables import WORKSPACE_TABLES
 from compare import assert_same_rows
+from pyspark.sql import functions as F
 
 CASES = [
     (workspace.orphan_references, workspace.ORPHAN_REFERENCES_SQL),
@@ -130,3 +131,12 @@ def test_numbers_and_texts_never_match(spark):
     c = spark.createDataFrame([(1,), (2,), (3,)], "w long")
     got = {(r.source_column, r.target_column, r.used_share) for r in keys.value_matched_keys({"a": a, "b": b, "c": c}).collect()}
     assert got == {("x", "w", 2 / 3), ("y", "z", 1.0)}
+
+
+def test_sketch_of_a_large_column_is_chosen_among_few_values(spark):
+    values = spark.range(200_000).select(F.lit("t").alias("table"), F.lit("c").alias("column"), F.lit(False).alias("text"),
+                                         F.col("id").cast("string").alias("value"))
+    columns = spark.createDataFrame([("t", "c", 200_000)], "table string, column string, size long")
+    kept = [r.hash for r in keys.sketch_candidates(values, columns).collect()]
+    smallest = [r.hash for r in values.select(F.xxhash64("text", "value").alias("hash")).orderBy("hash").limit(keys.SKETCH_VALUES).collect()]
+    assert sorted(kept)[:keys.SKETCH_VALUES] == smallest and len(kept) < 5 * keys.SKETCH_VALUES
