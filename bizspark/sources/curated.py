@@ -108,31 +108,37 @@ def unmerged(spark: SparkSession, raw: DataFrame, log_path: str) -> DataFrame:
     return lines.drop("line_hash").select(*raw.columns)
 
 
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    """The rows as kept in a Parquet table, which takes a fraction of a checkpoint's space."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, table_path: str, log_path: str) -> None:
     """Upserts a batch of raw lines into the curated table, then logs its lines as merged.
 
     Only months that gain, lose or change a line are rewritten. A stop before the log entry
-    does no harm, since merging the same lines again changes nothing.
+    does no harm, since merging the same lines again changes nothing. The lines in progress are
+    kept beside the table, in ``<table_path>_changed`` and ``<table_path>_rewritten``.
     """
     output_root(spark)
     columns = batch.columns + ADDED
-    incoming = curate(batch).select(*columns)
     if path_exists(spark, table_path):
         stored = read_curated(spark, table_path, columns)
-        both = (stored.join(incoming.select(KEY), KEY, "left_semi").select(*columns).withColumn("zz_new", F.lit(False))
-                .unionByName(incoming.withColumn("zz_new", F.lit(True))))
-        changed = latest_versions(both).where("zz_new").select(*columns).checkpoint()
+        both = (stored.join(batch.select(KEY), KEY, "left_semi").select(*batch.columns).withColumn("zz_new", F.lit(False))
+                .unionByName(batch.withColumn("zz_new", F.lit(True))))
+        changed = _staged(enrich(latest_versions(both).where("zz_new"), batch).select(*columns), f"{table_path}_changed")
         months = (changed.select("year_month").union(stored.join(changed.select(KEY), KEY, "left_semi").select("year_month"))
                   .distinct().checkpoint())
         kept = (stored.join(F.broadcast(months.withColumnRenamed("year_month", "m")), F.col("year_month").eqNullSafe(F.col("m")), "left_semi")
                 .join(changed.select(KEY), KEY, "left_anti"))
         # A job can't overwrite the files it reads, so the new months are kept elsewhere first.
-        rewritten = kept.select(*columns).unionByName(changed).checkpoint()
+        rewritten = _staged(kept.select(*columns).unionByName(changed), f"{table_path}_rewritten")
         left = rewritten.select(F.col("year_month").alias("m")).distinct()
         emptied = months.join(left, F.col("year_month").eqNullSafe(F.col("m")), "left_anti")
         (rewritten.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(table_path))
     else:
-        write_curated(incoming, table_path)
+        write_curated(curate(batch).select(*columns), table_path)
     (batch.select(KEY, F.xxhash64(*batch.columns).alias("line_hash")).distinct()
      .withColumns({"batch_id": F.lit(batch_id), "committed_at": F.current_timestamp()}).write.mode("append").parquet(log_path))

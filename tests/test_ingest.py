@@ -225,6 +225,18 @@ def test_incremental_merge_equals_full_load(spark, odd_dir):
     assert again.count() == full.count()
 
 
+def test_merge_makes_no_uncompressed_copies_of_lines(spark, sf_dir, tmp_path, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    lines = spark.read.parquet(os.path.join(sf_dir, "retail_txns.parquet")).where("txn_line_id % 50 = 0")
+    lines.write.parquet(f"{tmp_path}/retail_txns.parquet")
+    widths, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a: widths.append(len(df.columns)) or checkpoint(df, *a))
+    merged = ingest.retail_incremental_merge(spark, str(tmp_path))
+    assert merged.count() == lines.select("txn_line_id").distinct().count()
+    assert set(widths) == {1}
+
+
 def test_merge_takes_late_lines_and_moves_lines_between_months(spark, odd_dir, scratch):
     from bizspark.sources.tables import read_table
 
